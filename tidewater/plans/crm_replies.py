@@ -98,11 +98,25 @@ def record_replies(responses: DataFrame, source: str) -> DataFrame:
     return rows.where(F.coalesce(is_object(F.col(DOC)), F.lit(False)))
 
 
+def record_versions(responses: DataFrame, source: str, fields: list[Field]) -> DataFrame:
+    """Per record id, the winning successful reply with its version columns.
+
+    The winner has the greatest ``(run_id, attempt, request_id)``; the
+    version columns are kept so that merging two such tables keeps the
+    same winner whatever order they are merged in.
+    """
+    typed = project(record_replies(responses, source), fields, keep=("run_id", "attempt", "request_id"))
+    return latest_per_key(typed, ["id"], ["run_id", "attempt", "request_id"])
+
+
 def latest_records(responses: DataFrame, source: str, fields: list[Field]) -> DataFrame:
     """Per record id, the successful reply of the greatest run_id (ties: attempt, request_id)."""
-    typed = project(record_replies(responses, source), fields, keep=("run_id", "attempt", "request_id"))
-    latest = latest_per_key(typed, ["id"], ["run_id", "attempt", "request_id"])
-    return latest.select(*[f.name for f in fields], "run_id")
+    return record_versions(responses, source, fields).select(*[f.name for f in fields], "run_id")
+
+
+def contact_versions(responses: DataFrame) -> DataFrame:
+    """Winning contact replies with their version columns (for incremental merges)."""
+    return record_versions(responses, "crm.contact", CONTACT_FIELDS)
 
 
 def list_records(responses: DataFrame, source: str, fields: list[Field]) -> DataFrame:
@@ -153,37 +167,39 @@ def contact_touches(responses: DataFrame) -> DataFrame:
     )
 
 
-def _enum_rows(responses: DataFrame, source: str) -> DataFrame:
+STAGE_FIELDS = [
+    Field("id", expr=lambda doc: F.col("id").cast("int")),
+    Field("sort", "int", key="SORT", clean=(EMPTY,)),
+    Field("name", key="NAME"),
+    Field("status_id", key="STATUS_ID", clean=(EMPTY,)),
+    Field("category_id", "int", key="CATEGORY_ID", clean=(EMPTY,)),
+]
+
+CATEGORY_FIELDS = [
+    Field("id", expr=lambda doc: F.col("id").cast("int")),
+    Field("name", key="NAME"),
+    Field("sort", "int", key="SORT", clean=(EMPTY,)),
+]
+
+
+def enum_table(envelopes: DataFrame, fields: list[Field]) -> DataFrame:
+    """Typed rows of decoded enum envelopes (the envelope id is the element id)."""
+    return project(envelopes.select("id", F.parse_json("content").alias(DOC)), fields)
+
+
+def _latest_enum(responses: DataFrame, source: str) -> DataFrame:
     replies = R.latest_reply(R.enum_replies(responses.where(F.col("source") == source)))
-    return R.decode_enum(replies).select("id", F.parse_json("content").alias(DOC))
+    return R.decode_enum(replies)
 
 
 def deal_stages(responses: DataFrame) -> DataFrame:
     """Deal stages from the latest stage-list reply."""
-    rows = _enum_rows(responses, "crm.dealcategory.stage")
-    return project(
-        rows,
-        [
-            Field("id", expr=lambda doc: F.col("id").cast("int")),
-            Field("sort", "int", key="SORT", clean=(EMPTY,)),
-            Field("name", key="NAME"),
-            Field("status_id", key="STATUS_ID", clean=(EMPTY,)),
-            Field("category_id", "int", key="CATEGORY_ID", clean=(EMPTY,)),
-        ],
-    )
+    return enum_table(_latest_enum(responses, "crm.dealcategory.stage"), STAGE_FIELDS)
 
 
 def deal_categories(responses: DataFrame) -> DataFrame:
     """Deal categories (funnels) from the latest category-list reply."""
-    rows = _enum_rows(responses, "crm.dealcategory")
-    return project(
-        rows,
-        [
-            Field("id", expr=lambda doc: F.col("id").cast("int")),
-            Field("name", key="NAME"),
-            Field("sort", "int", key="SORT", clean=(EMPTY,)),
-        ],
-    )
+    return enum_table(_latest_enum(responses, "crm.dealcategory"), CATEGORY_FIELDS)
 
 
 def deal_fields(responses: DataFrame) -> DataFrame:
