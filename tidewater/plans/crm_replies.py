@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.cleaning import EMPTY, EMPTY_OR_FALSE, null_if, scrub
 from tidewater.functions.json import is_object, json_subtree, pluck_or_null
 from tidewater.functions.casts import json_int_array
+from tidewater.operators.flatten import dynamic_flatten
 from tidewater.operators.ordering import latest_per_key
 from tidewater.operators.projection import DOC, Field, project, upper_key_fields
 from tidewater.session import configure, read_table
@@ -306,3 +307,14 @@ def enum_decode(spark: SparkSession, root: str) -> DataFrame:
 def fields_decode(spark: SparkSession, root: str) -> DataFrame:
     """Field-description replies under ``root`` decoded to envelopes."""
     return R.decode_fields(_responses(spark, root))
+
+
+def deal_fields_flat(responses: DataFrame) -> DataFrame:
+    """Deal field descriptions of the latest reply, one text column per description key."""
+    replies = R.latest_reply(R.fields_replies(responses.where(F.col("source") == "crm.deal.fields")))
+    return dynamic_flatten(R.decode_fields(replies))
+
+
+def deal_dynamic_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """Flattened deal field descriptions from the reply table under ``root``."""
+    return deal_fields_flat(_responses(spark, root))

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.envelope import wrap
 from tidewater.operators.ordering import ordered_page
 from tidewater.plans import crm, crm_replies, marts, replication, sales, workspace
 from tidewater.plans.replication import DEFAULT_AS_OF, ExtractFailed
@@ -253,3 +254,9 @@ def build_marts(spark: SparkSession, root: str) -> DataFrame:
         built.append(table.groupBy().count().select(F.lit(name).alias("mart"), F.col("count").alias("rows")))
     return reduce(lambda a, b: a.unionByName(b), built)
 
+
+
+def envelope_wrap(spark: SparkSession, root: str) -> DataFrame:
+    """The control table under ``root`` wrapped as raw envelopes (values as text)."""
+    configure(spark)
+    return wrap(read_table(spark, root, "sync_config"))
