@@ -105,7 +105,7 @@ def decode_detail(responses: DataFrame) -> DataFrame:
     requests = detail.where(F.col("page_no").isNull()).select(
         "run_id",
         "source",
-        F.regexp_extract("url", r"[?&]id=([^&]*)$", 1).alias("id"),
+        F.regexp_extract("url", r"id=([^&=]*)$", 1).alias("id"),
         "attempt",
         "request_id",
         "url",
