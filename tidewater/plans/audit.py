@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.envelope import failed
-from tidewater.operators.keys import key_violations
 from tidewater.session import configure, read_table
 
 RAW_TABLES = [
@@ -64,16 +63,20 @@ def load_errors(tables: Mapping[str, DataFrame], checked_at: dt.datetime | None
     return _union(frames)
 
 
+def tagged_union(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """All envelope tables stacked, each row tagged with its ``table_name``."""
+    return _union([raw.select(F.lit(name).alias("table_name"), "id", "success", "content") for name, raw in tables.items()])
+
+
 def envelope_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Envelope ids that break the primary-key rule, per raw table."""
-    return _union(
-        [
-            key_violations(raw.select(F.col("id").alias("key_value")), ["key_value"]).select(
-                F.lit(name).alias("table_name"), "key_value", "occurrences"
-            )
-            for name, raw in tables.items()
-        ]
-    )
+    """Envelope ids that break the primary-key rule, per raw table.
+
+    One aggregate over the tagged union of all tables, so every table shares
+    a single shuffle.
+    """
+    ids = tagged_union(tables).select("table_name", F.col("id").alias("key_value"))
+    counts = ids.groupBy("table_name", "key_value").agg(F.count(F.lit(1)).alias("occurrences"))
+    return counts.where(F.col("key_value").isNull() | (F.col("occurrences") > 1))
 
 
 def top_level_keys(raw: DataFrame) -> DataFrame:
@@ -85,21 +88,18 @@ def payload_profile(tables: Mapping[str, DataFrame], relative_error: float = 0.0
     """Per table and top-level key: presence, empty values and approximate distinct values.
 
     Distinct values are counted over each value's compact JSON text with a
-    HyperLogLog sketch, whose partial sketches merge before the shuffle.
+    HyperLogLog sketch; like the counts, the sketches are combined map-side,
+    so each (table, key) group moves one partial row per input partition
+    however hot it is. All tables share one aggregate.
     """
-    frames = []
-    for name, raw in tables.items():
-        members = F.try_variant_get(F.try_parse_json("content"), "$", "map<string,variant>")
-        entries = raw.select(F.explode(members).alias("key", "value"))
-        empty = F.is_variant_null("value") | F.try_variant_get("value", "$", "string").isin(*EMPTY_TEXTS)
-        frames.append(
-            entries.groupBy("key").agg(
-                F.count(F.lit(1)).alias("present_rows"),
-                F.sum(F.when(empty, 1).otherwise(0)).cast("long").alias("empty_rows"),
-                F.approx_count_distinct(F.to_json("value"), relative_error).cast("double").alias("distinct_values"),
-            ).select(F.lit(name).alias("table_name"), "key", "present_rows", "empty_rows", "distinct_values")
-        )
-    return _union(frames)
+    members = F.try_variant_get(F.try_parse_json("content"), "$", "map<string,variant>")
+    entries = tagged_union(tables).select("table_name", F.explode(members).alias("key", "value"))
+    empty = F.is_variant_null("value") | F.try_variant_get("value", "$", "string").isin(*EMPTY_TEXTS)
+    return entries.groupBy("table_name", "key").agg(
+        F.count(F.lit(1)).alias("present_rows"),
+        F.sum(F.when(empty, 1).otherwise(0)).cast("long").alias("empty_rows"),
+        F.approx_count_distinct(F.to_json("value"), relative_error).cast("double").alias("distinct_values"),
+    )
 
 
 def _raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:

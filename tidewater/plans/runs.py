@@ -109,17 +109,27 @@ def run_crm(spark: SparkSession, root: str, warehouse: str, as_of: dt.datetime =
     configure(spark)
     planned = replication.plan(read_table(spark, root, "sync_config"), "crm", as_of)
     extracts = replication.latest_extracts(read_table(spark, root, "api_responses"))
+    # One small aggregate gives every source's outcome (one row per source),
+    # instead of one round trip per planned source.
+    strategies = extracts.groupBy("source").agg(F.first("strategy").alias("strategy"))
+    outcomes = {
+        r["source"]: (r["ok"], r["strategy"])
+        for r in replication.extract_outcomes(extracts)
+        .groupBy("source").agg(F.bool_and("ok").alias("ok"))
+        .join(strategies, "source")
+        .collect()
+    }
 
     def extract_of(source: dict):
-        replies = extracts.where(F.col("source") == source["source_name"])
-        if replies.isEmpty():
+        name = source["source_name"]
+        if name not in outcomes:
             return None
 
         def extract() -> DataFrame:
-            outcome = replication.extract_outcomes(replies).where(~F.col("ok"))
-            if not outcome.isEmpty():
-                raise ExtractFailed(f"extract of {source['source_name']} rejected")
-            return replication.decode_extract(replies)
+            ok, strategy = outcomes[name]
+            if not ok:
+                raise ExtractFailed(f"extract of {name} rejected")
+            return replication.decode_extract(extracts.where(F.col("source") == name), strategy)
 
         return extract
 
