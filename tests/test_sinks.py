@@ -89,3 +89,28 @@ def test_clustered_write_keeps_rows_and_prunes_files(spark, scratch):
     assert rows(written) == rows(df)
     files_for_tenant = written.where(F.col("tenant") == 3).select(F.input_file_name()).distinct().count()
     assert files_for_tenant < 8
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark, scratch):
+    from tidewater.sinks.tables import range_buckets, read_bucketed, upsert_bucketed
+
+    rule = range_buckets(10)
+    first = spark.createDataFrame([(i, "a") for i in range(30)], SCHEMA)
+    upsert_bucketed(first, scratch, ["id"], rule)
+    batch = spark.createDataFrame([(5, "b"), (7, "b"), (40, "c")], SCHEMA)
+    out = upsert_bucketed(batch, scratch, ["id"], rule)
+    expected = sorted([(i, "a") for i in range(30) if i not in (5, 7)] + [(5, "b"), (7, "b"), (40, "c")], key=repr)
+    assert rows(out) == expected
+    assert rows(upsert_bucketed(batch, scratch, ["id"], rule)) == expected
+    second_version = [p for p in spark.read.parquet(f"{scratch}/v=00000002").inputFiles()]
+    assert all("__bucket=0" in p or "__bucket=4" in p for p in second_version)
+    assert rows(read_bucketed(spark, scratch, first.schema)) == expected
+
+
+def test_bucketed_ordered_upsert(spark, scratch):
+    from tidewater.sinks.tables import hash_buckets, upsert_bucketed
+
+    schema = "id int, run int, v string"
+    upsert_bucketed(spark.createDataFrame([(1, 2, "new")], schema), scratch, ["id"], hash_buckets(4), order=["run"])
+    out = upsert_bucketed(spark.createDataFrame([(1, 1, "old"), (2, 1, "x")], schema), scratch, ["id"], hash_buckets(4), order=["run"])
+    assert rows(out) == [(1, 2, "new"), (2, 1, "x")]

@@ -193,3 +193,89 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = No
     """
     props = {"truncate": "true", "batchsize": str(batch_size), **(properties or {})}
     df.write.jdbc(url=url, table=table, mode="overwrite", properties=props)
+
+
+# Bucketed tables: ``<root>/v=<n>/__bucket=<b>/``. A version folder holds only
+# the buckets rewritten by that write; a reader takes, per bucket, the newest
+# committed version that holds it. An upsert therefore rewrites only the
+# buckets its batch touches.
+BUCKET = "__bucket"
+
+
+def hash_buckets(count: int):
+    """Bucket rule: ``pmod(xxhash64(keys), count)``; spreads any key type evenly."""
+
+    def rule(keys: Sequence[str]) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(count))
+
+    return rule
+
+
+def range_buckets(width: int):
+    """Bucket rule for one integer key: ``floor(key / width)``.
+
+    Records changed together usually have neighbouring ids (recent records),
+    so a batch of changes touches few ranges.
+    """
+
+    def rule(keys: Sequence[str]) -> Column:
+        (key,) = keys
+        return F.coalesce(F.floor(F.col(key) / F.lit(width)), F.lit(-1)).cast("long")
+
+    return rule
+
+
+def _bucket_paths(spark: SparkSession, root: str) -> dict[int, str]:
+    latest: dict[int, str] = {}
+    fs, _ = _fs(spark, root)
+    for version in _versions(spark, root):
+        path = _version_path(root, version)
+        if not _committed(spark, path):
+            continue
+        for status in fs.listStatus(spark._jvm.org.apache.hadoop.fs.Path(path)):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{BUCKET}="):
+                latest[int(name.split("=", 1)[1])] = f"{path}/{name}"
+    return latest
+
+
+def read_bucketed(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The current rows of the bucketed table at ``root`` (empty when none)."""
+    paths = list(_bucket_paths(spark, root).values())
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def upsert_bucketed(
+    batch: DataFrame,
+    root: str,
+    keys: Sequence[str],
+    buckets=None,
+    order: Sequence[str] | None = None,
+) -> DataFrame:
+    """Upsert ``batch`` into the bucketed table at ``root``, rewriting only touched buckets.
+
+    The merge rules are those of :func:`merge_batch`. The touched bucket
+    numbers (at most one per bucket) are read back to choose the folders to
+    rewrite; the new bucket contents are written as one new version, which
+    readers use only once its write has committed. Returns the current table.
+    """
+    spark = batch.sparkSession
+    rule = buckets or hash_buckets(256)
+    keys = list(keys)
+    tagged = batch.withColumn(BUCKET, rule(keys))
+    touched = sorted(r[0] for r in tagged.select(BUCKET).distinct().collect())
+    if not touched:
+        return read_bucketed(spark, root, batch.schema)
+    current = _bucket_paths(spark, root)
+    old = [current[b] for b in touched if b in current]
+    if old:
+        target = spark.read.schema(batch.schema).parquet(*old).withColumn(BUCKET, rule(keys))
+    else:
+        target = spark.createDataFrame([], tagged.schema)
+    merged = merge_batch(target, tagged, keys, order)
+    versions = _versions(spark, root)
+    path = _version_path(root, (versions[-1] + 1) if versions else 1)
+    merged.repartition(BUCKET).write.partitionBy(BUCKET).mode("errorifexists").parquet(path)
+    return read_bucketed(spark, root, batch.schema)

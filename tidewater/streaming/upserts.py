@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tidewater.sinks.tables import read_current, upsert_table
+from tidewater.sinks.tables import hash_buckets, read_bucketed, upsert_bucketed
 
 Decode = Callable[[DataFrame], DataFrame]
 
@@ -49,19 +49,21 @@ def stream_upsert(
     keys: Sequence[str],
     order: Sequence[str] | None = None,
     max_files_per_trigger: int | None = None,
+    buckets=None,
 ) -> DataFrame:
     """Consume everything available at ``source_path`` and upsert it into ``target_root``.
 
     Each micro-batch is decoded and merged by ``keys``; with ``order`` the
     greatest order tuple wins per key, so the result does not depend on how
-    the input is split into micro-batches. Returns the target table.
+    the input is split into micro-batches. The target is a bucketed table,
+    so a micro-batch rewrites only the key buckets it touches (``buckets``,
+    default 64 hash buckets). Returns the target table.
     """
+    rule = buckets or hash_buckets(64)
     schema = _decoded_schema(spark, source_path, decode)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode(batch)
-        if not decoded.isEmpty():
-            upsert_table(decoded, target_root, keys, order)
+        upsert_bucketed(decode(batch), target_root, keys, rule, order)
 
     query = (
         _source(spark, source_path, max_files_per_trigger)
@@ -71,7 +73,7 @@ def stream_upsert(
         .start()
     )
     query.awaitTermination()
-    return read_current(spark, target_root, schema)
+    return read_bucketed(spark, target_root, schema)
 
 
 def stream_append(
