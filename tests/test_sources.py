@@ -131,3 +131,51 @@ def test_retry_delays_grow_and_are_capped():
     delays = [policy.delay(n, rng) for n in range(1, 7)]
     assert all(a < b + 1 for a, b in zip(delays, delays[1:]))
     assert max(delays) <= policy.cap + policy.jitter
+
+
+def test_offset_paging_lands_and_decodes(spark, scratch):
+    from tidewater.sources.csv_pages import land_csv_replies
+    from tidewater.sources.http import next_offset
+
+    # A made-up sales database of five rows served in pages of two.
+    table = [("1", "a;b"), ("2", "x"), ("3", 'q"uote'), ("4", "line\nbreak"), ("5", "")]
+
+    class Offsets:
+        def __call__(self):
+            def get(url):
+                offset = int(url.rsplit("offset=", 1)[1])
+                lines = ["id;name"]
+                for rid, name in table[offset:offset + 2]:
+                    cell = '"' + name.replace('"', '""') + '"' if any(c in name for c in ';"\n') else name
+                    lines.append(f"{rid};{cell}")
+                return 200, "\r\n".join(lines) + "\r\n"
+            return get
+
+    start = spark.createDataFrame([("sales.person", "https://erp.example.com/q?offset=0")], "source string, url string")
+    rule = next_offset(lambda k: f"https://erp.example.com/q?offset={k}", 2)
+    replies = fetch_pages(start, PageFetch(1, "table", Offsets(), lambda s: rule, sleep=no_sleep), 1)
+    folder = land_csv_replies(replies, f"{scratch}/pages")
+    got = {r["id"]: json.loads(r["content"])["name"] for r in decode_csv_pages(spark, folder, 2).collect()}
+    assert got == {"1": "a;b", "2": "x", "3": 'q"uote', "4": "line\nbreak", "5": None}
+
+
+def test_cursor_paging_fetch_and_decode(spark):
+    from tidewater.sources.cursor_pages import cursor_replies
+    from tidewater.sources.http import next_cursor
+
+    # A made-up workspace query of five pages served two at a time.
+    pages = [{"id": f"p{i}"} for i in range(5)]
+
+    class Cursors:
+        def __call__(self):
+            def get(url):
+                start = int(url.rsplit("start_cursor=", 1)[1]) if "start_cursor=" in url else 0
+                more = start + 2 < len(pages)
+                return 200, json.dumps({"results": pages[start:start + 2], "has_more": more, "next_cursor": str(start + 2)})
+            return get
+
+    start = spark.createDataFrame([("workspace.tasks", "https://ws.example.com/query")], "source string, url string")
+    rule = next_cursor(lambda c: f"https://ws.example.com/query?start_cursor={c}")
+    replies = fetch_pages(start, PageFetch(1, "cursor", Cursors(), lambda s: rule, sleep=no_sleep), 1)
+    got = sorted(r["id"] for r in decode_cursor_replies(cursor_replies(replies)).collect())
+    assert got == ["p0", "p1", "p2", "p3", "p4"]

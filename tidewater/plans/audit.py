@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.envelope import failed
+from tidewater.operators.sets import union_tagged
 from tidewater.session import configure, read_table
 
 RAW_TABLES = [
@@ -65,7 +66,7 @@ def load_errors(tables: Mapping[str, DataFrame], checked_at: dt.datetime | None
 
 def tagged_union(tables: Mapping[str, DataFrame]) -> DataFrame:
     """All envelope tables stacked, each row tagged with its ``table_name``."""
-    return _union([raw.select(F.lit(name).alias("table_name"), "id", "success", "content") for name, raw in tables.items()])
+    return union_tagged({name: raw.select("id", "success", "content") for name, raw in tables.items()}, "table_name")
 
 
 def envelope_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:

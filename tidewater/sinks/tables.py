@@ -279,3 +279,19 @@ def upsert_bucketed(
     path = _version_path(root, (versions[-1] + 1) if versions else 1)
     merged.repartition(BUCKET).write.partitionBy(BUCKET).mode("errorifexists").parquet(path)
     return read_bucketed(spark, root, batch.schema)
+
+
+def materialize(df: DataFrame, name: str, kind: str = "view", root: str | None = None) -> DataFrame:
+    """Publish a model as a temporary view (re-planned on every read) or a rebuilt table.
+
+    ``kind`` is ``view`` or ``table``; a table is written as a new version
+    under ``root`` and also registered as a view of that version.
+    """
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df
+    if kind != "table" or root is None:
+        raise ValueError(f"unsupported materialisation {kind!r} (a table needs a root)")
+    table = replace_table(df, root)
+    table.createOrReplaceTempView(name)
+    return table

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.envelope import envelope
+from tidewater.operators.ordering import latest_per_key
 
 CSV_OPTIONS = {
     "sep": ";",
@@ -54,3 +55,31 @@ def decode_csv_pages(spark: SparkSession, folder: str, page_size: int, id_column
     values = [F.regexp_replace(F.col(c).cast("string"), "\r", "").alias(c) for c in fields]
     content = F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
     return pages.select(*envelope(F.col(id_column), F.lit(True), content))
+
+
+class PageFailed(RuntimeError):
+    """A page of an offset extract did not end in a successful reply."""
+
+
+def land_csv_replies(replies: DataFrame, folder: str) -> str:
+    """Write landed CSV reply bodies as page files under ``folder`` for :func:`decode_csv_pages`.
+
+    ``replies`` needs ``page_no``, ``attempt``, ``status`` and ``body``. Only
+    the final attempt of each page is landed; a page whose final reply is
+    not a 200 fails the extract instead of being read as data. Each page
+    becomes one file in ``<folder>/page_no=<n>/``, written by Spark's
+    committer, so a retried task never leaves a partial page behind.
+    """
+    final = latest_per_key(replies.select("page_no", "attempt", "status", "body"), ["page_no"], ["attempt"])
+    bad = final.where(F.coalesce(F.col("status") != 200, F.lit(True))).select("page_no", "status").limit(5).collect()
+    if bad:
+        raise PageFailed(f"pages without a successful reply: {[tuple(r) for r in bad]}")
+    (
+        final.select("page_no", "body")
+        .repartition("page_no")
+        .write.partitionBy("page_no")
+        .option("lineSep", "\n")
+        .mode("errorifexists")
+        .text(folder)
+    )
+    return folder

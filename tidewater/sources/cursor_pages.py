@@ -55,3 +55,18 @@ def decode_cursor_replies(replies: DataFrame, query_col: str = "query_id") -> Da
         F.explode(F.try_variant_get(F.try_parse_json("body"), "$.results", "array<variant>")).alias("r")
     )
     return results.select(*envelope(json_text(F.col("r"), "id"), F.lit(True), F.to_json("r")))
+
+
+def cursor_replies(responses: DataFrame, cursor_param: str = "start_cursor") -> DataFrame:
+    """Landed cursor-paged replies in the shape :func:`decode_cursor_replies` reads.
+
+    The query is the reply's ``(run_id, source)``; the start cursor is the
+    ``cursor_param`` query parameter of its URL (absent on the first page).
+    """
+    cursor = F.nullif(F.regexp_extract("url", rf"[?&]{cursor_param}=([^&]*)", 1), F.lit(""))
+    return responses.select(
+        F.concat_ws("/", F.col("run_id").cast("string"), "source").alias("query_id"),
+        "request_id",
+        cursor.alias("start_cursor"),
+        "body",
+    )

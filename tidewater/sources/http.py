@@ -16,7 +16,9 @@ deployment passes one built on its HTTP client.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 import json
 import random
 import re
@@ -186,3 +188,36 @@ def fetch_pages(starts: DataFrame, fetch: PageFetch, concurrency: int) -> DataFr
     names the next; different chains run in parallel.
     """
     return starts.select("source", "url").repartition(concurrency).mapInPandas(fetch, RESPONSE_SCHEMA)
+
+
+def _csv_rows(body: str) -> int:
+    """Data rows of a CSV reply (header excluded), honouring quoted line breaks."""
+    return max(0, sum(1 for _ in csv.reader(io.StringIO(body), delimiter=";")) - 1)
+
+
+def next_offset(url_of: Callable[[int], str], page_size: int) -> NextPage:
+    """Paging rule of offset queries: ask for the next ``page_size`` rows until a short page.
+
+    A reply other than 200 stops the chain (and is landed for audit).
+    """
+
+    def rule(status, body, page_no):
+        if status != 200 or body is None or _csv_rows(body) < page_size:
+            return None
+        return url_of((page_no + 1) * page_size)
+
+    return rule
+
+
+def next_cursor(url_of: Callable[[str], str]) -> NextPage:
+    """Paging rule of cursor queries: follow ``next_cursor`` while ``has_more``."""
+
+    def rule(status, body, page_no):
+        if status != 200 or body is None:
+            return None
+        reply = json.loads(body)
+        if not reply.get("has_more") or not reply.get("next_cursor"):
+            return None
+        return url_of(reply["next_cursor"])
+
+    return rule
