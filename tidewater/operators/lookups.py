@@ -1,8 +1,10 @@
 """Dimension lookups: left joins that resolve ids and codes to labels.
 
-Dimensions are broadcast only when the optimizer's size estimate shows they
-are small; otherwise the join is left to a shuffle join, which adaptive query
-execution can still turn into a broadcast once it has measured the side.
+A dimension is broadcast only behind a proven bound: the optimizer's size
+estimate must be under a byte limit and a bounded count must show at most
+``BROADCAST_MAX_ROWS`` rows. Otherwise the join is left to a shuffle join,
+which adaptive query execution can still turn into a broadcast once it has
+measured the side at run time.
 """
 
 from __future__ import annotations
@@ -12,8 +14,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest estimated dimension size that is broadcast without measuring it.
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+# Largest estimated dimension size considered for a broadcast.
+BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+
+# Largest row count of a broadcast dimension (lookups carry a key and a few labels).
+BROADCAST_MAX_ROWS = 1_000_000
+
+# Outcome of the row-count check per analysed dimension plan, so a dimension
+# used for several roles is counted once.
+_checked: dict[int, bool] = {}
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
@@ -24,12 +33,42 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """``df`` with a broadcast hint when its estimated size is under ``limit``."""
+def _plan_key(df: DataFrame) -> int | None:
+    try:
+        return int(df._jdf.queryExecution().analyzed().semanticHash())
+    except Exception:
+        return None
+
+
+def is_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` is proven small enough to broadcast.
+
+    Proof: the size estimate is at most ``limit`` and counting at most
+    ``max_rows + 1`` rows finds no more than ``max_rows``. A large side is
+    never counted, since its estimate already rules it out. Any filter or
+    projection of a proven-small table is small too, so callers prove each
+    input dimension once and pass the result to the lookups built on it.
+    """
     size = estimated_bytes(df)
-    if size is not None and size <= limit:
-        return F.broadcast(df)
-    return df
+    if size is None or size > limit:
+        return False
+    key = _plan_key(df)
+    small = _checked.get(key) if key is not None else None
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if key is not None:
+            _checked[key] = small
+    return small
+
+
+def small_side(df: DataFrame, small: bool | None = None) -> DataFrame:
+    """``df`` with a broadcast hint when it is proven small (see :func:`is_small`).
+
+    ``small`` passes an earlier proof about the table ``df`` was derived from.
+    """
+    if small is None:
+        small = is_small(df)
+    return F.broadcast(df) if small else df
 
 
 def left_lookup(
@@ -39,6 +78,7 @@ def left_lookup(
     dim_key: str,
     columns: Mapping[str, str],
     prefix: str,
+    small: bool | None = None,
 ) -> DataFrame:
     """Left join ``dim`` on ``df[on] = dim[dim_key]`` and add ``columns``.
 
@@ -51,17 +91,19 @@ def left_lookup(
         F.col(dim_key).alias(f"{prefix}__key"),
         *[F.expr(expr).alias(f"{prefix}__{name}") for name, expr in columns.items()],
     )
-    joined = df.join(small_side(renamed), key == F.col(f"{prefix}__key"), "left")
+    joined = df.join(small_side(renamed, small), key == F.col(f"{prefix}__key"), "left")
     for name in columns:
         joined = joined.withColumnRenamed(f"{prefix}__{name}", name)
     return joined.drop(f"{prefix}__key")
 
 
-def multiply_by(df: DataFrame, dim: DataFrame, on: Column | str, dim_key: str, prefix: str) -> DataFrame:
+def multiply_by(
+    df: DataFrame, dim: DataFrame, on: Column | str, dim_key: str, prefix: str, small: bool | None = None
+) -> DataFrame:
     """Left join that adds no column: only multiplies rows by their match count."""
     key = F.col(on) if isinstance(on, str) else on
     keys = dim.select(F.col(dim_key).alias(f"{prefix}__key"))
-    return df.join(small_side(keys), key == F.col(f"{prefix}__key"), "left").drop(f"{prefix}__key")
+    return df.join(small_side(keys, small), key == F.col(f"{prefix}__key"), "left").drop(f"{prefix}__key")
 
 
 def labels_in_order(
@@ -73,6 +115,7 @@ def labels_in_order(
     dim_label: str,
     sep: str,
     out: str,
+    small: bool | None = None,
 ) -> DataFrame:
     """Labels of the integer array ``codes`` joined by ``sep``, in array order.
 
@@ -83,7 +126,7 @@ def labels_in_order(
     """
     exploded = df.select(row_key, F.posexplode(codes).alias("__pos", "__code"))
     labels = dim.select(F.col(dim_code).alias("__code"), F.col(dim_label).alias("__label"))
-    matched = exploded.join(small_side(labels), "__code")
+    matched = exploded.join(small_side(labels, small), "__code")
     return matched.groupBy(row_key).agg(
         F.array_join(
             F.transform(
@@ -104,9 +147,10 @@ def attach_labels(
     dim_label: str,
     sep: str,
     out: str,
+    small: bool | None = None,
 ) -> DataFrame:
     """``df`` plus column ``out`` from :func:`labels_in_order` (``''`` when none)."""
-    decoded = labels_in_order(df, row_key, codes, dim, dim_code, dim_label, sep, out)
+    decoded = labels_in_order(df, row_key, codes, dim, dim_code, dim_label, sep, out, small)
     return df.join(decoded, row_key, "left").withColumn(out, F.coalesce(F.col(out), F.lit("")))
 
 
@@ -117,13 +161,14 @@ def scalar_lookup(
     dim_key: str,
     dim_value: str,
     out: str,
+    small: bool | None = None,
 ) -> DataFrame:
     """Single value of ``dim`` for ``df[on]``: NULL without a match, and the job
     fails when a key that occurs in ``df`` matches two or more dimension rows."""
     grouped = dim.groupBy(F.col(dim_key).alias(f"{out}__key")).agg(
         F.count(F.lit(1)).alias(f"{out}__n"), F.first(dim_value).alias(f"{out}__v")
     )
-    joined = df.join(small_side(grouped), F.col(on) == F.col(f"{out}__key"), "left")
+    joined = df.join(small_side(grouped, small), F.col(on) == F.col(f"{out}__key"), "left")
     value = F.when(
         F.col(f"{out}__n") > 1,
         F.raise_error(F.concat(F.lit(f"more than one value for {out}: "), F.col(on).cast("string"))),
