@@ -3,9 +3,7 @@
 Pages of several databases share one raw table and are told apart by
 ``parent.database_id``. Properties are decoded by their inner id and
 declared kind (see :mod:`tidewater.functions.properties`). Each page is
-parsed once: the database id is projected with the other columns and the
-page set is narrowed after the per-page deduplication, which the optimizer
-cannot push below the parse.
+parsed once (see :func:`_pages_of`).
 """
 
 from __future__ import annotations
@@ -73,11 +71,24 @@ def _database(doc) -> F.Column:
 
 
 def _pages_of(raw: DataFrame, database_id: str, columns) -> DataFrame:
-    """Successful pages of one database, one row per page id, parsed once."""
+    """Successful pages of one database, one row per page id, parsed once.
+
+    Pages are deduplicated per (page id, database) and then narrowed to one
+    database through a second copy of the database column. The optimizer
+    pushes a filter on a grouping column below the aggregate and into the
+    parse, which would parse every page twice; a filter on the aggregated
+    copy stays above it.
+    """
     docs = parsed(successful(raw))
     doc = F.col(DOC)
-    projected = docs.select(F.col("id").alias("page_id"), _database(doc).alias("__db"), *columns(doc))
-    return one_per_key(projected, ["page_id"]).where(F.col("__db") == database_id).drop("__db")
+    projected = docs.select(
+        F.col("id").alias("page_id"),
+        _database(doc).alias("__db"),
+        _database(doc).alias("__db_kept"),
+        *columns(doc),
+    )
+    per_database = one_per_key(projected, ["page_id", "__db"])
+    return per_database.where(F.col("__db_kept") == database_id).drop("__db", "__db_kept")
 
 
 def _task_columns(doc):
