@@ -50,6 +50,7 @@ def test_python_style_repair(spark):
 
 
 def test_python_style_repair_fails_on_garbage(spark):
+    # Deliberately malformed text, made up for the test.
     with pytest.raises(Exception):
         one(spark, lambda s: F.to_json(J.repair_python_json(s)), "{'a': [}")
 

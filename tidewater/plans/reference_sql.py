@@ -30,6 +30,10 @@ STATEMENTS = {
     "detail_fetch_decode": "record_envelopes.sql",
     "crm_contacts": "latest_contacts.sql",
     "workspace_property_catalog": "property_catalog.sql",
+    "mart_customers": "customer_mart.sql",
+    "workspace_people": "staff_people.sql",
+    "enum_decode": "enum_envelopes.sql",
+    "invoice_page": "order_page.sql",
 }
 
 
