@@ -338,3 +338,60 @@ def test_payload_profile(spark, data_root, folder):
         assert row["present_rows"] == present[k] and row["empty_rows"] == empty[k], k
         exact = len(values[k])
         assert abs(row["distinct_values"] - exact) <= 0.05 * exact, (k, row["distinct_values"], exact)
+
+
+def parsed_body(body):
+    try:
+        return json.loads(body) if body is not None else None
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_crm_run_report(spark, data_root, folder):
+    from tidewater.plans import runs
+
+    root = root_of(data_root, folder)
+    replies = table(root, "api_responses")
+    latest = {}
+    for r in replies:
+        latest[r["source"]] = max(latest.get(r["source"], r["run_id"]), r["run_id"])
+    extract = defaultdict(list)
+    for r in replies:
+        if r["run_id"] == latest[r["source"]]:
+            extract[r["source"]].append(r)
+
+    def outcome(rows):
+        ok, count, listed, requested = True, 0, set(), set()
+        for r in rows:
+            body = parsed_body(r["body"])
+            result = body.get("result") if isinstance(body, dict) else None
+            counted = r["page_no"] is not None or r["strategy"] in ("enum", "fields")
+            if counted:
+                shape = isinstance(result, dict) if r["strategy"] == "fields" else (
+                    isinstance(result, list) and all(isinstance(e, dict) for e in result))
+                ok = ok and r["status"] == 200 and shape
+            if r["strategy"] == "detail":
+                if r["page_no"] is not None and isinstance(result, list):
+                    listed |= {e.get("ID") for e in result if isinstance(e, dict) and e.get("ID") is not None}
+                elif r["page_no"] is None:
+                    requested.add(r["url"].rsplit("id=", 1)[1])
+            elif r["strategy"] in ("list", "enum") and isinstance(result, list) and (r["status"] == 200 or r["strategy"] == "list"):
+                count += len(result)
+            elif r["strategy"] == "fields" and isinstance(result, dict) and r["status"] == 200:
+                count += len(result)
+        if rows and rows[0]["strategy"] == "detail":
+            count = len({str(x) for x in listed} & requested)
+        return ok, count
+
+    config = [r for r in table(root, "sync_config") if r["origin"] == "crm" and r["active"]]
+    expected = {}
+    for c in config:
+        rows = extract.get(c["source_name"])
+        if not rows:
+            expected[c["id"]] = (False, False, None)
+        else:
+            ok, count = outcome(rows)
+            expected[c["id"]] = (True, ok, count if ok else None)
+    got = {r["id"]: (r["attempted"], r["loaded"], r["raw_rows"]) for r in runs.crm_replication_run(spark, root).collect()}
+    assert got == expected
