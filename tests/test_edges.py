@@ -109,3 +109,16 @@ def test_elapsed_text(spark):
         [(dt.datetime(2025, 1, 1, 0, 0, 0), dt.datetime(2025, 1, 2, 1, 2, 3, 900000))], "a timestamp, b timestamp"
     )
     assert df.select(replication.elapsed_text(df["a"], df["b"])).first()[0] == "25:02:03"
+
+
+def test_declared_table_matches_hand_written_spec(spark, sf001):
+    from tidewater.plans import sales
+    from tidewater.session import read_table
+
+    ddl = ("id bigint, type int, status int, language string, id_user_creation bigint, time_creation timestamp_ntz, "
+           "freight_configuration string, churn_reason array<int>, tags array<string>, "
+           "b2b_show_only_active_collections boolean")
+    raw = read_table(spark, sf001, "raw_sales_customer")
+    declared = sales.curate_declared(raw, ddl, json_columns=("freight_configuration",))
+    built = sales.customers(raw).select(*declared.columns)
+    assert sorted(map(tuple, declared.collect()), key=repr) == sorted(map(tuple, built.collect()), key=repr)

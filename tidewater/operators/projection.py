@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions.casts import to_type
 from tidewater.functions.json import json_text, parse
@@ -73,3 +74,32 @@ def project(docs: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ())
 def typed_projection(envelopes: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
     """Parse envelope contents once and project them to typed columns."""
     return project(parsed(envelopes, keep=tuple(keep)), fields, keep=keep)
+
+
+def fields_from_ddl(ddl: str, json_columns: Sequence[str] = (), key_case=None) -> list[Field]:
+    """Same-name field specs from a Spark DDL schema such as ``"id bigint, tags array<string>"``.
+
+    Integer, decimal, boolean, date and timestamp columns are strict casts of
+    the text; ``array<int>`` and ``array<string>`` read database array text;
+    columns named in ``json_columns`` hold JSON documents given as text.
+    ``key_case`` maps a column name to its source key (for example
+    ``str.upper``); by default the key is the column name.
+    """
+    schema = T.DataType.fromDDL(ddl)
+    out = []
+    for f in schema.fields:
+        key = key_case(f.name) if key_case else f.name
+        if f.name in json_columns:
+            kind = "json"
+        elif isinstance(f.dataType, T.ArrayType):
+            element = f.dataType.elementType
+            if isinstance(element, T.StringType):
+                kind = "text_array"
+            elif isinstance(element, (T.IntegerType, T.LongType, T.ShortType)):
+                kind = "int_array"
+            else:
+                raise ValueError(f"unsupported array column {f.name}: {f.dataType.simpleString()}")
+        else:
+            kind = f.dataType.simpleString()
+        out.append(Field(f.name, kind, key=key))
+    return out

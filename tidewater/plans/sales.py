@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators.ordering import one_per_key
-from tidewater.operators.projection import Field, fields_of, typed_projection
+from tidewater.operators.projection import Field, fields_from_ddl, fields_of, typed_projection
 from tidewater.session import configure, read_table
 
 INVOICE_FIELDS = [
@@ -148,3 +148,12 @@ def sales_domain_codes(spark: SparkSession, root: str) -> DataFrame:
     """Typed code dictionary from the raw dictionary table under ``root``."""
     configure(spark)
     return domain_codes(read_table(spark, root, "raw_sales_domain"))
+
+
+def curate_declared(raw: DataFrame, ddl: str, json_columns: tuple[str, ...] = (), key: str = "id") -> DataFrame:
+    """Any back-office table declared by its Spark DDL schema, one row per ``key``.
+
+    Every column is the same-name content key cast to its declared type, as
+    for the built-in tables, so a further table needs only its schema.
+    """
+    return curate(raw, fields_from_ddl(ddl, json_columns), key)
