@@ -114,3 +114,13 @@ def test_bucketed_ordered_upsert(spark, scratch):
     upsert_bucketed(spark.createDataFrame([(1, 2, "new")], schema), scratch, ["id"], hash_buckets(4), order=["run"])
     out = upsert_bucketed(spark.createDataFrame([(1, 1, "old"), (2, 1, "x")], schema), scratch, ["id"], hash_buckets(4), order=["run"])
     assert rows(out) == [(1, 2, "new"), (2, 1, "x")]
+
+
+def test_bucket_rule_is_fixed_by_the_first_write(spark, scratch):
+    from tidewater.sinks.tables import hash_buckets, range_buckets, upsert_bucketed
+
+    upsert_bucketed(spark.createDataFrame([(1, "a")], SCHEMA), scratch, ["id"])
+    out = upsert_bucketed(spark.createDataFrame([(2, "b")], SCHEMA), scratch, ["id"], hash_buckets(1))
+    assert rows(out) == [(1, "a"), (2, "b")]
+    with pytest.raises(ValueError):
+        upsert_bucketed(spark.createDataFrame([(3, "c")], SCHEMA), scratch, ["id"], range_buckets(10))

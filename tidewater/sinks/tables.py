@@ -12,6 +12,7 @@ an operational task outside the library.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -198,30 +199,93 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = No
 # Bucketed tables: ``<root>/v=<n>/__bucket=<b>/``. A version folder holds only
 # the buckets rewritten by that write; a reader takes, per bucket, the newest
 # committed version that holds it. An upsert therefore rewrites only the
-# buckets its batch touches.
+# buckets its batch touches. The bucket rule is stored with the table in
+# ``<root>/_bucketing`` and never changes, so a key always maps to the same
+# bucket.
 BUCKET = "__bucket"
+_RULE_FILE = "_bucketing"
 
+# Rows per bucket aimed at when a new table's bucket count is chosen from its
+# first batch, and the largest bucket count chosen that way.
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 4096
 
-def hash_buckets(count: int):
-    """Bucket rule: ``pmod(xxhash64(keys), count)``; spreads any key type evenly."""
 
-    def rule(keys: Sequence[str]) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(count))
+@dataclass(frozen=True)
+class BucketRule:
+    """How keys map to buckets: ``hash`` over any keys, or ``range`` of one integer key."""
 
-    return rule
+    kind: str
+    size: int
+
+    def __call__(self, keys: Sequence[str]) -> Column:
+        if self.kind == "hash":
+            return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(self.size))
+        (key,) = keys
+        return F.coalesce(F.floor(F.col(key) / F.lit(self.size)), F.lit(-1)).cast("long")
+
+    def text(self) -> str:
+        return f"{self.kind}:{self.size}"
+
+    @classmethod
+    def parse(cls, text: str) -> "BucketRule":
+        kind, size = text.strip().split(":")
+        return cls(kind, int(size))
 
 
-def range_buckets(width: int):
-    """Bucket rule for one integer key: ``floor(key / width)``.
+def hash_buckets(count: int) -> BucketRule:
+    """Bucket rule ``pmod(xxhash64(keys), count)``; spreads any key type evenly."""
+    return BucketRule("hash", count)
+
+
+def range_buckets(width: int) -> BucketRule:
+    """Bucket rule ``floor(key / width)`` for one integer key.
 
     Records changed together usually have neighbouring ids (recent records),
     so a batch of changes touches few ranges.
     """
+    return BucketRule("range", width)
 
-    def rule(keys: Sequence[str]) -> Column:
-        (key,) = keys
-        return F.coalesce(F.floor(F.col(key) / F.lit(width)), F.lit(-1)).cast("long")
 
+def _read_rule(spark: SparkSession, root: str) -> BucketRule | None:
+    fs, _ = _fs(spark, root)
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{_RULE_FILE}")
+    if not fs.exists(path):
+        return None
+    stream = fs.open(path)
+    try:
+        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return BucketRule.parse(reader.readLine())
+    finally:
+        stream.close()
+
+
+def _write_rule(spark: SparkSession, root: str, rule: BucketRule) -> None:
+    fs, _ = _fs(spark, root)
+    stream = fs.create(spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{_RULE_FILE}"), False)
+    try:
+        stream.write(bytearray(rule.text().encode("utf-8")))
+    finally:
+        stream.close()
+
+
+def table_rule(batch: DataFrame, root: str, wanted: BucketRule | None) -> BucketRule:
+    """The bucket rule of the table at ``root``, fixing it on the first write.
+
+    A stored rule always wins and must match ``wanted`` when one is given.
+    Without either, the bucket count follows the first batch's size.
+    """
+    spark = batch.sparkSession
+    stored = _read_rule(spark, root)
+    if stored is not None:
+        if wanted is not None and wanted != stored:
+            raise ValueError(f"table {root} is bucketed as {stored.text()}, not {wanted.text()}")
+        return stored
+    rule = wanted
+    if rule is None:
+        rows = batch.count()
+        rule = hash_buckets(min(MAX_BUCKETS, max(1, -(-rows // ROWS_PER_BUCKET))))
+    _write_rule(spark, root, rule)
     return rule
 
 
@@ -251,7 +315,7 @@ def upsert_bucketed(
     batch: DataFrame,
     root: str,
     keys: Sequence[str],
-    buckets=None,
+    buckets: BucketRule | None = None,
     order: Sequence[str] | None = None,
 ) -> DataFrame:
     """Upsert ``batch`` into the bucketed table at ``root``, rewriting only touched buckets.
@@ -262,7 +326,7 @@ def upsert_bucketed(
     readers use only once its write has committed. Returns the current table.
     """
     spark = batch.sparkSession
-    rule = buckets or hash_buckets(256)
+    rule = table_rule(batch, root, buckets)
     keys = list(keys)
     tagged = batch.withColumn(BUCKET, rule(keys))
     touched = sorted(r[0] for r in tagged.select(BUCKET).distinct().collect())

@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tidewater.sinks.tables import hash_buckets, read_bucketed, upsert_bucketed
+from tidewater.sinks.tables import read_bucketed, upsert_bucketed
 
 Decode = Callable[[DataFrame], DataFrame]
 
@@ -56,14 +56,14 @@ def stream_upsert(
     Each micro-batch is decoded and merged by ``keys``; with ``order`` the
     greatest order tuple wins per key, so the result does not depend on how
     the input is split into micro-batches. The target is a bucketed table,
-    so a micro-batch rewrites only the key buckets it touches (``buckets``,
-    default 64 hash buckets). Returns the target table.
+    so a micro-batch rewrites only the key buckets it touches; ``buckets``
+    fixes the rule, else the first micro-batch's size chooses a hash bucket
+    count. Returns the target table.
     """
-    rule = buckets or hash_buckets(64)
     schema = _decoded_schema(spark, source_path, decode)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_bucketed(decode(batch), target_root, keys, rule, order)
+        upsert_bucketed(decode(batch), target_root, keys, buckets, order)
 
     query = (
         _source(spark, source_path, max_files_per_trigger)
