@@ -395,3 +395,212 @@ def test_crm_run_report(spark, data_root, folder):
             expected[c["id"]] = (True, ok, count if ok else None)
     got = {r["id"]: (r["attempted"], r["loaded"], r["raw_rows"]) for r in runs.crm_replication_run(spark, root).collect()}
     assert got == expected
+
+
+def strict_int(text):
+    return None if text is None else int(text)
+
+
+def dec(text):
+    return None if text is None else Decimal(text).normalize()
+
+
+def json_ints(value):
+    if not isinstance(value, list):
+        return None
+    try:
+        return tuple(int(x) for x in value)
+    except (TypeError, ValueError):
+        return None
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_crm_deals_every_column(spark, data_root, folder):
+    root = root_of(data_root, folder)
+    expected = defaultdict(list)
+    for env in table(root, "raw_crm_deal"):
+        if env["success"] is not True:
+            continue
+        d = json.loads(env["content"]) if env["content"] is not None else {}
+        t = lambda k, empty=("",): crm_text(d, k, empty)
+        stage = t("STAGE_ID", ())
+        part = stage.split(":")[1] if stage is not None and ":" in stage else ""
+        row = {
+            "title": t("TITLE", ()), "stage_id": part or stage, "stage_semantic_id": t("STAGE_SEMANTIC_ID", ()),
+            "type_id": t("TYPE_ID", ()), "category_id": strict_int(t("CATEGORY_ID")), "opportunity": dec(t("OPPORTUNITY")),
+            "probability": t("PROBABILITY", ()), "currency_id": t("CURRENCY_ID", ()), "tax_value": dec(t("TAX_VALUE")),
+            "closed": yes_no(t("CLOSED", ("", "[]"))), "opened": yes_no(t("OPENED", ("", "[]"))),
+            "lead_id": t("LEAD_ID", ()), "comments": t("COMMENTS", ()), "source_id": t("SOURCE_ID", ()),
+            "plan": json_ints(d.get("UF_CRM_PLAN")), "dev_type": json_ints(d.get("UF_CRM_DEV_TYPE")),
+            "pay_setup_id": strict_int(t("UF_CRM_PAY_SETUP")), "pay_recur_id": strict_int(t("UF_CRM_PAY_RECUR")),
+            "has_dev": yes_no(t("UF_CRM_HAS_DEV")), "mrr": dec(t("UF_CRM_MRR")), "users_count": strict_int(t("UF_CRM_USERS")),
+            "tenant_id": strict_int(t("UF_CRM_TENANT_ID")),
+            "contract_file_url": dig(d, "UF_CRM_CONTRACT_FILE", "downloadUrl"),
+            "setup_file_url": dig(d, "UF_CRM_SETUP_FILE", "downloadUrl"),
+            "go_live": instant(((t("UF_CRM_GO_LIVE", ()) or "").strip("[]")) or None),
+            "begin_date": instant(t("BEGINDATE")), "close_date": instant(t("CLOSEDATE")),
+        }
+        for flag in ["IS_NEW", "IS_RECURRING", "IS_MANUAL_OPPORTUNITY", "IS_RETURN_CUSTOMER"]:
+            row[flag.lower()] = yes_no(t(flag))
+        for when in ["DATE_CREATE", "DATE_MODIFY", "MOVED_TIME", "LAST_ACTIVITY_TIME"]:
+            row[when.lower()] = instant(t(when))
+        for who in ["ASSIGNED_BY_ID", "MODIFY_BY_ID", "CREATED_BY_ID", "MOVED_BY_ID", "LAST_ACTIVITY_BY", "COMPANY_ID", "CONTACT_ID"]:
+            row[who.lower()] = strict_int(t(who))
+        expected[int(env["id"])].append(row)
+    got = spark_rows(crm.crm_deals(spark, root), "id")
+    assert set(got) == set(expected)
+    assert len(got[next(iter(got))]) == len(expected[next(iter(got))][0]) + 1
+    for key, copies in expected.items():
+        assert any(all(got[key][c] == v for c, v in want.items()) for want in copies), (key, got[key], copies)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_crm_users(spark, data_root, folder):
+    root = root_of(data_root, folder)
+    expected = defaultdict(list)
+    for env in table(root, "raw_crm_user"):
+        if env["success"] is not True:
+            continue
+        d = json.loads(env["content"]) if env["content"] is not None else {}
+        t = lambda k, empty=("",): crm_text(d, k, empty)
+        expected[int(env["id"])].append({
+            "active": yes_no(t("ACTIVE")), "name": t("NAME", ()), "last_name": t("LAST_NAME", ()),
+            "email": t("EMAIL", ()), "work_position": t("WORK_POSITION", ()), "department": json_ints(d.get("UF_DEPARTMENT")),
+            "is_online": yes_no(t("IS_ONLINE")), "last_login": instant(t("LAST_LOGIN")),
+            "date_register": instant(t("DATE_REGISTER")), "employment_date": instant(t("UF_EMPLOYMENT_DATE")),
+            "phone_inner": t("UF_PHONE_INNER", ()), "skype": t("UF_SKYPE", ("", "[]", "false")), "user_type": t("USER_TYPE", ()),
+        })
+    got = spark_rows(crm.crm_users(spark, root), "id")
+    assert set(got) == set(expected)
+    for key, copies in expected.items():
+        assert any(all(got[key][c] == v for c, v in want.items()) for want in copies), (key, got[key], copies)
+
+
+def scrubbed(text, tokens):
+    if text is None:
+        return None
+    for token in tokens:
+        text = text.replace(token, "")
+    return text or None
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_crm_products(spark, data_root, folder):
+    root = root_of(data_root, folder)
+    pages = defaultdict(list)
+    for r in table(root, "api_responses"):
+        if r["source"] == "crm.product" and r["strategy"] == "list":
+            pages[r["run_id"]].append(r)
+    latest = {}
+    for run in sorted(pages):
+        records, ok = [], True
+        for page in sorted(pages[run], key=lambda p: p["page_no"]):
+            body = parsed_body(page["body"])
+            result = body.get("result") if isinstance(body, dict) else None
+            if page["status"] != 200 or not isinstance(result, list) or not all(isinstance(e, dict) for e in result):
+                ok = False
+                break
+            records += result
+        if not ok:
+            continue
+        for p in records:
+            t = lambda k, empty=("",), p=p: crm_text(p, k, empty)
+            latest[int(p["ID"])] = {
+                "name": t("NAME", ()), "price": dec(t("PRICE")), "currency_id": t("CURRENCY_ID", ()),
+                "active": yes_no(t("ACTIVE")), "vat_included": yes_no(t("VAT_INCLUDED", ("", "false"))),
+                "vat_id": strict_int(scrubbed(t("VAT_ID", ()), ["#N/A", "false"])),
+                "measure": strict_int(scrubbed(t("MEASURE", ()), ["#N/A", "false"])),
+                "description": scrubbed(t("DESCRIPTION", ()), ["[]", "false"]),
+                "section_id": strict_int(scrubbed(t("SECTION_ID", ()), ["#N/A", "false"])),
+                "date_create": instant(t("DATE_CREATE")), "run_id": run,
+            }
+    got = spark_rows(crm_replies.crm_products(spark, root), "id")
+    assert set(got) == set(latest)
+    for key, want in latest.items():
+        assert all(got[key][c] == v for c, v in want.items()), (key, got[key], want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_leads_take_latest_successful_reply(spark, data_root, folder):
+    root = root_of(data_root, folder)
+    best = {}
+    for r in table(root, "api_responses"):
+        if r["source"] != "crm.lead" or r["strategy"] != "detail" or r["page_no"] is not None:
+            continue
+        body = parsed_body(r["body"])
+        result = body.get("result") if isinstance(body, dict) else None
+        if not isinstance(result, dict):
+            continue
+        version = (r["run_id"], r["attempt"], r["request_id"])
+        lead = int(result["ID"])
+        if lead not in best or version > best[lead][0]:
+            best[lead] = (version, result)
+    got = spark_rows(crm_replies.crm_leads(spark, root), "id")
+    assert set(got) == set(best)
+    for lead, (version, d) in best.items():
+        t = lambda k, empty=("",): crm_text(d, k, empty)
+        values = [e.get("VALUE") for e in d.get("WEB") or []] if isinstance(d.get("WEB"), list) else []
+        want = {
+            "title": t("TITLE", ()), "name": t("NAME"), "status_id": t("STATUS_ID", ()), "opportunity": dec(t("OPPORTUNITY")),
+            "date_modify": instant(t("DATE_MODIFY")), "source_id": t("SOURCE_ID", ("", "false")),
+            "webs": tuple(values) if values else None, "run_id": version[0],
+        }
+        assert all(got[lead][c] == v for c, v in want.items()), (lead, got[lead], want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_stage_and_category_dimensions(spark, data_root, folder):
+    root = root_of(data_root, folder)
+
+    def latest(source):
+        rows = []
+        for r in table(root, "api_responses"):
+            body = parsed_body(r["body"])
+            if r["source"] == source and r["strategy"] == "enum" and r["status"] == 200 and isinstance(body, dict) \
+                    and isinstance(body.get("result"), list):
+                rows.append((r["fetched_at"], r["request_id"], body["result"]))
+        return max(rows, key=lambda x: (x[0], x[1]))[2] if rows else []
+
+    def element_id(e, pos):
+        raw = e.get("ID")
+        if raw is None or raw == "" or (not isinstance(raw, (str, bool)) and raw == 0):
+            return pos
+        return int(raw)
+
+    stages = Counter(
+        (element_id(e, i), None if e.get("SORT") in (None, "") else int(e["SORT"]), e.get("NAME"),
+         e.get("STATUS_ID") or None, None if e.get("CATEGORY_ID") in (None, "") else int(e["CATEGORY_ID"]))
+        for i, e in enumerate(latest("crm.dealcategory.stage"))
+    )
+    assert Counter(tuple(r) for r in crm_replies.crm_deal_stages(spark, root).collect()) == stages
+    categories = Counter(
+        (element_id(e, i), e.get("NAME"), None if e.get("SORT") in (None, "") else int(e["SORT"]))
+        for i, e in enumerate(latest("crm.dealcategory"))
+    )
+    assert Counter(tuple(r) for r in crm_replies.crm_deal_categories(spark, root).collect()) == categories
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_deal_field_catalog(spark, data_root, folder):
+    root = root_of(data_root, folder)
+    replies = []
+    for r in table(root, "api_responses"):
+        body = parsed_body(r["body"])
+        if r["source"] == "crm.deal.fields" and r["strategy"] == "fields" and r["status"] == 200 \
+                and isinstance(body, dict) and isinstance(body.get("result"), dict):
+            replies.append((r["fetched_at"], r["request_id"], body["result"]))
+    result = max(replies, key=lambda x: (x[0], x[1]))[2] if replies else {}
+
+    def flag(v):
+        return None if v is None else bool(v)
+
+    expected = {
+        name: (
+            str(entry["ID"]) if entry.get("ID") is not None else (name if name.isdigit() else str(pos)),
+            entry.get("type"), entry.get("title"),
+            flag(entry.get("isMultiple")), flag(entry.get("isRequired")), flag(entry.get("isReadOnly")),
+        )
+        for pos, (name, entry) in enumerate(result.items())
+    }
+    got = {r["field_name"]: tuple(r)[1:] for r in crm_replies.deal_field_catalog(spark, root).collect()}
+    assert got == expected
