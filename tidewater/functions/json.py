@@ -106,8 +106,12 @@ def to_json_text(value: Column) -> Column:
 
 
 def is_object(value: Column) -> Column:
-    """True when a variant holds a JSON object."""
-    return F.startswith(F.to_json(value), F.lit("{"))
+    """True when a variant holds a JSON object, false otherwise (NULL included).
+
+    Casting to an empty struct succeeds exactly for objects and reads no
+    member, so the test costs no rendering of the value.
+    """
+    return F.try_variant_get(value, "$", "struct<>").isNotNull()
 
 
 def reparse(text: Column) -> Column:
