@@ -40,12 +40,21 @@ def shared_dir(spark: SparkSession) -> str:
     the session names none, as in a local test, is a fresh folder created and
     registered as the checkpoint folder.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        return root.rstrip("/")
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if root:
             sc.setCheckpointDir(root)
+            root = sc.getCheckpointDir()
     if not root:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         root = sc.getCheckpointDir()
