@@ -122,3 +122,13 @@ def test_declared_table_matches_hand_written_spec(spark, sf001):
     declared = sales.curate_declared(raw, ddl, json_columns=("freight_configuration",))
     built = sales.customers(raw).select(*declared.columns)
     assert sorted(map(tuple, declared.collect()), key=repr) == sorted(map(tuple, built.collect()), key=repr)
+
+
+def test_wrap_without_id_numbers_rows_densely(spark):
+    from tidewater.operators.envelope import wrap
+
+    flat = spark.createDataFrame([("a", 1), ("b", None), ("c", 3)], "name string, n int").repartition(2)
+    got = sorted((r["id"], json.loads(r["content"])["n"]) for r in wrap(flat).collect())
+    assert [i for i, _ in got] == ["0", "1", "2"]
+    assert sorted(n for _, n in got if n is not None) == ["1", "3"]
+    assert any(n is None for _, n in got)

@@ -25,11 +25,6 @@ from pyspark.sql import functions as F
 from tidewater.functions.json import is_numeric_zero, is_object, json_text
 from tidewater.operators.ordering import prefix_offsets
 
-RESPONSE_COLUMNS = [
-    "request_id", "run_id", "source", "strategy", "page_no", "attempt", "url", "status", "body", "fetched_at",
-]
-
-
 def redact_url(url: Column) -> Column:
     """Replace the access token, the path segment after ``/rest/<digits>/``, by ``***``."""
     return F.regexp_replace(url, r"(/rest/[0-9]+/)[^/?#]*", "$1***")
