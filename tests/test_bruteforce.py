@@ -604,3 +604,121 @@ def test_deal_field_catalog(spark, data_root, folder):
     }
     got = {r["field_name"]: tuple(r)[1:] for r in crm_replies.deal_field_catalog(spark, root).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_task_roots_on_stored_pages(spark, data_root, folder):
+    root = root_of(data_root, folder)
+    tasks = {r["page_id"]: (list(r["parent_ids"]) or [None])[0] for r in workspace.workspace_tasks(spark, root).collect()}
+    expected = {}
+    for node in tasks:
+        seen, cur, depth = {node}, node, 0
+        while True:
+            parent = tasks.get(cur)
+            if parent is None or parent not in tasks:
+                expected[node] = (cur, depth)
+                break
+            if parent in seen:
+                expected[node] = (None, None)
+                break
+            seen.add(parent)
+            cur, depth = parent, depth + 1
+    got = {r["page_id"]: (r["root_id"], r["depth"]) for r in workspace.task_hierarchy_roots(spark, root).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_envelope_wrap_round_trip(spark, data_root, folder):
+    from tidewater.plans import runs
+
+    root = root_of(data_root, folder)
+    source = {str(r["id"]): r for r in table(root, "sync_config")}
+    got = runs.envelope_wrap(spark, root).collect()
+    assert sorted(r["id"] for r in got) == sorted(source)
+
+    def text(v):
+        if v is None:
+            return None
+        if isinstance(v, bool):
+            return "true" if v else "false"
+        if isinstance(v, dt.datetime):
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+            return v.strftime("%Y-%m-%d %H:%M:%S") + (f".{v.microsecond:06d}" if v.microsecond else "")
+        if isinstance(v, list):
+            return json.dumps(v, separators=(",", ":"))
+        return str(v)
+
+    for r in got:
+        content = json.loads(r["content"])
+        assert r["success"] is True
+        assert content == {k: text(v) for k, v in source[r["id"]].items()}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_list_and_fields_decoders(spark, data_root, folder):
+    root = root_of(data_root, folder)
+    replies = table(root, "api_responses")
+    pages = defaultdict(list)
+    for r in replies:
+        if r["strategy"] == "list":
+            pages[(r["run_id"], r["source"])].append(r)
+    want_list = Counter()
+    for (run, source), rows in pages.items():
+        records, ok = [], True
+        for page in sorted(rows, key=lambda p: p["page_no"]):
+            body = parsed_body(page["body"])
+            result = body.get("result") if isinstance(body, dict) else None
+            if page["status"] != 200 or not isinstance(result, list) or not all(isinstance(e, dict) for e in result):
+                ok = False
+                break
+            records += result
+        if ok:
+            for pos, rec in enumerate(records):
+                rid = rec.get("ID")
+                want_list[(run, source, str(rid) if rid is not None else str(pos), json.dumps(rec, sort_keys=True))] += 1
+    got_list = Counter(
+        (r["run_id"], r["source"], r["id"], json.dumps(json.loads(r["content"]), sort_keys=True))
+        for r in crm_replies.list_page_decode(spark, root).collect()
+    )
+    assert got_list == want_list
+
+    want_fields = Counter()
+    for r in replies:
+        body = parsed_body(r["body"])
+        if r["strategy"] != "fields" or r["status"] != 200 or not isinstance(body, dict) or not isinstance(body.get("result"), dict):
+            continue
+        for pos, (key, entry) in enumerate(body["result"].items()):
+            content = {"ID": key, **entry} if "ID" not in entry else entry
+            want_fields[(r["request_id"], key, key if key.isdigit() else str(pos), json.dumps(content, sort_keys=True))] += 1
+    got_fields = Counter(
+        (r["request_id"], r["field_name"], r["id"], json.dumps(json.loads(r["content"]), sort_keys=True))
+        for r in crm_replies.fields_decode(spark, root).collect()
+    )
+    assert got_fields == want_fields
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_fetch_failures_are_the_failed_envelopes(spark, data_root, folder):
+    root = root_of(data_root, folder)
+    decoded = crm_replies.detail_fetch_decode(spark, root).collect()
+    want = Counter()
+    for r in decoded:
+        if r["success"]:
+            continue
+        c = json.loads(r["content"])
+        status = c.get("STATUS_CODE")
+        want[(r["run_id"], r["source"], r["id"], c.get("ERROR"), c.get("URL"),
+              None if status is None else str(status), c.get("DATA"), r["attempts"])] += 1
+    got = Counter(tuple(r) for r in crm_replies.api_fetch_failures(spark, root).collect())
+    assert got == want
+    assert all("/rest/" not in (r[4] or "") or "/***/" in r[4] for r in got)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_clustered_write_keeps_every_row(spark, data_root, folder):
+    from tidewater.plans import runs, sales
+
+    root = root_of(data_root, folder)
+    written = runs.clustered_orders(spark, root)
+    source = sales.sales_invoices(spark, root).select(*written.columns)
+    assert Counter(map(tuple, written.collect())) == Counter(map(tuple, source.collect()))
