@@ -722,3 +722,95 @@ def test_clustered_write_keeps_every_row(spark, data_root, folder):
     written = runs.clustered_orders(spark, root)
     source = sales.sales_invoices(spark, root).select(*written.columns)
     assert Counter(map(tuple, written.collect())) == Counter(map(tuple, source.collect()))
+
+
+def latest_enum(replies, source):
+    rows = []
+    for r in replies:
+        body = parsed_body(r["body"])
+        if r["source"] == source and r["strategy"] == "enum" and r["status"] == 200 and isinstance(body, dict) \
+                and isinstance(body.get("result"), list):
+            rows.append((r["fetched_at"], r["request_id"], body["result"]))
+    return max(rows, key=lambda x: (x[0], x[1]))[2] if rows else []
+
+
+@pytest.mark.parametrize("folder", ["sf0.01"])
+def test_deal_mart(spark, data_root, folder):
+    from tidewater.plans import marts
+
+    root = root_of(data_root, folder)
+    replies = table(root, "api_responses")
+    deals = {}
+    for env in table(root, "raw_crm_deal"):
+        if env["success"] is True:
+            deals[int(env["id"])] = json.loads(env["content"]) if env["content"] is not None else {}
+    emails = {}
+    for env in table(root, "raw_crm_user"):
+        if env["success"] is True:
+            emails[int(env["id"])] = (json.loads(env["content"]) or {}).get("EMAIL")
+    options = defaultdict(list)
+    for env in table(root, "raw_crm_userfield"):
+        if env["success"] is not True:
+            continue
+        d = json.loads(env["content"])
+        listing = repaired(d.get("LIST"))
+        for o in listing if isinstance(listing, list) else []:
+            options[(d.get("FIELD_NAME"), int(o["ID"]))].append(o.get("VALUE"))
+    stages = defaultdict(list)
+    for e in latest_enum(replies, "crm.dealcategory.stage"):
+        stages[e.get("STATUS_ID") or None].append(e.get("NAME"))
+    categories = Counter()
+    for i, e in enumerate(latest_enum(replies, "crm.dealcategory")):
+        raw = e.get("ID")
+        categories[i if raw is None or raw == "" or (not isinstance(raw, (str, bool)) and raw == 0) else int(raw)] += 1
+
+    def labels(field, ids, sep):
+        if not isinstance(ids, list):
+            return ""
+        out = []
+        for code in ids:
+            out += sorted(options.get((field, int(code)), []))
+        return sep.join(out)
+
+    def user(d, key):
+        text = crm_text(d, key)
+        return emails.get(int(text)) if text is not None else None
+
+    def single(field, text):
+        if text is None:
+            return None
+        found = options.get((field, int(text)), [])
+        assert len(found) <= 1
+        return found[0] if found else None
+
+    expected = Counter()
+    for did, d in deals.items():
+        stage = crm_text(d, "STAGE_ID", ())
+        part = stage.split(":")[1] if stage is not None and ":" in stage else ""
+        stage_id = part or stage
+        category = crm_text(d, "CATEGORY_ID")
+        copies = max(1, categories.get(int(category), 0)) if category is not None else 1
+        contract = dig(d, "UF_CRM_CONTRACT_FILE", "downloadUrl")
+        setup = dig(d, "UF_CRM_SETUP_FILE", "downloadUrl")
+        for name in stages.get(stage_id, [None]) if stage_id is not None else [None]:
+            row = (
+                did, d.get("TITLE"), name,
+                dec(crm_text(d, "OPPORTUNITY")), dec(crm_text(d, "UF_CRM_MRR")),
+                strict_int(crm_text(d, "UF_CRM_TENANT_ID")), strict_int(crm_text(d, "COMPANY_ID")),
+                strict_int(crm_text(d, "CONTACT_ID")),
+                yes_no(crm_text(d, "OPENED", ("", "[]"))), yes_no(crm_text(d, "CLOSED", ("", "[]"))),
+                instant(crm_text(d, "BEGINDATE")), instant(crm_text(d, "CLOSEDATE")), instant(crm_text(d, "DATE_CREATE")),
+                user(d, "ASSIGNED_BY_ID"), user(d, "MODIFY_BY_ID"), user(d, "CREATED_BY_ID"),
+                user(d, "MOVED_BY_ID"), user(d, "LAST_ACTIVITY_BY"),
+                strict_int(crm_text(d, "UF_CRM_USERS")),
+                single("UF_CRM_PAY_SETUP", crm_text(d, "UF_CRM_PAY_SETUP")),
+                single("UF_CRM_PAY_RECUR", crm_text(d, "UF_CRM_PAY_RECUR")),
+                labels("UF_CRM_PLAN", d.get("UF_CRM_PLAN"), ";"),
+                yes_no(crm_text(d, "UF_CRM_HAS_DEV")),
+                labels("UF_CRM_DEV_TYPE", d.get("UF_CRM_DEV_TYPE"), "; "),
+                None if contract is None else "https://crm.example.net" + contract,
+                None if setup is None else "https://crm.example.net" + setup,
+            )
+            expected[row] += copies
+    got = Counter(tuple(norm(v) for v in r) for r in marts.mart_deals(spark, root).collect())
+    assert got == expected
