@@ -122,8 +122,7 @@ def contact_versions(responses: DataFrame) -> DataFrame:
 
 def list_records(responses: DataFrame, source: str, fields: list[Field]) -> DataFrame:
     """Per record id, the record of the greatest run_id whose extract was accepted."""
-    envelopes = R.decode_list(responses.where(F.col("source") == source))
-    docs = envelopes.select("run_id", F.parse_json("content").alias(DOC))
+    docs = R.list_elements(responses.where(F.col("source") == source)).select("run_id", F.col("e").alias(DOC))
     typed = project(docs, fields, keep=("run_id",))
     return latest_per_key(typed, ["id"], ["run_id"]).select(*[f.name for f in fields], "run_id")
 

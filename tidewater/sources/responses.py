@@ -126,8 +126,8 @@ def list_extracts(responses: DataFrame) -> DataFrame:
     )
 
 
-def decode_list(responses: DataFrame) -> DataFrame:
-    """Whole-record list pages to envelopes, dropping every rejected extract.
+def list_elements(responses: DataFrame) -> DataFrame:
+    """Records of accepted list extracts as variants: ``(run_id, source, id, e)``.
 
     Pages of one ``(run_id, source)`` are ordered by ``page_no``; an element
     without ``ID`` takes its 0-based row number across the run's pages.
@@ -143,12 +143,13 @@ def decode_list(responses: DataFrame) -> DataFrame:
     placed = prefix_offsets(sized, ["run_id", "source"], "page_no", "n", out="start")
     rows = placed.select("run_id", "source", "start", F.posexplode("elements").alias("pos", "e"))
     row_no = (F.col("start") + F.col("pos")).cast("string")
-    return rows.select(
-        "run_id",
-        "source",
-        F.coalesce(json_text(F.col("e"), "$.ID"), row_no).alias("id"),
-        F.lit(True).alias("success"),
-        F.to_json(F.col("e")).alias("content"),
+    return rows.select("run_id", "source", F.coalesce(json_text(F.col("e"), "$.ID"), row_no).alias("id"), "e")
+
+
+def decode_list(responses: DataFrame) -> DataFrame:
+    """Whole-record list pages to envelopes, dropping every rejected extract."""
+    return list_elements(responses).select(
+        "run_id", "source", "id", F.lit(True).alias("success"), F.to_json(F.col("e")).alias("content")
     )
 
 
