@@ -125,3 +125,12 @@ def test_roots_match_brute_force(spark):
     df = spark.createDataFrame(edges, "node string, parent string")
     got = {r["node"]: (r["root_id"], r["depth"]) for r in resolve_roots(df, "node", "parent").collect()}
     assert got == brute_roots(edges)
+
+
+def test_prefix_offsets_group_flag(spark):
+    df = spark.createDataFrame(
+        [("a", 0, 2, True), ("a", 1, 3, True), ("b", 0, 1, True), ("b", 5, 1, False), ("b", 9, 4, None)],
+        "g string, p int, n int, ok boolean",
+    )
+    got = {(r["g"], r["p"]): (r["offset"], r["ok_all"]) for r in prefix_offsets(df, ["g"], "p", "n", block=4, all_of="ok").collect()}
+    assert got == {("a", 0): (0, True), ("a", 1): (2, True), ("b", 0): (0, False), ("b", 5): (1, False), ("b", 9): (2, False)}

@@ -42,6 +42,7 @@ def prefix_offsets(
     size_col: str,
     out: str = "offset",
     block: int = 4096,
+    all_of: str | None = None,
 ) -> DataFrame:
     """Add ``out`` = sum of ``size_col`` over earlier rows of the same group.
 
@@ -49,18 +50,27 @@ def prefix_offsets(
     consecutive ``order_col`` values, block totals are summed across blocks,
     and rows are summed within their block. No window ever holds more than
     one block of one group, so a very large group still spreads over tasks.
+    With ``all_of`` (a boolean column) the result also gets ``<all_of>_all``:
+    whether the column is true on every row of the group, computed in the
+    same pass as the block totals.
     """
     parts = list(part_cols)
     b = F.floor(F.col(order_col) / F.lit(block)).alias("__block")
     with_block = df.withColumn("__block", b)
-    totals = with_block.groupBy(*parts, "__block").agg(F.sum(size_col).alias("__bsum"))
+    aggs = [F.sum(size_col).alias("__bsum")]
+    if all_of:
+        aggs.append(F.bool_and(F.coalesce(F.col(all_of), F.lit(False))).alias("__ball"))
+    totals = with_block.groupBy(*parts, "__block").agg(*aggs)
     before_block = F.coalesce(
         F.sum("__bsum").over(
             Window.partitionBy(*parts).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
         ),
         F.lit(0),
     )
-    block_start = totals.select(*parts, "__block", before_block.alias("__bstart"))
+    block_cols = [*parts, "__block", before_block.alias("__bstart")]
+    if all_of:
+        block_cols.append(F.bool_and("__ball").over(Window.partitionBy(*parts)).alias(f"{all_of}_all"))
+    block_start = totals.select(*block_cols)
     within = F.coalesce(
         F.sum(size_col).over(
             Window.partitionBy(*parts, "__block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)

@@ -130,18 +130,23 @@ def list_elements(responses: DataFrame) -> DataFrame:
     """Records of accepted list extracts as variants: ``(run_id, source, id, e)``.
 
     Pages of one ``(run_id, source)`` are ordered by ``page_no``; an element
-    without ``ID`` takes its 0-based row number across the run's pages.
+    without ``ID`` takes its 0-based row number across the run's pages. The
+    extract's outcome (every page valid) is computed in the same pass as the
+    page-size totals of the row numbering, so each page is parsed twice in
+    all: once for the totals and once for its records.
     """
-    pages = responses.where(F.col("strategy") == "list").select(
-        "run_id", "source", "page_no", "status", "body", "strategy"
-    )
-    ok = list_extracts(responses).where(F.col("ok")).select("run_id", "source")
-    accepted = pages.join(ok, ["run_id", "source"], "left_semi")
-    sized = accepted.select(
-        "run_id", "source", "page_no", _result_array(_doc(F.col("body"))).alias("elements")
+    pages = responses.where(F.col("strategy") == "list")
+    doc = _doc(F.col("body"))
+    sized = pages.select(
+        "run_id",
+        "source",
+        "page_no",
+        page_is_valid(F.col("status"), F.col("body"), F.col("strategy")).alias("valid"),
+        F.coalesce(_result_array(doc), F.array().cast("array<variant>")).alias("elements"),
     ).withColumn("n", F.size("elements"))
-    placed = prefix_offsets(sized, ["run_id", "source"], "page_no", "n", out="start")
-    rows = placed.select("run_id", "source", "start", F.posexplode("elements").alias("pos", "e"))
+    placed = prefix_offsets(sized, ["run_id", "source"], "page_no", "n", out="start", all_of="valid")
+    accepted = placed.where(F.col("valid_all"))
+    rows = accepted.select("run_id", "source", "start", F.posexplode("elements").alias("pos", "e"))
     row_no = (F.col("start") + F.col("pos")).cast("string")
     return rows.select("run_id", "source", F.coalesce(json_text(F.col("e"), "$.ID"), row_no).alias("id"), "e")
 
