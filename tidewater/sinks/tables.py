@@ -176,13 +176,21 @@ def clustered_write(
     each file, so every file covers a narrow range of them and the Parquet
     min/max statistics let a filtered read skip the other files. A hot value
     spans several files because the range bounds also split on the later
-    columns.
+    columns. The leading column also gets a Parquet bloom filter, so an
+    equality lookup skips row groups whose range merely spans the value.
     """
     cols = list(cluster_by)
     n = files or max(1, df.sparkSession.sparkContext.defaultParallelism)
     laid_out = df.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in cols]).sortWithinPartitions(*cols)
-    path = write_version(laid_out, root)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    versions = _versions(spark, root)
+    path = _version_path(root, (versions[-1] + 1) if versions else 1)
+    (
+        laid_out.write.option(f"parquet.bloom.filter.enabled#{cols[0]}", "true")
+        .mode("errorifexists")
+        .parquet(path)
+    )
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, batch_size: int = 1000) -> None:
