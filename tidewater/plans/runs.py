@@ -75,9 +75,11 @@ def clustered_orders(spark: SparkSession, root: str) -> DataFrame:
     return clustered_write(orders, work_dir(spark, "clustered_orders"), INVOICE_CLUSTER_COLUMNS)
 
 
-# Curated CRM models rebuilt after their raw table is loaded:
-# source name -> (field specs, key, enum table?).
 def _crm_builders() -> dict:
+    """Curated CRM models rebuilt after a source's raw table is loaded, by source name.
+
+    Record sources are upserted by id; enumerations are rebuilt in full.
+    """
     def curated(fields, target, key="id"):
         def build(raw: DataFrame, warehouse: str) -> None:
             df = crm.curate(raw, fields)
