@@ -814,3 +814,18 @@ def test_deal_mart(spark, data_root, folder):
             expected[row] += copies
     got = Counter(tuple(norm(v) for v in r) for r in marts.mart_deals(spark, root).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_raw_table_health(spark, data_root, folder):
+    root = root_of(data_root, folder)
+    expected = {}
+    for name in audit.RAW_TABLES:
+        rows = table(root, name)
+        ids = Counter(r["id"] for r in rows)
+        expected[name] = (
+            len(rows), sum(1 for r in rows if r["success"] is False), sum(1 for r in rows if r["success"] is None),
+            sum(1 for i in ids if i is not None), sum(1 for i, n in ids.items() if n > 1),
+        )
+    got = {r["table_name"]: tuple(r)[1:] for r in audit.raw_table_health(spark, root).collect()}
+    assert got == expected

@@ -127,3 +127,30 @@ def deal_key_catalog(spark: SparkSession, root: str) -> DataFrame:
 def payload_key_profile(spark: SparkSession, root: str) -> DataFrame:
     """Payload profile of all raw tables under ``root``."""
     return payload_profile(_raw_tables(spark, root))
+
+
+def table_health(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per raw table: envelopes, failed and unflagged fetches, distinct and repeated ids.
+
+    Two aggregates over the tagged union of all tables: one per (table, id)
+    to count copies, one per table over those counts. Both combine map-side,
+    so a table or id holding most rows still moves one partial row per input
+    partition.
+    """
+    per_id = tagged_union(tables).groupBy("table_name", "id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_if(F.col("success") == F.lit(False)).alias("failed"),
+        F.count_if(F.col("success").isNull()).alias("unflagged"),
+    )
+    return per_id.groupBy("table_name").agg(
+        F.sum("copies").cast("long").alias("envelopes"),
+        F.sum("failed").cast("long").alias("failed"),
+        F.sum("unflagged").cast("long").alias("unflagged"),
+        F.count_if(F.col("id").isNotNull()).cast("long").alias("distinct_ids"),
+        F.count_if(F.col("copies") > 1).cast("long").alias("repeated_ids"),
+    )
+
+
+def raw_table_health(spark: SparkSession, root: str) -> DataFrame:
+    """Health of every raw table under ``root`` for the load report."""
+    return table_health(_raw_tables(spark, root))
