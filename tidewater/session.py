@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 # SQL settings every job relies on: instants are rendered in UTC, casts are
 # strict (a malformed value fails the job), and a JSON document that repeats a
-# key keeps the last value instead of failing to parse.
+# key keeps the last value instead of failing to parse. Joins are broadcast
+# only on proof: an explicit hint after a bounded check, or adaptive execution
+# after it has measured a side at run time; the planner's own size estimates
+# never trigger a broadcast.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -17,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
 }
 
 
