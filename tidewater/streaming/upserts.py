@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -63,7 +64,13 @@ def stream_upsert(
     schema = _decoded_schema(spark, source_path, decode)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_bucketed(decode(batch), target_root, keys, buckets, order)
+        # The decoded micro-batch is read several times by the merge (bucket
+        # choice, touched buckets, the write); keep it for the merge only.
+        decoded = decode(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            upsert_bucketed(decoded, target_root, keys, buckets, order)
+        finally:
+            decoded.unpersist()
 
     query = (
         _source(spark, source_path, max_files_per_trigger)
