@@ -132,3 +132,33 @@ def test_wrap_without_id_numbers_rows_densely(spark):
     assert [i for i, _ in got] == ["0", "1", "2"]
     assert sorted(n for _, n in got if n is not None) == ["1", "3"]
     assert any(n is None for _, n in got)
+
+
+def test_dynamic_flatten_names_and_ids(spark):
+    from tidewater.operators.flatten import dynamic_flatten
+
+    raw = envelopes(spark, [
+        ("0", True, json.dumps({"ID": "TITLE", "Is Read-Only": True, "type": "string"})),
+        ("1", True, json.dumps({"type": "integer", "Is Read-Only": False})),
+    ])
+    out = dynamic_flatten(raw)
+    assert out.columns == ["id", "is_read_only", "type"]
+    assert sorted(tuple(r) for r in out.collect()) == [("1", "false", "integer"), ("TITLE", "true", "string")]
+    clash = envelopes(spark, [("0", True, json.dumps({"a b": 1, "a-b": 2}))])
+    with pytest.raises(ValueError):
+        dynamic_flatten(clash)
+
+
+def test_raw_table_lifecycle(spark, scratch):
+    from tidewater.plans.lifecycle import prepare_raw_tables
+
+    config = spark.createDataFrame(
+        [(1, "crm", "crm.deal", True), (2, "crm", "crm.old", False)], "id long, origin string, target_name string, active boolean"
+    )
+    first = {r["table_name"]: tuple(r)[2:] for r in prepare_raw_tables(spark, config, scratch, "lc_").collect()}
+    assert first == {"crm_raw_crm_deal": (True, True, False), "crm_raw_crm_old": (False, False, False)}
+    spark.sql("INSERT INTO lc_crm.crm_raw_crm_deal VALUES ('1', true, '{}')")
+    assert spark.table("lc_crm.crm_raw_crm_deal").count() == 1
+    again = {r["table_name"]: tuple(r)[2:] for r in prepare_raw_tables(spark, config, scratch, "lc_").collect()}
+    assert again["crm_raw_crm_deal"] == (False, True, False)
+    assert spark.table("lc_crm.crm_raw_crm_deal").count() == 0
