@@ -172,15 +172,19 @@ def run_sales(spark: SparkSession, root: str, warehouse: str, as_of: dt.datetime
     configure(spark)
     planned = replication.plan(read_table(spark, root, "sync_config"), "sales", as_of)
     config = read_table(spark, root, "sync_config")
+    # One read of the control rows of the origin (one row per source).
+    control = {
+        r["id"]: (r["target_name"], r["days_interval"])
+        for r in config.where(F.col("origin") == "sales").select("id", "target_name", "days_interval").collect()
+    }
 
     def extract_of(source: dict):
-        target = config.where(F.col("id") == source["id"]).select("target_name").first()[0]
+        target, days = control[source["id"]]
         if target not in SALES_MODELS:
             return None
 
         def extract() -> DataFrame:
             raw = read_table(spark, root, f"raw_sales_{target.replace('.', '_')}")
-            days = replication.source_days(config, "sales", source["source_name"])
             return replication.sales_lookback(raw, days, as_of.date())
 
         return extract
