@@ -34,6 +34,9 @@ STATEMENTS = {
     "workspace_people": "staff_people.sql",
     "enum_decode": "enum_envelopes.sql",
     "invoice_page": "order_page.sql",
+    "raw_table_health": "raw_health.sql",
+    "crm_deal_stages": "deal_stage_dimension.sql",
+    "crm_deal_categories": "deal_category_dimension.sql",
 }
 
 
