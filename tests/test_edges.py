@@ -162,3 +162,10 @@ def test_raw_table_lifecycle(spark, scratch):
     again = {r["table_name"]: tuple(r)[2:] for r in prepare_raw_tables(spark, config, scratch, "lc_").collect()}
     assert again["crm_raw_crm_deal"] == (False, True, False)
     assert spark.table("lc_crm.crm_raw_crm_deal").count() == 0
+
+
+def test_command_line_runner(spark, sf0001, scratch):
+    from tidewater.__main__ import run
+
+    out = run(["plans.sales.sales_domain_codes", sf0001, f"{scratch}/codes"], spark=spark)
+    assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf0001}/raw_sales_domain.parquet").count()
