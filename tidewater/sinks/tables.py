@@ -349,7 +349,10 @@ def upsert_bucketed(
     merged = merge_batch(target, tagged, keys, order)
     versions = _versions(spark, root)
     path = _version_path(root, (versions[-1] + 1) if versions else 1)
-    merged.repartition(BUCKET).write.partitionBy(BUCKET).mode("errorifexists").parquet(path)
+    # Rebalancing on the bucket groups each bucket's rows for its folder, and
+    # lets adaptive execution split a bucket that holds a large share of the
+    # rows over several writer tasks instead of one.
+    merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).mode("errorifexists").parquet(path)
     return read_bucketed(spark, root, batch.schema)
 
 
