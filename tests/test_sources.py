@@ -179,3 +179,23 @@ def test_cursor_paging_fetch_and_decode(spark):
     replies = fetch_pages(start, PageFetch(1, "cursor", Cursors(), lambda s: rule, sleep=no_sleep), 1)
     got = sorted(r["id"] for r in decode_cursor_replies(cursor_replies(replies)).collect())
     assert got == ["p0", "p1", "p2", "p3", "p4"]
+
+
+def test_strided_offset_paging_gets_every_row(spark, scratch):
+    from tidewater.sources.csv_pages import land_csv_replies
+    from tidewater.sources.http import StridedOffsetFetch, fetch_offset_pages
+
+    # A made-up sales table of 23 rows served in pages of 4.
+    class Offsets:
+        def __call__(self):
+            def get(url):
+                offset = int(url.rsplit("offset=", 1)[1])
+                lines = ["id;name"] + [f"{i};n{i}" for i in range(offset, min(offset + 4, 23))]
+                return 200, "\r\n".join(lines) + "\r\n"
+            return get
+
+    fetch = StridedOffsetFetch(1, "sales.person", lambda k: f"https://erp.example.com/q?offset={k}", 4, 3, Offsets(), sleep=no_sleep)
+    replies = fetch_offset_pages(spark, fetch)
+    folder = land_csv_replies(replies, f"{scratch}/pages")
+    got = sorted(int(r["id"]) for r in decode_csv_pages(spark, folder, 4).collect())
+    assert got == list(range(23))

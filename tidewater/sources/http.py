@@ -27,7 +27,8 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 Get = Callable[[str], tuple[int, str | None]]
@@ -221,3 +222,50 @@ def next_cursor(url_of: Callable[[str], str]) -> NextPage:
         return url_of(reply["next_cursor"])
 
     return rule
+
+
+@dataclass(frozen=True)
+class StridedOffsetFetch:
+    """Offset pages of one query fetched by ``lanes`` tasks at once.
+
+    Lane ``i`` asks for pages ``i, i + lanes, i + 2 * lanes, ...`` and stops
+    after its first short or failed page, so a large table is paged in
+    parallel although no row count is known up front. Pages past the first
+    short page are landed too and dropped when decoding (see
+    :func:`tidewater.sources.csv_pages.pages_until_short`).
+    """
+
+    run_id: int
+    source: str
+    url_of: Callable[[int], str]
+    page_size: int
+    lanes: int
+    transport: TransportFactory
+    policy: RetryPolicy = RetryPolicy()
+    sleep: Callable[[float], None] = time.sleep
+
+    def __call__(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        get = self.transport()
+        rng = random.Random()
+        for batch in batches:
+            for lane in batch["lane"]:
+                rows, page_no = [], int(lane)
+                while True:
+                    url = self.url_of(page_no * self.page_size)
+                    tries = fetch_with_retries(url, get, self.policy, self.sleep, rng)
+                    for attempt, status, body, at in tries:
+                        rows.append(
+                            (f"{self.run_id}-{self.source}-p{page_no}-{attempt}", self.run_id, self.source, "table",
+                             page_no, attempt, redact(url), status, body, at)
+                        )
+                    _, status, body, _ = tries[-1]
+                    if status != 200 or body is None or _csv_rows(body) < self.page_size:
+                        break
+                    page_no += self.lanes
+                yield pd.DataFrame(rows, columns=RESPONSE_SCHEMA.fieldNames())
+
+
+def fetch_offset_pages(spark: SparkSession, fetch: StridedOffsetFetch) -> DataFrame:
+    """Land every page of one offset-paged query, ``fetch.lanes`` requests at a time."""
+    lanes = spark.range(fetch.lanes).select(F.col("id").cast("int").alias("lane"))
+    return lanes.repartition(fetch.lanes).mapInPandas(fetch, RESPONSE_SCHEMA)
