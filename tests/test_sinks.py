@@ -124,3 +124,24 @@ def test_bucket_rule_is_fixed_by_the_first_write(spark, scratch):
     assert rows(out) == [(1, "a"), (2, "b")]
     with pytest.raises(ValueError):
         upsert_bucketed(spark.createDataFrame([(3, "c")], SCHEMA), scratch, ["id"], range_buckets(10))
+
+
+def test_materialize_view_and_table(spark, scratch):
+    from tidewater.sinks.tables import materialize
+
+    df = spark.createDataFrame([(1, "a")], SCHEMA)
+    materialize(df, "tw_model_view")
+    assert rows(spark.table("tw_model_view")) == [(1, "a")]
+    table = materialize(df, "tw_model_table", "table", scratch)
+    assert rows(table) == rows(spark.table("tw_model_table")) == [(1, "a")]
+    with pytest.raises(ValueError):
+        materialize(df, "x", "table")
+
+
+def test_union_tagged_keeps_repeats(spark):
+    from tidewater.operators.sets import union_tagged
+
+    a = spark.createDataFrame([(1, "x"), (1, "x")], SCHEMA)
+    b = spark.createDataFrame([(2, "y")], SCHEMA)
+    got = rows(union_tagged({"deal": a, "company": b}))
+    assert got == sorted([("deal", 1, "x"), ("deal", 1, "x"), ("company", 2, "y")], key=repr)
