@@ -34,3 +34,25 @@ def test_deal_projection_reads_only_envelope_columns(spark, sf001):
     df = crm.crm_deals(spark, sf001).select("id", "title")
     text = plan_text(df)
     assert "ReadSchema: struct<id:string,success:boolean,content:string>" in text
+
+
+def test_no_pairwise_joins_in_models(spark, sf0001):
+    from tidewater.plans import audit, crm_replies, runs
+
+    jobs = [
+        sales.sales_invoices, sales.sales_customers, sales.sales_persons, sales.sales_users, sales.sales_domain_codes,
+        crm.crm_deals, crm.crm_companies, crm.crm_users, crm.crm_custom_fields, crm.custom_field_options,
+        crm_replies.crm_contacts, crm_replies.crm_leads, crm_replies.crm_activities, crm_replies.crm_products,
+        crm_replies.contacts_touch, crm_replies.crm_deal_stages, crm_replies.crm_deal_categories,
+        crm_replies.deal_field_catalog, crm_replies.api_fetch_failures, crm_replies.detail_fetch_decode,
+        crm_replies.list_page_decode, crm_replies.enum_decode, crm_replies.fields_decode,
+        workspace.workspace_tasks, workspace.workspace_wiki, workspace.workspace_people,
+        workspace.workspace_property_catalog, marts.mart_customers, marts.mart_companies, marts.mart_deals,
+        audit.load_errors_job, audit.key_constraint_check, audit.deal_key_catalog, audit.payload_key_profile,
+        audit.raw_table_health, runs.replication_plan, runs.invoice_lookback, runs.crm_deal_lookback,
+        runs.sync_state, runs.run_summary, runs.invoice_page, runs.envelope_wrap,
+    ]
+    for job in jobs:
+        text = plan_text(job(spark, sf0001))
+        for banned in ("BroadcastNestedLoopJoin", "CartesianProduct", "EvalPython"):
+            assert banned not in text, (job.__name__, banned)
