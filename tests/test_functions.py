@@ -133,3 +133,23 @@ def test_property_lookup_by_inner_id(spark):
     assert one(spark, get("title", "title"), PAGE) == "First"
     assert one(spark, get("absent", "people"), PAGE) == []
     assert one(spark, get("absent", "select"), PAGE) is None
+
+
+RANGE_PAGE = """{"properties": {
+  "Window": {"id": "fw", "type": "formula", "formula": {"type": "date", "date": {"start": "2025-01-01", "end": null}}},
+  "Labels": {"id": "rl", "type": "rollup", "rollup": {"type": "array", "array": [{"formula": {"string": "a"}}, {"formula": {}}]}},
+  "Check": {"id": "vf", "type": "verification", "verification": {"state": "verified", "verified_by": null,
+            "date": {"start": "2025-01-01T00:00:00.000+03:00", "end": "2025-02-01T00:00:00.000Z"}}}
+}}"""
+
+
+def test_range_rollup_and_verification_kinds(spark):
+    def get(pid, kind):
+        return lambda s: decode(PropertyIndex.of(J.parse(s)), pid, kind)
+
+    assert one(spark, get("fw", "formula_date"), RANGE_PAGE) == [dt.datetime(2025, 1, 1), None]
+    assert one(spark, get("rl", "rollup_strings"), RANGE_PAGE) == ["a", None]
+    assert one(spark, get("vf", "verification_state"), RANGE_PAGE) == "verified"
+    assert one(spark, get("vf", "verification_start"), RANGE_PAGE) == dt.datetime(2024, 12, 31, 21, 0)
+    assert one(spark, get("vf", "verification_end"), RANGE_PAGE) == dt.datetime(2025, 2, 1, 0, 0)
+    assert one(spark, get("vf", "verification_by"), RANGE_PAGE) is None
