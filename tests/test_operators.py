@@ -134,3 +134,17 @@ def test_prefix_offsets_group_flag(spark):
     )
     got = {(r["g"], r["p"]): (r["offset"], r["ok_all"]) for r in prefix_offsets(df, ["g"], "p", "n", block=4, all_of="ok").collect()}
     assert got == {("a", 0): (0, True), ("a", 1): (2, True), ("b", 0): (0, False), ("b", 5): (1, False), ("b", 9): (2, False)}
+
+
+def test_broadcast_needs_a_proof(spark, sf0001):
+    from tidewater.operators import lookups
+
+    users = spark.read.parquet(f"{sf0001}/raw_crm_user.parquet").select("id")
+    assert lookups.estimated_bytes(users) is not None
+    assert lookups.is_small(users) is True
+    assert lookups.is_small(users, max_rows=0) is True
+    assert lookups.is_small(spark.read.parquet(f"{sf0001}/raw_crm_deal.parquet"), max_rows=10) is False
+    assert lookups.is_small(users.where("id is not null"), limit=1) is False
+    local = spark.createDataFrame([(1, "a")], "key int, v string")
+    assert lookups.is_small(local) is False
+    assert "broadcast" in lookups.small_side(users)._jdf.queryExecution().analyzed().toString().lower()

@@ -28,9 +28,10 @@ _checked: dict[int, bool] = {}
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of ``df`` in bytes, if available."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     except Exception:
         return None
+    return int(size) if isinstance(size, int) else int(str(size))
 
 
 def _plan_key(df: DataFrame) -> int | None:
