@@ -1,0 +1,36 @@
+"""Connected components of a distributed edge list."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidewater.session import work_dir
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``node, root`` for every node of ``edges`` (columns ``a``, ``b``), the root being its component's least node.
+
+    Every round takes over the least root among the neighbours and then the root's
+    own root, so long chains shrink quickly. Rounds are written to the shared
+    folder; only the number of changes comes back to the driver.
+    """
+    spark = edges.sparkSession
+    folder = work_dir(spark, "components")
+    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both.where("a != b").distinct().write.parquet(f"{folder}/edges")
+    links = spark.read.parquet(f"{folder}/edges")
+    links.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("root")).write.parquet(f"{folder}/0")
+    step = 0
+    while True:
+        roots = spark.read.parquet(f"{folder}/{step}")
+        named = roots.select(F.col("node").alias("b"), F.col("root").alias("offer"))
+        offers = links.join(named, "b").groupBy(F.col("a").alias("node")).agg(F.min("offer").alias("offer"))
+        nearer = roots.join(offers, "node").select("node", F.col("root").alias("old"), F.least("root", "offer").alias("root"))
+        above = roots.select(F.col("node").alias("root"), F.col("root").alias("top"))
+        jumped = nearer.join(above, "root").select("node", F.least("root", "top").alias("root"), (F.least("root", "top") < F.col("old")).alias("moved"))
+        step += 1
+        jumped.write.parquet(f"{folder}/{step}")
+        done = spark.read.parquet(f"{folder}/{step}")
+        if done.where("moved").isEmpty():
+            return done.select("node", "root")

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import language, packing, pieces, quality, toxicity
+from tidewater.llm import domain, language, near_duplicates, nearest, packing, pieces, quality, repeats, surrogates, toxicity
 from tidewater.session import read_table
 
 
@@ -58,3 +58,40 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document packed into training sequences of 2,048 tokens."""
     return packing.pack_documents(read_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json").read_text())
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without its 35-word passages that also occur elsewhere: counts and digest of what is left."""
+    found = repeats.remove_repeats(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate class of every document and its number of links."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
+
+
+def pseudonymous_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its personal data and credentials replaced by surrogates."""
+    return surrogates.replace_entities(read_table(spark, root, "documents"))
+
+
+def target_likeness(spark: SparkSession, root: str, target_docs: int = 20_000) -> DataFrame:
+    """How much every document reads like those labelled good, against the corpus at large.
+
+    The target is made of at most ``target_docs`` documents labelled good, the
+    first ones by a hash of their id; the corpus model counts every document.
+    """
+    docs = read_table(spark, root, "documents")
+    good = read_table(spark, root, "labels").where("quality = 1").select("doc_id").distinct()
+    chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(target_docs)
+    return domain.score(docs, domain.fit(docs.join(F.broadcast(chosen), "doc_id", "left_semi"), docs))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others, on vectors in steps of 1/256."""
+    table = read_table(spark, root, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("long"))
+    vectors = table.where(finite).select("vec_id", steps.alias("vec"))
+    return nearest.top_k(vectors, F.col("vec_id") % 50 == 0, 5)

@@ -33,7 +33,6 @@ SWAP_COST, DROP_COST, KEEP_REPEAT_COST = 1.0, 0.5, 2.0
 LONGEST_DISGUISE = 40
 PREFIXES = (4, 5, 6)
 SAMPLE_DOCS = 10_000  # labelled documents, at most about so many, that the weights are learned from
-SCORES = "doc_id long, score double"
 
 
 @dataclass
@@ -212,11 +211,10 @@ def _word_scores(model: ToxicityModel) -> WordCache:
     return _CACHES[id(model)][1]
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id, score`` of every document: how likely it is toxic, judged by its strongest word.
+def score(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``keep`` columns and ``score`` of every document: how likely it is toxic, judged by its strongest word.
 
-    Null and empty texts get the share of toxic documents among those without
-    any telling word.
+    Null and empty texts get the score of a document without any telling word.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -225,13 +223,15 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         base = shared.value.base
 
         def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            split = [split_words(t) for t in batch.column(1).to_pylist()]
+            split = [split_words(t) for t in batch.column(len(keep)).to_pylist()]
             for words in split:
                 words += spaced_words(words)
             table = cache.table(set().union(*split))
             scores = [max(map(table.__getitem__, words), default=base) for words in split]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pa.array(scores, pa.float64())], [*keep, "score"])
 
         return work
 
-    return map_texts(docs, ["doc_id", "text"], start_task, SCORES)
+    kinds = {f.name: f.dataType.simpleString() for f in docs.schema}
+    schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in keep), "score double"])
+    return map_texts(docs, [*keep, F.col("text").alias("judged_text")], start_task, schema)
