@@ -57,7 +57,7 @@ def _word_ids(tokenizer_json: str) -> WordCache:
             known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded, strict=True))
         return (known[stem] + known[tail] for stem, tail in split)
 
-    cache = WordCache(compute, 1_000_000)
+    cache = WordCache(compute, 800_000)
     return cache
 
 

@@ -114,7 +114,7 @@ class PieceCoder:
                 for e in tokenizer.encode_batch_fast(part, add_special_tokens=False):
                     yield np.array(e.ids, "<i4").tobytes()
 
-        self.cache = WordCache(compute, 800_000)
+        self.cache = WordCache(compute, 600_000)
         self.bytes_of = [
             bytes([int(p[3:5], 16)]) if kind == BYTE else b"" if kind == CONTROL else p.replace(MARK, " ").encode()
             for p, _, kind in self.model.pieces

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +23,23 @@ class WordCache(dict):
     """Values by word for one Python worker: filled in bulk, bounded in entries and word length.
 
     ``compute`` takes a list of distinct words and returns their values. Words
-    recur all over a corpus, so per-word work is done about once per worker.
+    recur all over a corpus, so per-word work is done about once per worker. Only
+    the cache used last keeps its words, so operators that run in turn on the same
+    worker don't add up their memory.
     """
 
+    in_use: ClassVar[WordCache | None] = None
+
     def __init__(self, compute: Callable[[list], Iterable], limit: int = WORD_CACHE):
         super().__init__()
         self.compute, self.limit = compute, limit
 
     def table(self, words: set) -> dict:
         """A mapping that holds every given word."""
+        if WordCache.in_use is not self:
+            if WordCache.in_use is not None:
+                WordCache.in_use.clear()
+            WordCache.in_use = self
         if len(self) > self.limit:
             self.clear()
         new = [w for w in words if w not in self]
@@ -42,7 +51,7 @@ class WordCache(dict):
         return self if len(short) == len(values) else {w: self[w] if w in self else values[w] for w in words}
 
 
-def chunks(column: pa.Array, limit: int = 32 << 20) -> Iterator[tuple[int, int]]:
+def chunks(column: pa.Array, limit: int = 8 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges of a text column that hold about ``limit`` bytes each (one long text stands alone)."""
     start, size = 0, 0
     lengths = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
