@@ -148,3 +148,35 @@ def test_broadcast_needs_a_proof(spark, sf0001):
     local = spark.createDataFrame([(1, "a")], "key int, v string")
     assert lookups.is_small(local) is False
     assert "broadcast" in lookups.small_side(users)._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_deep_pages_follow_a_plain_sort(spark):
+    from tidewater.operators.ordering import ordered_page
+
+    n = 2_000_000
+    rows = spark.range(0, n, 1, 8).select((F.col("id") * 1_000_003 % n).alias("id"))
+    for offset in (500_000, 1_500_000):
+        got = [r["id"] for r in ordered_page(rows, "id", offset, 50).collect()]
+        assert sorted(got) == list(range(offset, offset + 50))
+
+
+def test_text_behind_a_document_is_refused(spark):
+    from tidewater.functions.json import document
+
+    # Made-up reply bodies, some deliberately broken.
+    good = ['{"result":{"ID":"1"}}', ' [1, {"a":"]"}] ', '"x"', "7"]
+    bad = ['{"result":{"ID":"1"}}<html>', '{"a":1}]', '{"a":1} {"b":2}', '{"a":1},{"b":2}', '{"a":1}] x', "", "<html>", None]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "body string")
+    parsed = [r["j"] for r in rows.select(F.to_json(document(F.col("body"))).alias("j")).collect()]
+    assert parsed == ['{"result":{"ID":"1"}}', '[1,{"a":"]"}]', '"x"', "7"] + [None] * len(bad)
+
+
+def test_shared_folder_is_required_on_a_cluster(monkeypatch):
+    from types import SimpleNamespace
+
+    from tidewater.session import shared_dir
+
+    context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda *_: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_dir(session)

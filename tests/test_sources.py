@@ -11,6 +11,8 @@ import sys
 
 from pyspark import cloudpickle
 
+import pytest
+
 from tidewater.sources.csv_pages import decode_csv_pages
 from tidewater.sources.cursor_pages import decode_cursor_replies
 from tidewater.sources.http import PageFetch, RecordFetch, RetryPolicy, fetch_pages, fetch_records, next_start
@@ -199,3 +201,15 @@ def test_strided_offset_paging_gets_every_row(spark, scratch):
     folder = land_csv_replies(replies, f"{scratch}/pages")
     got = sorted(int(r["id"]) for r in decode_csv_pages(spark, folder, 4).collect())
     assert got == list(range(23))
+
+
+def test_pages_that_lead_back_fail(spark):
+    class Same:
+        def __call__(self):
+            return lambda url: (200, "{}")
+
+    url = "https://api.example.com/rest/1/key/pages"
+    start = spark.createDataFrame([("s", url)], "source string, url string")
+    fetch = PageFetch(1, "list", Same(), lambda source: lambda status, body, page_no: url, sleep=no_sleep)
+    with pytest.raises(Exception, match="lead back"):
+        fetch_pages(start, fetch, 1).collect()

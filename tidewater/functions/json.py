@@ -45,6 +45,22 @@ def parse(text: Column) -> Column:
     return F.parse_json(text)
 
 
+# Closes the array that :func:`document` wraps around a text; no JSON document ends in it.
+_END_OF_TEXT = "\\u0001end of text"
+
+
+def document(text: Column) -> Column:
+    """The JSON document that makes up the whole of ``text``, else NULL.
+
+    A plain parse stops after the first document and accepts whatever follows.
+    Wrapped in an array before a closing mark, text behind the document either
+    breaks the array or keeps the mark from being its second element.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_OF_TEXT}"]')))
+    whole = F.try_variant_get(wrapped, "$[1]", "string") == "\x01end of text"
+    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def try_parse(text: Column) -> Column:
     """Parse JSON text into a variant; malformed text or NULL gives NULL."""
     return F.try_parse_json(text)

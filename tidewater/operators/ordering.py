@@ -9,16 +9,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import work_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
 def dense_row_number(df: DataFrame, mono_col: str, out: str) -> DataFrame:
     """Turn ``monotonically_increasing_id`` values into dense 0-based row numbers.
 
-    Row numbers follow partition order, then the order within each partition.
-    Only one count per input partition is aggregated and broadcast, so the
+    Row numbers follow partition order, then the order within each partition. The
+    table is written to the shared folder first: a sort that ran again for the
+    counts could draw other partition bounds than the one for the rows. Only one count per input partition is aggregated and broadcast, so the
     broadcast side is bounded by the number of partitions, not by the data.
     """
+    path = work_dir(df.sparkSession, "ordered")
+    df.write.parquet(path)
+    df = df.sparkSession.read.parquet(path)
     pid = F.shiftright(F.col(mono_col), _LOCAL_BITS)
     local = F.col(mono_col) - F.shiftleft(pid, _LOCAL_BITS)
     tagged = df.withColumn("__pid", pid).withColumn("__local", local)
@@ -107,7 +113,7 @@ def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 # Pages whose end lies within this many rows are read with a bounded top-k;
 # deeper pages number the sorted table instead.
-TOP_K_PAGE_LIMIT = 1_000_000
+TOP_K_PAGE_LIMIT = 100_000
 
 
 def ordered_page(df: DataFrame, order_col: str, offset: int, size: int) -> DataFrame:

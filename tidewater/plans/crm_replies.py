@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.cleaning import EMPTY, EMPTY_OR_FALSE, null_if, scrub
-from tidewater.functions.json import is_object, json_subtree, pluck_or_null
+from tidewater.functions.json import document, is_object, json_subtree, pluck_or_null
 from tidewater.functions.casts import json_int_array
 from tidewater.operators.flatten import dynamic_flatten
 from tidewater.operators.ordering import latest_per_key
@@ -92,7 +92,7 @@ def record_replies(responses: DataFrame, source: str) -> DataFrame:
     """
     rows = responses.where(
         (F.col("source") == source) & (F.col("strategy") == "detail") & F.col("page_no").isNull()
-    ).select("run_id", "attempt", "request_id", F.try_parse_json("body").alias("__body"))
+    ).select("run_id", "attempt", "request_id", document(F.col("body")).alias("__body"))
     rows = rows.select(
         "run_id", "attempt", "request_id", F.try_variant_get("__body", "$.result", "variant").alias(DOC)
     )

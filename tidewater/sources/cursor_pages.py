@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.json import json_text
+from tidewater.functions.json import document, json_text
 from tidewater.operators.envelope import envelope
 from tidewater.operators.hierarchy import resolve_roots
 
@@ -26,7 +26,7 @@ def chained_replies(replies: DataFrame, query_col: str = "query_id") -> DataFram
     ``body``. A reply's predecessor is the reply of the same query whose
     ``next_cursor`` is its start cursor and which says ``has_more``.
     """
-    doc = F.try_parse_json("body")
+    doc = document(F.col("body"))
     parsed = replies.select(
         query_col,
         "request_id",
@@ -52,7 +52,7 @@ def decode_cursor_replies(replies: DataFrame, query_col: str = "query_id") -> Da
     """One envelope per result of the chained replies: id = the result's ``id``."""
     chained = chained_replies(replies, query_col)
     results = chained.select(
-        F.explode(F.try_variant_get(F.try_parse_json("body"), "$.results", "array<variant>")).alias("r")
+        F.explode(F.try_variant_get(document(F.col("body")), "$.results", "array<variant>")).alias("r")
     )
     return results.select(*envelope(json_text(F.col("r"), "id"), F.lit(True), F.to_json("r")))
 

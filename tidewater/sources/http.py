@@ -159,7 +159,6 @@ class PageFetch:
     transport: TransportFactory
     next_page: Callable[[str], NextPage]
     policy: RetryPolicy = RetryPolicy()
-    max_pages: int = 1_000_000
     sleep: Callable[[float], None] = time.sleep
 
     def __call__(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -168,18 +167,21 @@ class PageFetch:
         for batch in batches:
             for source, first_url in zip(batch["source"], batch["url"]):
                 rule = self.next_page(source)
-                rows, url, page_no = [], first_url, 0
-                while url is not None and page_no < self.max_pages:
+                url, page_no, asked = first_url, 0, set()
+                while url is not None:
+                    if url in asked:
+                        raise RuntimeError(f"the pages of {source} lead back to {redact(url)}")
+                    asked.add(url)
                     tries = fetch_with_retries(url, get, self.policy, self.sleep, rng)
-                    for attempt, status, body, at in tries:
-                        rows.append(
-                            (f"{self.run_id}-{source}-p{page_no}-{attempt}", self.run_id, source, self.strategy,
-                             page_no, attempt, redact(url), status, body, at)
-                        )
+                    rows = [
+                        (f"{self.run_id}-{source}-p{page_no}-{attempt}", self.run_id, source, self.strategy,
+                         page_no, attempt, redact(url), status, body, at)
+                        for attempt, status, body, at in tries
+                    ]
+                    yield pd.DataFrame(rows, columns=RESPONSE_SCHEMA.fieldNames())
                     _, status, body, _ = tries[-1]
                     url = rule(status, body, page_no)
                     page_no += 1
-                yield pd.DataFrame(rows, columns=RESPONSE_SCHEMA.fieldNames())
 
 
 def fetch_pages(starts: DataFrame, fetch: PageFetch, concurrency: int) -> DataFrame:
@@ -249,20 +251,20 @@ class StridedOffsetFetch:
         rng = random.Random()
         for batch in batches:
             for lane in batch["lane"]:
-                rows, page_no = [], int(lane)
+                page_no = int(lane)
                 while True:
                     url = self.url_of(page_no * self.page_size)
                     tries = fetch_with_retries(url, get, self.policy, self.sleep, rng)
-                    for attempt, status, body, at in tries:
-                        rows.append(
-                            (f"{self.run_id}-{self.source}-p{page_no}-{attempt}", self.run_id, self.source, "table",
-                             page_no, attempt, redact(url), status, body, at)
-                        )
+                    rows = [
+                        (f"{self.run_id}-{self.source}-p{page_no}-{attempt}", self.run_id, self.source, "table",
+                         page_no, attempt, redact(url), status, body, at)
+                        for attempt, status, body, at in tries
+                    ]
+                    yield pd.DataFrame(rows, columns=RESPONSE_SCHEMA.fieldNames())
                     _, status, body, _ = tries[-1]
                     if status != 200 or body is None or _csv_rows(body) < self.page_size:
                         break
                     page_no += self.lanes
-                yield pd.DataFrame(rows, columns=RESPONSE_SCHEMA.fieldNames())
 
 
 def fetch_offset_pages(spark: SparkSession, fetch: StridedOffsetFetch) -> DataFrame:

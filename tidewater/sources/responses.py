@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.json import is_numeric_zero, is_object, json_text
+from tidewater.functions.json import document, is_numeric_zero, is_object, json_text
 from tidewater.operators.ordering import prefix_offsets
 
 def redact_url(url: Column) -> Column:
@@ -31,7 +31,7 @@ def redact_url(url: Column) -> Column:
 
 
 def _doc(body: Column) -> Column:
-    return F.try_parse_json(body)
+    return document(body)
 
 
 def _result(doc: Column) -> Column:
