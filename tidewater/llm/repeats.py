@@ -83,37 +83,42 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, keep: tuple[str, ...]
     own = list(dict.fromkeys([*keep, "text"]))
     total = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-total // BLOCK_CHARS) or 1
-    ranges = -(-total // (6 * RANGE_PRINTS)) or 1
+    width = np.uint64((1 << 64) // (total // (6 * RANGE_PRINTS) + 2) + 1)
     key = F.pmod(F.xxhash64(*own), F.lit(blocks)).cast("int")
     dealt = docs.select(*own, key.alias("block_no"))
-    width = (1 << 64) // ranges + 1
-    bounds = np.array([i * width for i in range(1, ranges)], np.uint64)
 
     def index(key: tuple, table: pa.Table) -> pa.Table:
+        """A block's fingerprints, one row for each range of values that holds any."""
         prints = np.unique(block_prints(table.column("text").to_pylist(), window)[3])
-        parts = np.split(prints, np.searchsorted(prints, bounds))
+        numbers, first = np.unique(prints // width, return_index=True)
+        parts = np.split(prints, first[1:]) if len(prints) else []
         return pa.table({
-            "range_no": pa.array(range(ranges), pa.int32()),
-            "block_no": pa.array([key[0].as_py()] * ranges, pa.int32()),
+            "range_no": pa.array(numbers.astype(np.int64)),
+            "block_no": pa.array([key[0].as_py()] * len(numbers), pa.int32()),
             "prints": pa.array([p.tobytes() for p in parts], pa.binary()),
         })
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(p, np.uint64) for p in table.column("prints").to_pylist()]
-        joined = np.concatenate(parts)
-        joined.sort()
-        again = joined[1:][joined[1:] == joined[:-1]]
-        bits = [np.packbits(np.isin(p, again, assume_unique=False)).tobytes() for p in parts]
+        """For every block, which of its fingerprints in this range other blocks hold too."""
+        parts = table.column("prints").to_pylist()
+        joined = np.frombuffer(b"".join(parts), np.uint64)
+        order = np.argsort(joined)
+        same = joined[order[1:]] == joined[order[:-1]]
+        again = np.zeros(len(joined), bool)
+        again[order[1:][same]] = again[order[:-1][same]] = True
+        ends = np.cumsum([len(p) // 8 for p in parts])
+        bits = [np.packbits(again[end - len(p) // 8 : end]).tobytes() for p, end in zip(parts, ends, strict=True)]
         return pa.table({"block_no": table.column("block_no"), "range_no": table.column("range_no"), "bits": pa.array(bits, pa.binary())})
 
     def parse(left: pa.Table, right: pa.Table) -> pa.Table:
         words, counts, at, prints = block_prints(left.column("text").to_pylist(), window)
         known, which, times = np.unique(prints, return_inverse=True, return_counts=True)
         shared = times > 1
-        cuts = np.searchsorted(known, bounds)
         bits = dict(zip(right.column("range_no").to_pylist(), right.column("bits").to_pylist(), strict=True))
-        for i, part in enumerate(np.split(np.arange(len(known)), cuts)):
-            shared[part] |= np.unpackbits(np.frombuffer(bits[i], np.uint8), count=len(part)).astype(bool)
+        numbers, sizes = np.unique(known // width, return_counts=True)
+        if len(numbers):
+            elsewhere = [np.unpackbits(np.frombuffer(bits[n], np.uint8), count=size) for n, size in zip(numbers.tolist(), sizes.tolist(), strict=True)]
+            shared |= np.concatenate(elsewhere).astype(bool)
         starts = np.zeros(len(words), bool)
         starts[at] = shared[which]
         texts, removed, spans = [], [], []
@@ -139,8 +144,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, keep: tuple[str, ...]
             out = out.append_column(name, column)
         return out
 
-    fingerprints = dealt.groupBy("block_no").applyInArrow(index, "range_no int, block_no int, prints binary")
-    found = fingerprints.groupBy("range_no").applyInArrow(compare, "block_no int, range_no int, bits binary")
+    fingerprints = dealt.groupBy("block_no").applyInArrow(index, "range_no long, block_no int, prints binary")
+    found = fingerprints.groupBy("range_no").applyInArrow(compare, "block_no int, range_no long, bits binary")
     kinds = {f.name: f.dataType.simpleString() for f in docs.schema}
     schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in keep), "n_words long, n_removed long, kept_text string, spans array<struct<start: long, length: long>>"])
     return dealt.groupBy("block_no").cogroup(found.groupBy("block_no")).applyInArrow(parse, schema)
