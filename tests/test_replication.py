@@ -5,11 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.operators.envelope import ENVELOPE_SCHEMA
-from tidewater.plans import replication
-from tidewater.sinks.tables import current_version, read_current
+from tidewater.operators.keys import KeyViolation
+from tidewater.plans import replication, runs, workspace
+from tidewater.sinks.tables import current_version, read_bucketed, read_current
+
+SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.StringType())])
 
 
 def planned(spark):
@@ -78,3 +83,31 @@ def test_log_sync_state_never_erases_stored_times(spark, scratch):
     assert state[2]["last_successful_sync_at"] == stored.replace(tzinfo=None)
     assert state[2]["last_sync_attempt_at"] > stored.replace(tzinfo=None)
     assert state[3]["last_successful_sync_at"] is None
+
+
+def test_records_without_key_are_set_aside(spark, scratch):
+    def publish(rows):
+        df = spark.createDataFrame(rows, "id long, v string")
+        return replication.publish_curated(df, f"{scratch}/table", ["id"], incremental=True)
+
+    assert publish([(1, "a"), (None, "b")]) == 1
+    assert [tuple(r) for r in read_bucketed(spark, f"{scratch}/table", SCHEMA).collect()] == [(1, "a")]
+    assert [tuple(r) for r in read_current(spark, f"{scratch}/table_without_key").collect()] == [(None, "b")]
+    assert publish([(2, "c")]) == 0
+    assert read_current(spark, f"{scratch}/table_without_key").count() == 0
+    with pytest.raises(KeyViolation):
+        publish([(3, "d"), (3, "e")])
+
+
+def test_runs_publish_whole_models(spark, data_root, scratch):
+    """Published tables hold the rows of the raw tables, counted apart from the library."""
+    root = f"{data_root}/sf0.001"
+    runs.publish_landed_crm(spark, root, scratch)
+    for target, (table, _, incremental) in runs.LANDED_CRM_MODELS.items():
+        raw = spark.read.parquet(f"{root}/{table}.parquet").where("success and id is not null")
+        path = f"{scratch}/{target}"
+        ids = read_bucketed(spark, path, SCHEMA) if incremental else read_current(spark, path)
+        assert sorted(r["id"] for r in ids.collect()) == sorted({int(r["id"]) for r in raw.select("id").collect()})
+    runs.run_workspace(spark, root, scratch)
+    people = read_current(spark, f"{scratch}/workspace_people")
+    assert {tuple(r) for r in people.collect()} == {tuple(r) for r in workspace.workspace_people(spark, root).collect()}

@@ -91,6 +91,30 @@ def test_clustered_write_keeps_rows_and_prunes_files(spark, scratch):
     assert files_for_tenant < 8
 
 
+def test_clustered_write_prunes_by_either_column(spark, scratch):
+    df = spark.range(0, 20000).select((F.col("id") * 7 % 400).alias("tenant"), F.timestamp_seconds("id").alias("at"))
+    df = df.union(spark.createDataFrame([(None, None), (3, None)], "tenant long, at timestamp"))
+    written = clustered_write(df, scratch, ["tenant", "at"])
+    assert rows(written) == rows(df)
+    files = len(written.inputFiles())
+    for chosen in (F.col("tenant") == 3, F.unix_seconds("at").between(5000, 5100)):
+        assert written.where(chosen).select(F.input_file_name()).distinct().count() <= files / 2
+
+
+def test_bucket_count_grows_with_the_table(spark, scratch, monkeypatch):
+    from tidewater.sinks import tables
+
+    monkeypatch.setattr(tables, "ROWS_PER_BUCKET", 100)
+    tables.upsert_bucketed(spark.createDataFrame([(1, "a"), (-1, "a")], SCHEMA), scratch, ["id"])
+    large = spark.range(1000).select(F.col("id").cast("int"), F.lit("b").alias("v"))
+    out = tables.upsert_bucketed(large, scratch, ["id"])
+    assert rows(out) == rows(large.union(spark.createDataFrame([(-1, "a")], SCHEMA)))
+    assert len({p.split("__bucket=")[1].split("/")[0] for p in out.inputFiles()}) > 10
+    out = tables.upsert_bucketed(spark.createDataFrame([(1, "c")], SCHEMA), scratch, ["id"])
+    assert out.count() == 1001 and out.where("v = 'c'").count() == 1
+    assert len(spark.read.parquet(f"{scratch}/v=00000003").select("__bucket").distinct().collect()) == 1
+
+
 def test_bucketed_upsert_rewrites_only_touched_buckets(spark, scratch):
     from tidewater.sinks.tables import range_buckets, read_bucketed, upsert_bucketed
 

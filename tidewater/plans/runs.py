@@ -19,7 +19,7 @@ from tidewater.operators.ordering import ordered_page
 from tidewater.plans import crm, crm_replies, marts, replication, sales, workspace
 from tidewater.plans.replication import DEFAULT_AS_OF, ExtractFailed
 from tidewater.session import configure, read_table, work_dir
-from tidewater.sinks.tables import clustered_write, read_current, replace_table
+from tidewater.sinks.tables import clustered_write, replace_table
 
 AS_OF_DATE = DEFAULT_AS_OF.date()
 
@@ -81,9 +81,9 @@ def _crm_builders() -> dict:
     Record sources are upserted by id; enumerations are rebuilt in full.
     """
     def curated(fields, target, key="id"):
-        def build(raw: DataFrame, warehouse: str) -> None:
+        def build(raw: DataFrame, warehouse: str) -> int:
             df = crm.curate(raw, fields)
-            replication.publish_curated(df, f"{warehouse}/{target}", [key], incremental=True)
+            return replication.publish_curated(df, f"{warehouse}/{target}", [key], incremental=True)
         return build
 
     def enum(fields, target):
@@ -92,6 +92,9 @@ def _crm_builders() -> dict:
         return build
 
     return {
+        "crm.deal": curated(crm.DEAL_FIELDS, "crm_deal"),
+        "crm.company": curated(crm.COMPANY_FIELDS, "crm_company"),
+        "user": curated(crm.USER_FIELDS, "crm_user"),
         "crm.contact": curated(crm_replies.CONTACT_FIELDS, "crm_contact"),
         "crm.lead": curated(crm_replies.LEAD_FIELDS, "crm_lead"),
         "crm.activity": curated(crm_replies.ACTIVITY_FIELDS, "crm_activity"),
@@ -145,11 +148,29 @@ def crm_replication_run(spark: SparkSession, root: str) -> DataFrame:
     return replication.run_report(planned, log)
 
 
+# Curated models of the CRM tables that land whole instead of as replies:
+# target name -> (raw table, build function, incremental?).
+LANDED_CRM_MODELS = {
+    "crm_deal": ("raw_crm_deal", crm.deals, True),
+    "crm_company": ("raw_crm_company", crm.companies, True),
+    "crm_user": ("raw_crm_user", crm.users, True),
+    "crm_custom_field": ("raw_crm_userfield", crm.custom_fields, False),
+}
+
+
+def publish_landed_crm(spark: SparkSession, root: str, warehouse: str) -> None:
+    """Publish deals, companies, users and custom fields from their raw tables under ``root``."""
+    for target, (table, build, incremental) in LANDED_CRM_MODELS.items():
+        replication.publish_curated(build(read_table(spark, root, table)), f"{warehouse}/{target}", ["id"], incremental)
+
+
 def replicate_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Run the CRM, sales and workspace replications and return the control
-    rows with their sync times folded from the runs' logs."""
+    """Run the CRM, sales and workspace replications, publish the CRM models of
+    raw tables landed whole, and return the control rows with their sync times
+    folded from the runs' logs."""
     warehouse = work_dir(spark, "replication")
     _, crm_log = run_crm(spark, root, f"{warehouse}/crm")
+    publish_landed_crm(spark, root, f"{warehouse}/crm")
     sales_log = run_sales(spark, root, f"{warehouse}/sales")
     ws_log = run_workspace(spark, root, f"{warehouse}/workspace")
     log = crm_log.unionByName(sales_log).unionByName(ws_log)
@@ -192,9 +213,9 @@ def run_sales(spark: SparkSession, root: str, warehouse: str, as_of: dt.datetime
     def builder(target: str):
         build, incremental = SALES_MODELS[target]
 
-        def run(raw: DataFrame, wh: str) -> None:
+        def run(raw: DataFrame, wh: str) -> int:
             keys = ["id"] if target != "domain" else None
-            replication.publish_curated(build(raw), f"{wh}/sales_{target}", keys, incremental)
+            return replication.publish_curated(build(raw), f"{wh}/sales_{target}", keys, incremental)
 
         return run
 
@@ -217,8 +238,8 @@ WORKSPACE_MODELS = {
 def run_workspace(spark: SparkSession, root: str, warehouse: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """One workspace replication: pages of each configured database edited
     since its cutoff land as its raw table; task and wiki tables are upserted
-    by page id, then people and the property catalogue are rebuilt from
-    every landed page. Returns the run log."""
+    by page id, then people and the property catalogue are rebuilt from all
+    pages, changed or not. Returns the run log."""
     configure(spark)
     config = read_table(spark, root, "sync_config")
     planned = replication.plan(config, "workspace", as_of)
@@ -237,18 +258,14 @@ def run_workspace(spark: SparkSession, root: str, warehouse: str, as_of: dt.date
         return extract
 
     def builder(build, target):
-        def run(raw: DataFrame, wh: str) -> None:
-            replication.publish_curated(build(raw), f"{wh}/{target}", ["page_id"], incremental=True)
+        def run(raw: DataFrame, wh: str) -> int:
+            return replication.publish_curated(build(raw), f"{wh}/{target}", ["page_id"], incremental=True)
         return run
 
     builders = {name: builder(b, t) for name, (b, t) in WORKSPACE_MODELS.items()}
     log = replication.replicate(spark, planned, extract_of, warehouse, builders)
-    landed = [f"{warehouse}/{r['raw_table']}" for r in planned.collect()]
-    raws = [t for t in (read_current(spark, path) for path in landed) if t is not None]
-    if raws:
-        everything = reduce(lambda a, b: a.unionByName(b), raws)
-        replace_table(workspace.people(everything), f"{warehouse}/workspace_people")
-        replace_table(workspace.property_catalog(everything), f"{warehouse}/workspace_properties")
+    replace_table(workspace.people(pages), f"{warehouse}/workspace_people")
+    replace_table(workspace.property_catalog(pages), f"{warehouse}/workspace_properties")
     return log
 
 

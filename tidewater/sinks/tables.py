@@ -164,35 +164,54 @@ def upsert_table(
     return spark.read.schema(batch.schema).parquet(path)
 
 
+# Rows per file of a clustered table, and the least number of files it is divided into.
+ROWS_PER_FILE = 1_000_000
+LEAST_FILES = 16
+
+
 def clustered_write(
     df: DataFrame,
     root: str,
     cluster_by: Sequence[str],
     files: int | None = None,
 ) -> DataFrame:
-    """Write ``df`` laid out for selective reads on ``cluster_by``; return the written table.
-
-    Rows are range-partitioned on the clustering columns and sorted within
-    each file, so every file covers a narrow range of them and the Parquet
-    min/max statistics let a filtered read skip the other files. A hot value
-    spans several files because the range bounds also split on the later
-    columns. The leading column also gets a Parquet bloom filter, so an
-    equality lookup skips row groups whose range merely spans the value.
+    """Write ``df`` laid out for selective reads on any of ``cluster_by``; return the written table.
+
+    The columns before the last one (numbers, dates or times) are divided into
+    bands of about equal row counts, and rows are range-partitioned by band first
+    and by the last column within it. With two columns and n files, a filter on
+    either one then reads about the square root of n files: the Parquet min/max
+    statistics let it skip the others. A hot value spans several files because the
+    ranges also split on the later columns. The leading column gets a Parquet
+    bloom filter too, so an equality lookup skips row groups whose range merely
+    spans the value. Without ``files``, their number follows the row count.
     """
-    cols = list(cluster_by)
-    n = files or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    laid_out = df.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in cols]).sortWithinPartitions(*cols)
     spark = df.sparkSession
+    *leading, last = cluster_by
+    n = files or max(LEAST_FILES, -(-df.count() // ROWS_PER_FILE))
+    bands = max(1, round(n ** (1 / len(cluster_by))))
+    order = [F.col(last).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in leading]]
+    if leading and bands > 1:
+        shares = [i / bands for i in range(1, bands)]
+        bounds = df.agg(*[F.percentile_approx(c, shares, 10 * bands).alias(c) for c in leading]).first()
+        order = [_band(F.col(c), bounds[c] or []).asc() for c in leading] + order
+    laid_out = df.repartitionByRange(n, *order).sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in cluster_by])
     versions = _versions(spark, root)
     path = _version_path(root, (versions[-1] + 1) if versions else 1)
     (
-        laid_out.write.option(f"parquet.bloom.filter.enabled#{cols[0]}", "true")
+        laid_out.write.option(f"parquet.bloom.filter.enabled#{cluster_by[0]}", "true")
         .mode("errorifexists")
         .parquet(path)
     )
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _band(value: Column, bounds: list) -> Column:
+    """Number of the ascending ``bounds`` below ``value``; null counts as above all."""
+    below = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < value)) if bounds else F.lit(0)
+    return F.when(value.isNull(), len(bounds)).otherwise(below)
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, batch_size: int = 1000) -> None:
     """Replace the rows of an existing relational table in batches.
 
@@ -204,19 +223,18 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = No
     df.write.jdbc(url=url, table=table, mode="overwrite", properties=props)
 
 
-# Bucketed tables: ``<root>/v=<n>/__bucket=<b>/``. A version folder holds only
-# the buckets rewritten by that write; a reader takes, per bucket, the newest
-# committed version that holds it. An upsert therefore rewrites only the
-# buckets its batch touches. The bucket rule is stored with the table in
-# ``<root>/_bucketing`` and never changes, so a key always maps to the same
-# bucket.
+# Bucketed tables: ``<root>/v=<n>/__rule=<rule>/__bucket=<b>/``. A version folder
+# holds only the buckets rewritten by that write. The newest committed version
+# names the table's bucket rule; a reader takes, per bucket, the newest version
+# under that rule that holds it. An upsert therefore rewrites only the buckets its
+# batch touches. A table that has outgrown its buckets is rewritten whole under a
+# larger count, which takes effect, like any write, once its version has committed.
+RULE = "__rule"
 BUCKET = "__bucket"
-_RULE_FILE = "_bucketing"
 
-# Rows per bucket aimed at when a new table's bucket count is chosen from its
-# first batch, and the largest bucket count chosen that way.
+# Rows per bucket aimed at where the caller names no bucket rule. The count is
+# raised once buckets hold twice as many, and then leaves room to double again.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
@@ -233,11 +251,11 @@ class BucketRule:
         return F.coalesce(F.floor(F.col(key) / F.lit(self.size)), F.lit(-1)).cast("long")
 
     def text(self) -> str:
-        return f"{self.kind}:{self.size}"
+        return f"{self.kind}-{self.size}"
 
     @classmethod
     def parse(cls, text: str) -> "BucketRule":
-        kind, size = text.strip().split(":")
+        kind, size = text.split("-")
         return cls(kind, int(size))
 
 
@@ -255,68 +273,50 @@ def range_buckets(width: int) -> BucketRule:
     return BucketRule("range", width)
 
 
-def _read_rule(spark: SparkSession, root: str) -> BucketRule | None:
-    fs, _ = _fs(spark, root)
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{_RULE_FILE}")
-    if not fs.exists(path):
-        return None
-    stream = fs.open(path)
-    try:
-        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return BucketRule.parse(reader.readLine())
-    finally:
-        stream.close()
-
-
-def _write_rule(spark: SparkSession, root: str, rule: BucketRule) -> None:
-    fs, _ = _fs(spark, root)
-    stream = fs.create(spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{_RULE_FILE}"), False)
-    try:
-        stream.write(bytearray(rule.text().encode("utf-8")))
-    finally:
-        stream.close()
-
+def _parts(spark: SparkSession, path: str, name: str) -> dict[str, str]:
+    """Folders ``<name>=<value>`` under ``path``, by value."""
+    fs, jpath = _fs(spark, path)
+    found = [f.getPath().getName() for f in fs.listStatus(jpath) if f.isDirectory()]
+    return {f.split("=", 1)[1]: f"{path}/{f}" for f in found if f.startswith(f"{name}=")}
 
-def table_rule(batch: DataFrame, root: str, wanted: BucketRule | None) -> BucketRule:
-    """The bucket rule of the table at ``root``, fixing it on the first write.
 
-    A stored rule always wins and must match ``wanted`` when one is given.
-    Without either, the bucket count follows the first batch's size.
-    """
-    spark = batch.sparkSession
-    stored = _read_rule(spark, root)
-    if stored is not None:
-        if wanted is not None and wanted != stored:
-            raise ValueError(f"table {root} is bucketed as {stored.text()}, not {wanted.text()}")
-        return stored
-    rule = wanted
-    if rule is None:
-        rows = batch.count()
-        rule = hash_buckets(min(MAX_BUCKETS, max(1, -(-rows // ROWS_PER_BUCKET))))
-    _write_rule(spark, root, rule)
-    return rule
-
-
-def _bucket_paths(spark: SparkSession, root: str) -> dict[int, str]:
-    latest: dict[int, str] = {}
-    fs, _ = _fs(spark, root)
-    for version in _versions(spark, root):
+def _layout(spark: SparkSession, root: str) -> tuple[BucketRule | None, dict[int, str]]:
+    """The table's bucket rule (none before the first write) and the current folder of every bucket."""
+    rule, latest = None, {}
+    for version in reversed(_versions(spark, root)):
         path = _version_path(root, version)
         if not _committed(spark, path):
             continue
-        for status in fs.listStatus(spark._jvm.org.apache.hadoop.fs.Path(path)):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(f"{BUCKET}="):
-                latest[int(name.split("=", 1)[1])] = f"{path}/{name}"
-    return latest
+        for text, folder in _parts(spark, path, RULE).items():
+            if rule is not None and rule != BucketRule.parse(text):
+                return rule, latest
+            rule = BucketRule.parse(text)
+            for bucket, files in _parts(spark, folder, BUCKET).items():
+                latest.setdefault(int(bucket), files)
+    return rule, latest
+
+
+def _next_rule(stored: BucketRule | None, wanted: BucketRule | None, table: DataFrame, batch: DataFrame) -> BucketRule:
+    """The rule to write a batch under: the caller's, else the table's own while its buckets are small enough."""
+    if wanted is not None:
+        if stored not in (None, wanted):
+            raise ValueError(f"table is bucketed as {stored.text()}, not {wanted.text()}")
+        return wanted
+    if stored is not None and stored.kind != "hash":
+        return stored
+    needed = max(1, -(-(table.count() + batch.count()) // ROWS_PER_BUCKET))
+    if stored is None:
+        return hash_buckets(needed)
+    return stored if needed <= 2 * stored.size else hash_buckets(2 * needed)
+
+
+def _read_buckets(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def read_bucketed(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The current rows of the bucketed table at ``root`` (empty when none)."""
-    paths = list(_bucket_paths(spark, root).values())
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    return _read_buckets(spark, list(_layout(spark, root)[1].values()), schema)
 
 
 def upsert_bucketed(
@@ -331,28 +331,30 @@ def upsert_bucketed(
     The merge rules are those of :func:`merge_batch`. The touched bucket
     numbers (at most one per bucket) are read back to choose the folders to
     rewrite; the new bucket contents are written as one new version, which
-    readers use only once its write has committed. Returns the current table.
+    readers use only once its write has committed. ``buckets`` fixes the bucket
+    rule and must be that of an existing table; without it, keys are hashed into
+    as many buckets as the table's size asks for, and a table that has outgrown
+    them is rewritten whole. Returns the current table.
     """
     spark = batch.sparkSession
-    rule = table_rule(batch, root, buckets)
     keys = list(keys)
+    stored, current = _layout(spark, root)
+    table = _read_buckets(spark, list(current.values()), batch.schema)
+    rule = _next_rule(stored, buckets, table, batch)
     tagged = batch.withColumn(BUCKET, rule(keys))
-    touched = sorted(r[0] for r in tagged.select(BUCKET).distinct().collect())
+    touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
     if not touched:
-        return read_bucketed(spark, root, batch.schema)
-    current = _bucket_paths(spark, root)
-    old = [current[b] for b in touched if b in current]
-    if old:
-        target = spark.read.schema(batch.schema).parquet(*old).withColumn(BUCKET, rule(keys))
-    else:
-        target = spark.createDataFrame([], tagged.schema)
-    merged = merge_batch(target, tagged, keys, order)
+        return table
+    if rule == stored:
+        table = _read_buckets(spark, [current[b] for b in touched if b in current], batch.schema)
+    merged = merge_batch(table.withColumn(BUCKET, rule(keys)), tagged, keys, order)
     versions = _versions(spark, root)
     path = _version_path(root, (versions[-1] + 1) if versions else 1)
     # Rebalancing on the bucket groups each bucket's rows for its folder, and
     # lets adaptive execution split a bucket that holds a large share of the
     # rows over several writer tasks instead of one.
-    merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).mode("errorifexists").parquet(path)
+    laid_out = merged.hint("rebalance", BUCKET).withColumn(RULE, F.lit(rule.text()))
+    laid_out.write.partitionBy(RULE, BUCKET).mode("errorifexists").parquet(path)
     return read_bucketed(spark, root, batch.schema)
 
 
