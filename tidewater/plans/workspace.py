@@ -77,9 +77,10 @@ def _pages_of(raw: DataFrame, database_id: str, columns) -> DataFrame:
     database through a second copy of the database column. The optimizer
     pushes a filter on a grouping column below the aggregate and into the
     parse, which would parse every page twice; a filter on the aggregated
-    copy stays above it.
+    copy stays above it. Pages whose text doesn't mention the database id at all
+    are left out before they are parsed and shuffled.
     """
-    docs = parsed(successful(raw))
+    docs = parsed(successful(raw).where(F.contains("content", F.lit(database_id))))
     doc = F.col(DOC)
     projected = docs.select(
         F.col("id").alias("page_id"),
