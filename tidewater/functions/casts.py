@@ -49,8 +49,8 @@ def text_array(text: Column) -> Column:
 
 
 def int_array(text: Column) -> Column:
-    """Database array text to ``array<int>``, elements cast strictly."""
-    return F.transform(text_array(text), lambda e: e.cast("int"))
+    """Database array text to ``array<int>``, elements cast strictly; spaces around them don't matter."""
+    return F.transform(text_array(text), lambda e: F.when(F.upper(F.trim(e)) != "NULL", e.cast("int")))
 
 
 def json_int_array(doc_value: Column) -> Column:
@@ -69,9 +69,9 @@ def to_type(text: Column, kind: str) -> Column:
     if kind == "decimal":
         return text.cast(DECIMAL)
     if kind == "text_array":
-        return text_array(text)
+        return text_array(F.trim(text))
     if kind == "int_array":
-        return int_array(text)
+        return int_array(F.trim(text))
     if kind == "json":
         return F.to_json(F.parse_json(text))
     return text.cast(kind)

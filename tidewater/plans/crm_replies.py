@@ -84,21 +84,23 @@ PRODUCT_FIELDS = [
 ]
 
 
-def record_replies(responses: DataFrame, source: str) -> DataFrame:
-    """Successful per-record replies of ``source`` with the record parsed once.
+def detail_results(responses: DataFrame) -> DataFrame:
+    """Successful per-record replies of every source with the record parsed once.
 
     A reply succeeds when its body is JSON with an object as ``result``; the
     HTTP status does not decide.
     """
-    rows = responses.where(
-        (F.col("source") == source) & (F.col("strategy") == "detail") & F.col("page_no").isNull()
-    ).select("run_id", "attempt", "request_id", document(F.col("body")).alias("__body"))
-    rows = rows.select(
-        "run_id", "attempt", "request_id", F.try_variant_get("__body", "$.result", "variant").alias(DOC)
-    )
+    rows = responses.where((F.col("strategy") == "detail") & F.col("page_no").isNull())
+    rows = rows.select("source", "run_id", "attempt", "request_id", document(F.col("body")).alias("__body"))
+    rows = rows.withColumn(DOC, F.try_variant_get("__body", "$.result", "variant")).drop("__body")
     return rows.where(F.coalesce(is_object(F.col(DOC)), F.lit(False)))
 
 
+def record_replies(responses: DataFrame, source: str) -> DataFrame:
+    """Successful per-record replies of ``source`` (see :func:`detail_results`)."""
+    return detail_results(responses.where(F.col("source") == source)).drop("source")
+
+
 def record_versions(responses: DataFrame, source: str, fields: list[Field]) -> DataFrame:
     """Per record id, the winning successful reply with its version columns.
 
