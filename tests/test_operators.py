@@ -142,7 +142,7 @@ def test_broadcast_needs_a_proof(spark, sf0001):
     users = spark.read.parquet(f"{sf0001}/raw_crm_user.parquet").select("id")
     assert lookups.estimated_bytes(users) is not None
     assert lookups.is_small(users) is True
-    assert lookups.is_small(users, max_rows=0) is True
+    assert lookups.is_small(users, max_rows=0) is False
     assert lookups.is_small(spark.read.parquet(f"{sf0001}/raw_crm_deal.parquet"), max_rows=10) is False
     assert lookups.is_small(users.where("id is not null"), limit=1) is False
     local = spark.createDataFrame([(1, "a")], "key int, v string")

@@ -20,10 +20,6 @@ BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 # Largest row count of a broadcast dimension (lookups carry a key and a few labels).
 BROADCAST_MAX_ROWS = 1_000_000
 
-# Outcome of the row-count check per analysed dimension plan, so a dimension
-# used for several roles is counted once.
-_checked: dict[int, bool] = {}
-
 
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of ``df`` in bytes, if available."""
@@ -34,13 +30,6 @@ def estimated_bytes(df: DataFrame) -> int | None:
     return int(size) if isinstance(size, int) else int(str(size))
 
 
-def _plan_key(df: DataFrame) -> int | None:
-    try:
-        return int(df._jdf.queryExecution().analyzed().semanticHash())
-    except Exception:
-        return None
-
-
 def is_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """Whether ``df`` is proven small enough to broadcast.
 
@@ -53,13 +42,7 @@ def is_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES, max_rows: int =
     size = estimated_bytes(df)
     if size is None or size > limit:
         return False
-    key = _plan_key(df)
-    small = _checked.get(key) if key is not None else None
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        if key is not None:
-            _checked[key] = small
-    return small
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def small_side(df: DataFrame, small: bool | None = None) -> DataFrame:
