@@ -19,18 +19,27 @@ from tidewater.session import work_dir
 # Titles before a name, by gender.
 MALE_TITLES = "Mr|Herr|Señor|Sr|Monsieur|Г-н|Господин"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|Г-жа|Госпожа"
-CREDENTIAL = r"(?:\b(?:password|passwd|pwd|secret|token|api_?key)\s?[=:]\s?\"?)"
+# Words that announce a credential, in any case and behind any prefix ("DB_PASSWORD", "accessToken").
+SECRETS = r"(?i:password|passwd|pwd|secret|token|api[_ -]?key)"
+CREDENTIAL = rf"(?:{SECRETS}[\"']?[ \t]*\s?[=:][ \t]*\s?[\"']?)"
+# Phone numbers: three, three and four digits; with a country code, any grouping; with a leading 0, the common ones.
+PHONES = [
+    r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    r"(?<![\w+])(?:\+|00(?=[1-9]\d{0,2}[ .-]))\d(?:[ ./()-]{0,3}\d){6,13}\d(?!\w)",
+    r"(?<![\w.+-])(?:\(0\d{1,4}\) ?|0\d{1,4}[ /-])\d{3,4}[ -]?\d{3,4}(?![\w-])",
+    r"(?<![\w.+-])0\d(?:[ .-]\d\d){4}(?![\w-])",
+]
 KINDS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "credential": rf"\bAKIA[0-9A-Z]{{16}}\b|{CREDENTIAL}[^\s\"]{{8,}}",
+    "credential": rf"\bAKIA[0-9A-Z]{{16}}\b|{CREDENTIAL}[^\s\"]{{8,}}?(?='?(?:[\s\"]|$))",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+\d{9,14}(?!\w)",
+    "phone": "|".join(PHONES),
     "card": r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
     "person": rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 ANY = "|".join(KINDS.values())
 # A text without any of these signs holds no entity.
-HINT = rf"[0-9@]|password|passwd|pwd|secret|token|api_?key|{MALE_TITLES}|{FEMALE_TITLES}"
+HINT = rf"[0-9@]|{SECRETS}|{MALE_TITLES}|{FEMALE_TITLES}"
 SYLLABLES = {
     "latin": "ba be bi bo da de di do fa fe fi fo ga ge ka ke ki ko la le li lo ma me mi mo na ne ni no ra re".split(),
     "cyrillic": "ба бе би бо да де ди до фа фе фи фо га ге ка ке ки ко ла ле ли ло ма ме ми мо на не ни но ра ре".split(),
@@ -57,7 +66,8 @@ def _alike(text: Column, digest: Column) -> Column:
         return (
             F.when(sign.rlike("[a-z]"), F.char(97 + drawn % 26))
             .when(sign.rlike("[A-Z]"), F.char(65 + drawn % 26))
-            .when(sign.rlike("[0-9]"), (drawn % 10).cast("string"))
+            .when(sign.rlike(r"\p{N}"), (drawn % 10).cast("string"))
+            .when(sign.rlike(r"\p{L}"), F.char(97 + drawn % 26))
             .otherwise(sign)
         )
 
@@ -65,9 +75,9 @@ def _alike(text: Column, digest: Column) -> Column:
 
 
 def _hex_alike(text: Column, digest: Column) -> Column:
-    """As ``_alike``, but a lower-case hexadecimal text stays one."""
+    """As ``_alike``, but a lower-case hexadecimal text stays one, and a text of mere punctuation becomes one."""
     as_hex = _characters(text, lambda sign, i: F.lower(F.hex((_byte(digest, i) % 16).cast("long"))))
-    return F.when(text.rlike("^[0-9a-f]+$"), as_hex).otherwise(_alike(text, digest))
+    return F.when(text.rlike(r"^(?:[0-9a-f]+|[^\p{L}\p{N}]+)$"), as_hex).otherwise(_alike(text, digest))
 
 
 def _card(digits: Column, digest: Column) -> Column:
@@ -119,9 +129,10 @@ def _kind(entity: Column) -> Column:
 
 
 def _plain(entity: Column, kind: Column) -> Column:
-    """What makes two spellings the same entity: digits of a number, an address without case."""
+    """What makes two spellings the same entity: digits of a number, an address without case, a credential without its label."""
     digits = F.regexp_replace(entity, r"\D", "")
-    return F.when(kind.isin("phone", "card"), digits).when(kind == "email", F.lower(entity)).otherwise(entity)
+    bare = F.regexp_replace(entity, f"^{CREDENTIAL}", "")
+    return F.when(kind.isin("phone", "card"), digits).when(kind == "email", F.lower(entity)).when(kind == "credential", bare).otherwise(entity)
 
 
 def _surrogate(plain: Column, kind: Column, attempt: Column, key: str) -> Column:
@@ -132,13 +143,13 @@ def _surrogate(plain: Column, kind: Column, attempt: Column, key: str) -> Column
     reserved = host.rlike(r"(?:^|\.)example\.(?:com|org|net)$")
     address = F.concat(_alike(user, digest), more, F.lit("@"), F.when(reserved, host).otherwise(F.concat(_alike(F.substring_index(host, ".", 1), F.reverse(digest)), F.lit(".example.com"))))
     octets = [F.lit(1) + _byte(digest, 0) % 223, *(_byte(digest, i) for i in (1, 2)), F.lit(1) + _byte(digest, 3) % 254]
-    label = F.regexp_extract(plain, rf"^(AKIA|{CREDENTIAL})", 1)
+    label = F.regexp_extract(plain, "^(AKIA)[0-9A-Z]{16}$", 1)
     return (
         F.when(kind == "email", address)
         .when(kind == "ip", F.concat_ws(".", *[o.cast("string") for o in octets]))
         .when(kind == "phone", _phone(plain, digest, attempt))
         .when(kind == "card", _card(plain, digest))
-        .when(kind == "credential", F.concat(label, _hex_alike(plain.substr(F.length(label) + 1, F.length(plain)), digest)))
+        .when(kind == "credential", F.concat(label, _hex_alike(plain.substr(F.length(label) + 1, F.length(plain)), digest), more))
         .otherwise(_person(plain, digest, attempt))
     )
 
@@ -178,7 +189,12 @@ def assign(entities: DataFrame, key: str) -> DataFrame:
             break
         drawn = judged.select("kind", "plain", (F.col("attempt") + F.col("clash").cast("int")).alias("attempt"))
         step += 1
-    poured = F.when(F.col("kind").isin("phone", "card"), _poured(F.col("entity"), F.col("new"))).otherwise(F.col("new"))
+    label = F.regexp_extract("entity", f"^({CREDENTIAL})", 1)
+    poured = (
+        F.when(F.col("kind").isin("phone", "card"), _poured(F.col("entity"), F.col("new")))
+        .when(F.col("kind") == "credential", F.concat(label, F.col("new")))
+        .otherwise(F.col("new"))
+    )
     return named.join(drawn, ["kind", "plain"]).select("entity", poured.alias("surrogate"))
 
 
