@@ -100,30 +100,33 @@ def best_filling(counts: np.ndarray, room: int, nodes: int = SEARCH_NODES) -> li
 
     ``counts[n]`` is the number of pieces of length ``n`` still unpacked. Fillings
     are tried from the largest piece down, so one that another dominates (same
-    room, larger pieces) comes later and is cut by the waste bound.
+    room, larger pieces) comes later and is cut by the waste bound. Each step
+    settles how many pieces of one length to take, so depth and effort follow the
+    distinct lengths and not the pieces.
     """
-    best: list[int] = []
+    best: list[tuple[int, int]] = []
     waste = room
     left = nodes
-    sizes = np.flatnonzero(counts)
+    sizes = np.flatnonzero(counts[: room + 1])
+    tokens = np.concatenate([[0], np.cumsum(sizes * counts[sizes])]).tolist()  # in all pieces of the first sizes
 
-    def extend(chosen: list[int], room: int, largest: int) -> None:
+    def extend(chosen: list[tuple[int, int]], room: int, below: int) -> None:
         nonlocal best, waste, left
         if room < waste:
-            best, waste = list(chosen), room
-        at = int(np.searchsorted(sizes, min(room, largest), "right")) - 1
-        while at >= 0 and waste and left > 0:
+            best, waste = chosen, room
+        at = min(below, int(np.searchsorted(sizes, room, "right"))) - 1
+        while at >= 0 and left > 0 and room - tokens[at + 1] < waste and waste:
             size = int(sizes[at])
+            for times in range(min(int(counts[size]), room // size), 0, -1):
+                rest = room - times * size
+                if left <= 0 or not waste or rest - tokens[at] >= waste:
+                    break
+                left -= 1
+                extend([*chosen, (size, times)], rest, at)
             at -= 1
-            if counts[size] <= chosen.count(size):
-                continue
-            left -= 1
-            extend([*chosen, size], room - size, size)
-            if len(chosen) >= 24:
-                return
-
-    extend([], room, room)
-    return best
+
+    extend([], room, len(sizes))
+    return [size for size, times in best for _ in range(times)]
 
 
 def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
