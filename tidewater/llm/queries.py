@@ -8,7 +8,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import domain, language, near_duplicates, nearest, packing, pieces, quality, repeats, surrogates, toxicity
+from tidewater.llm import (
+    balanced, centroids, domain, language, near_duplicates, nearest, negatives, packing, pieces, quality, repeats, surrogates, toxicity,
+)
 from tidewater.session import read_table
 
 
@@ -95,3 +97,39 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("long"))
     vectors = table.where(finite).select("vec_id", steps.alias("vec"))
     return nearest.top_k(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
+def in_steps(vectors, per_unit: int):
+    """Components of an array of floats as whole steps, rounded down."""
+    return F.transform(vectors, lambda x: F.floor(x.cast("double") * per_unit).cast("long"))
+
+
+def is_finite(vectors):
+    """Whether an array has no null, infinite or undefined component."""
+    return F.forall(vectors, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
+def clustered_embeddings(spark: SparkSession, root: str, length: int = 64) -> DataFrame:
+    """Every embedding of the usual length in one of eight clusters, on vectors in steps of 1/1024."""
+    vector = F.col("embedding")
+    table = read_table(spark, root, "embeddings").where((F.size(vector) == length) & is_finite(vector))
+    start_order = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    found = centroids.k_means(table.select("vec_id", in_steps(vector, 1024).alias("vec")), start_order, k=8, rounds=10)
+    return found.withColumn("centroid_sha256", centroids.centroid_digest(F.col("centroid"))).drop("centroid")
+
+
+def embedding_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, on vectors in steps of 1/256; every seventh row has a wrong label."""
+    vector, label = F.col("embedding"), F.col("label")
+    mislabelled = F.when(F.col("vec_id") % 7 == 0, (label + 1) % 10).otherwise(label)
+    table = read_table(spark, root, "embeddings").where(is_finite(vector))
+    rows = table.select("vec_id", mislabelled.alias("label"), in_steps(vector, 256).alias("vec"))
+    return negatives.hard_negatives(rows, F.col("vec_id") % 100 == 0)
+
+
+def balanced_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every document in training sequences of 1,024 tokens that cost about the same."""
+    packed = balanced.pack_balanced(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json").read_text())
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
