@@ -7,6 +7,8 @@ expressions, one reply a row, so replies spread over tasks as they lie.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,14 +43,14 @@ def fields(line: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_FIELD), F.lit(1)), value)
 
 
-def csv_records(replies: DataFrame, body: str = "body") -> DataFrame:
-    """One row per data row of the replies: ``record``, a map from header name to text.
+def csv_records(replies: DataFrame, body: str = "body", keep: Sequence[str] = ()) -> DataFrame:
+    """One row per data row of the replies: ``record``, a map from header name to text, and the columns to ``keep``.
 
     A line with more or fewer fields than its header fails the job.
     """
-    split = replies.select(lines(restored(F.col(body))).alias("lines"))
-    rows = split.select(fields(F.col("lines")[0]).alias("names"), F.explode(F.slice("lines", 2, F.size("lines"))).alias("line"))
-    rows = rows.select("names", "line", fields(F.col("line")).alias("values"))
+    split = replies.select(*keep, lines(restored(F.col(body))).alias("lines"))
+    rows = split.select(*keep, fields(F.col("lines")[0]).alias("names"), F.explode(F.slice("lines", 2, F.size("lines"))).alias("line"))
+    rows = rows.select(*keep, "names", "line", fields(F.col("line")).alias("values"))
     whole = F.size("names") == F.size("values")
     failed = F.raise_error(F.concat(F.lit("a line does not fit its header: "), F.col("line"))).cast("map<string,string>")
-    return rows.select(F.when(whole, F.map_from_arrays("names", "values")).otherwise(failed).alias("record"))
+    return rows.select(*keep, F.when(whole, F.map_from_arrays("names", "values")).otherwise(failed).alias("record"))

@@ -28,25 +28,26 @@ from tidewater.sources.responses import redact_url
 NOT_RECORDED = "transport error: no reply is recorded"
 
 
-def _request(url: Column, body: Column) -> Column:
+def request_text(url: Column, body: Column) -> Column:
     """One text per request, whatever the spacing of its JSON body."""
     return F.concat_ws(" ", url, F.to_json(F.try_parse_json(body)))
 
 
-def _next_request() -> Column:
+def next_request() -> Column:
     """The request for the page after this one, NULL after the last."""
     url, sent, doc = F.col("url"), F.col("request_body"), document(F.col("reply_body"))
     limit = F.regexp_extract(sent, r"LIMIT (\d+) OFFSET (\d+)", 1).try_cast("long")
     offset = F.regexp_extract(sent, r"LIMIT (\d+) OFFSET (\d+)", 2).try_cast("long")
     later = F.regexp_replace(sent, F.lit(r"OFFSET \d+"), F.concat(F.lit("OFFSET "), (offset + limit).cast("string")))
-    by_offset = F.when(row_count(F.replace("reply_body", F.lit("\r"), F.lit(""))) >= limit, _request(url, later))
+    by_offset = F.when(row_count(F.replace("reply_body", F.lit("\r"), F.lit(""))) >= limit, request_text(url, later))
     cursor = json_text(doc, "next_cursor")
     more = F.try_variant_get(doc, "$.has_more", "boolean") & cursor.isNotNull()
-    by_cursor = F.when(more, _request(url, F.to_json(F.struct(cursor.alias("start_cursor")))))
+    kept = F.try_variant_get(F.try_parse_json(sent), "$.filter", "variant").alias("filter")
+    by_cursor = F.when(more, request_text(url, F.to_json(F.struct(kept, cursor.alias("start_cursor")))))
     start = json_text(doc, "next")
     filled = F.coalesce(F.size(F.try_variant_get(doc, "$.result", "array<variant>")) > 0, F.lit(True))
     by_start = F.when(
-        start.isNotNull() & filled, _request(F.regexp_replace(url, F.lit(r"start=\d+"), F.concat(F.lit("start="), start)), sent)
+        start.isNotNull() & filled, request_text(F.regexp_replace(url, F.lit(r"start=\d+"), F.concat(F.lit("start="), start)), sent)
     )
     strategy = F.col("strategy")
     page = (
@@ -57,7 +58,7 @@ def _next_request() -> Column:
     return F.when(F.col("status") == 200, page)
 
 
-def _sent_attempts(recorded: DataFrame, policy: RetryPolicy) -> DataFrame:
+def sent_attempts(recorded: DataFrame, policy: RetryPolicy) -> DataFrame:
     """The attempts that a client with this policy sends, with ``is_last`` on each request's last one."""
     again = F.coalesce(F.col("status").isin(*policy.retry_on), F.lit(False))
     tries = Window.partitionBy("source", "request").orderBy("attempt", "reply_id")
@@ -77,12 +78,12 @@ def replay(recorded: DataFrame, run_id: int = 1, policy: RetryPolicy = RetryPoli
     """
     spark = recorded.sparkSession
     folder = work_dir(spark, "replay")
-    keyed = recorded.withColumn("request", _request(F.col("url"), F.col("request_body")))
-    keyed.join(_sent_attempts(keyed, policy), "reply_id").write.parquet(f"{folder}/sent")
+    keyed = recorded.withColumn("request", request_text(F.col("url"), F.col("request_body")))
+    keyed.join(sent_attempts(keyed, policy), "reply_id").write.parquet(f"{folder}/sent")
     sent = spark.read.parquet(f"{folder}/sent")
     node = F.struct("source", "strategy", "request").alias("node")
 
-    last = sent.where("is_last").select("*", _next_request().alias("next_request"))
+    last = sent.where("is_last").select("*", next_request().alias("next_request"))
     onward = F.when(F.col("next_request").isNotNull(), F.struct("source", "strategy", F.col("next_request").alias("request")))
     pages = follow(last.select(node, onward.alias("next")), sent.where("is_first").select(node))
     pages = pages.select("node.*", F.col("steps").cast("int").alias("page_no"))
