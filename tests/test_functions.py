@@ -153,3 +153,11 @@ def test_range_rollup_and_verification_kinds(spark):
     assert one(spark, get("vf", "verification_start"), RANGE_PAGE) == dt.datetime(2024, 12, 31, 21, 0)
     assert one(spark, get("vf", "verification_end"), RANGE_PAGE) == dt.datetime(2025, 2, 1, 0, 0)
     assert one(spark, get("vf", "verification_by"), RANGE_PAGE) is None
+
+
+def test_text_behind_a_document_fails(spark):
+    for broken in ('{"a":1} x', "{'a': 1}]", '{"a":1}{"b":2}'):
+        for read in (J.reparse, lambda s: F.to_json(J.repair_python_json(s)), lambda s: F.to_json(J.whole(s))):
+            with pytest.raises(Exception, match="not one JSON document"):
+                one(spark, read, broken)
+    assert [one(spark, J.reparse, text) for text in (" {\"a\": null} ", "null", "[]")] == ['{"a":null}', "null", "[]"]

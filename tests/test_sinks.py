@@ -101,53 +101,69 @@ def test_clustered_write_prunes_by_either_column(spark, scratch):
         assert written.where(chosen).select(F.input_file_name()).distinct().count() <= files / 2
 
 
-def test_bucket_count_grows_with_the_table(spark, scratch, monkeypatch):
-    from tidewater.sinks import tables
+def test_upsert_rewrites_only_touched_buckets(spark, scratch):
+    from tidewater.sinks.tables import read_bucketed, upsert_bucketed
 
-    monkeypatch.setattr(tables, "ROWS_PER_BUCKET", 100)
-    tables.upsert_bucketed(spark.createDataFrame([(1, "a"), (-1, "a")], SCHEMA), scratch, ["id"])
-    large = spark.range(1000).select(F.col("id").cast("int"), F.lit("b").alias("v"))
-    out = tables.upsert_bucketed(large, scratch, ["id"])
-    assert rows(out) == rows(large.union(spark.createDataFrame([(-1, "a")], SCHEMA)))
-    assert len({p.split("__bucket=")[1].split("/")[0] for p in out.inputFiles()}) > 10
-    out = tables.upsert_bucketed(spark.createDataFrame([(1, "c")], SCHEMA), scratch, ["id"])
-    assert out.count() == 1001 and out.where("v = 'c'").count() == 1
-    assert len(spark.read.parquet(f"{scratch}/v=00000003").select("__bucket").distinct().collect()) == 1
-
-
-def test_bucketed_upsert_rewrites_only_touched_buckets(spark, scratch):
-    from tidewater.sinks.tables import range_buckets, read_bucketed, upsert_bucketed
-
-    rule = range_buckets(10)
     first = spark.createDataFrame([(i, "a") for i in range(30)], SCHEMA)
-    upsert_bucketed(first, scratch, ["id"], rule)
+    before = set(upsert_bucketed(first, scratch, ["id"], buckets=20).inputFiles())
     batch = spark.createDataFrame([(5, "b"), (7, "b"), (40, "c")], SCHEMA)
-    out = upsert_bucketed(batch, scratch, ["id"], rule)
+    out = upsert_bucketed(batch, scratch, ["id"])
     expected = sorted([(i, "a") for i in range(30) if i not in (5, 7)] + [(5, "b"), (7, "b"), (40, "c")], key=repr)
     assert rows(out) == expected
-    assert rows(upsert_bucketed(batch, scratch, ["id"], rule)) == expected
-    second_version = [p for p in spark.read.parquet(f"{scratch}/v=00000002").inputFiles()]
-    assert all("__bucket=0" in p or "__bucket=4" in p for p in second_version)
+    new = set(out.inputFiles()) - before
+    assert 1 <= len({f.split("bucket_of_20=")[1].split("/")[0] for f in new}) <= 3
+    assert rows(upsert_bucketed(batch, scratch, ["id"])) == expected
+    assert rows(upsert_bucketed(batch.limit(0), scratch, ["id"])) == expected
     assert rows(read_bucketed(spark, scratch, first.schema)) == expected
 
 
-def test_bucketed_ordered_upsert(spark, scratch):
-    from tidewater.sinks.tables import hash_buckets, upsert_bucketed
+def test_upserted_table_is_an_ordinary_one(spark, scratch):
+    from tidewater.sinks.tables import upsert_bucketed
+
+    upsert_bucketed(spark.createDataFrame([(1, "a"), (2, "a")], SCHEMA), scratch, ["id"])
+    upsert_bucketed(spark.createDataFrame([(2, "b")], SCHEMA), scratch, ["id"])
+    assert rows(spark.read.parquet(scratch).select("id", "v")) == [(1, "a"), (2, "b")]
+
+
+def test_failed_upsert_leaves_the_table_as_it_was(spark, scratch):
+    from tidewater.sinks.tables import read_bucketed, upsert_bucketed
+
+    first = spark.createDataFrame([(i, "a") for i in range(9)], SCHEMA)
+    upsert_bucketed(first, scratch, ["id"])
+    broken = first.select("id", F.when(F.col("id") < 8, F.lit("b")).otherwise(F.raise_error(F.lit("lost"))).alias("v"))
+    with pytest.raises(Exception, match="lost"):
+        upsert_bucketed(broken, scratch, ["id"])
+    assert rows(read_bucketed(spark, scratch, first.schema)) == rows(first)
+
+
+def test_ordered_upsert_keeps_the_latest_version(spark, scratch):
+    from tidewater.sinks.tables import upsert_bucketed
 
     schema = "id int, run int, v string"
-    upsert_bucketed(spark.createDataFrame([(1, 2, "new")], schema), scratch, ["id"], hash_buckets(4), order=["run"])
-    out = upsert_bucketed(spark.createDataFrame([(1, 1, "old"), (2, 1, "x")], schema), scratch, ["id"], hash_buckets(4), order=["run"])
+    upsert_bucketed(spark.createDataFrame([(1, 2, "new"), (1, 0, "oldest")], schema), scratch, ["id"], order=["run"])
+    out = upsert_bucketed(spark.createDataFrame([(1, 1, "old"), (2, 1, "x")], schema), scratch, ["id"], order=["run"])
     assert rows(out) == [(1, 2, "new"), (2, 1, "x")]
 
 
-def test_bucket_rule_is_fixed_by_the_first_write(spark, scratch):
-    from tidewater.sinks.tables import hash_buckets, range_buckets, upsert_bucketed
-
-    upsert_bucketed(spark.createDataFrame([(1, "a")], SCHEMA), scratch, ["id"])
-    out = upsert_bucketed(spark.createDataFrame([(2, "b")], SCHEMA), scratch, ["id"], hash_buckets(1))
-    assert rows(out) == [(1, "a"), (2, "b")]
-    with pytest.raises(ValueError):
-        upsert_bucketed(spark.createDataFrame([(3, "c")], SCHEMA), scratch, ["id"], range_buckets(10))
+def test_landed_contents_are_stored_parsed(spark, scratch, sf0001):
+    import io
+    from contextlib import redirect_stdout
+
+    from tidewater.plans import crm
+    from tidewater.sinks.tables import land_envelopes, read_current
+
+    raw = spark.read.parquet(f"{sf0001}/raw_crm_deal.parquet")
+    landed, count = land_envelopes(raw, scratch)
+    assert count == raw.count()
+    deals = crm.deals(landed)
+    plan = io.StringIO()
+    with redirect_stdout(plan):
+        deals.explain("formatted")
+    assert "parse_json" not in plan.getvalue().lower() and "parsejson" not in plan.getvalue().lower()
+    assert rows(deals.select("id", "title", "opportunity", "plan")) == rows(crm.deals(raw).select("id", "title", "opportunity", "plan"))
+    with pytest.raises(Exception, match="not one JSON document"):
+        land_envelopes(spark.createDataFrame([("1", True, '{"a":1} x')], "id string, success boolean, content string"), scratch)
+    assert read_current(spark, scratch).count() == count
 
 
 def test_materialize_view_and_table(spark, scratch):

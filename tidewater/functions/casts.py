@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidewater.functions.json import reparse
+
 DECIMAL = "decimal(38,9)"
 
 # Elements of database array text such as {a,"b,c",NULL,"NULL",""}: each one
@@ -73,7 +75,7 @@ def to_type(text: Column, kind: str) -> Column:
     if kind == "int_array":
         return int_array(F.trim(text))
     if kind == "json":
-        return F.to_json(F.parse_json(text))
+        return reparse(text)
     return text.cast(kind)
 
 

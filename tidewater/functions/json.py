@@ -61,6 +61,12 @@ def document(text: Column) -> Column:
     return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def whole(text: Column) -> Column:
+    """Parse text that is one JSON document and nothing else; any other text fails the job."""
+    broken = F.raise_error(F.concat(F.lit("not one JSON document: "), F.left(text, F.lit(200)))).cast("variant")
+    return F.coalesce(document(text), F.when(text.isNotNull(), broken))
+
+
 def try_parse(text: Column) -> Column:
     """Parse JSON text into a variant; malformed text or NULL gives NULL."""
     return F.try_parse_json(text)
@@ -132,7 +138,7 @@ def is_object(value: Column) -> Column:
 
 def reparse(text: Column) -> Column:
     """Parse extracted text as JSON and render it back in canonical form."""
-    return F.to_json(F.parse_json(text))
+    return F.to_json(whole(text))
 
 
 def repair_python_json(text: Column) -> Column:
@@ -140,13 +146,10 @@ def repair_python_json(text: Column) -> Column:
 
     The whole value ``None`` or ``''`` is NULL; valid JSON is taken as it is;
     otherwise every single quote becomes a double quote before parsing, and a
-    value that still does not parse fails the job.
+    value that still is not one whole document fails the job.
     """
     usable = F.when(~text.isin("None", ""), text)
-    return F.coalesce(
-        F.try_parse_json(usable),
-        F.parse_json(F.replace(usable, F.lit("'"), F.lit('"'))),
-    )
+    return F.coalesce(document(usable), whole(F.replace(usable, F.lit("'"), F.lit('"'))))
 
 
 def is_numeric_zero(value: Column) -> Column:

@@ -59,10 +59,14 @@ def upper_key_fields(names: str, kind: str = "string", clean: Sequence[Cleaner]
 
 DOC = "__doc"
 
+# Column in which a landed raw table keeps each content parsed (see :func:`tidewater.sinks.tables.land_envelopes`).
+STORED = "document"
+
 
 def parsed(envelopes: DataFrame, keep: Sequence[str] = ("id", "success")) -> DataFrame:
-    """Envelopes with their content parsed once into the variant column ``__doc``."""
-    return envelopes.select(*keep, parse(F.col("content")).alias(DOC))
+    """Envelopes with their content as the variant column ``__doc``: the stored document, or the text parsed once."""
+    doc = F.col(STORED) if STORED in envelopes.columns else parse(F.col("content"))
+    return envelopes.select(*keep, doc.alias(DOC))
 
 
 def project(docs: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:

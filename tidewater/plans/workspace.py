@@ -16,7 +16,7 @@ from tidewater.functions.properties import PropertyIndex, decode
 from tidewater.operators.envelope import successful
 from tidewater.operators.hierarchy import resolve_roots
 from tidewater.operators.ordering import one_per_key
-from tidewater.operators.projection import DOC, parsed
+from tidewater.operators.projection import DOC, STORED, parsed
 from tidewater.session import configure, read_table
 
 TASK_DATABASE = "3f2a9c1e-5b7d-4e21-9a0c-7d1e2b3c4a50"
@@ -78,9 +78,10 @@ def _pages_of(raw: DataFrame, database_id: str, columns) -> DataFrame:
     pushes a filter on a grouping column below the aggregate and into the
     parse, which would parse every page twice; a filter on the aggregated
     copy stays above it. Pages whose text doesn't mention the database id at all
-    are left out before they are parsed and shuffled.
+    are left out before they are parsed and shuffled; stored documents are told apart without the text.
     """
-    docs = parsed(successful(raw).where(F.contains("content", F.lit(database_id))))
+    mentioned = _database(F.col(STORED)) == database_id if STORED in raw.columns else F.contains("content", F.lit(database_id))
+    docs = parsed(successful(raw).where(mentioned))
     doc = F.col(DOC)
     projected = docs.select(
         F.col("id").alias("page_id"),

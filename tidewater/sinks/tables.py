@@ -12,13 +12,15 @@ an operational task outside the library.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions.json import whole
 from tidewater.operators.ordering import latest_per_key
+from tidewater.operators.projection import STORED
+from tidewater.session import work_dir
 
 _VERSION_PREFIX = "v="
 
@@ -97,6 +99,19 @@ def replace_table(df: DataFrame, root: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def land_envelopes(envelopes: DataFrame, root: str) -> tuple[DataFrame, int]:
+    """Replace a raw table with ``envelopes``; return the new rows and their number.
+
+    Each content is also stored parsed, in the column ``document``, so the models built
+    from the table never parse it. Content that is not one JSON document fails the load, which leaves the
+    table as it was. The rows are counted while they are written.
+    """
+    written = Observation()
+    stored = envelopes.select("id", "success", "content", whole(F.col("content")).alias(STORED))
+    table = replace_table(stored.observe(written, F.count(F.lit(1)).alias("rows")), root)
+    return table, written.get["rows"]
+
+
 def append_table(df: DataFrame, root: str) -> DataFrame:
     """Append ``df`` to the table (created when absent), keeping earlier rows and repeats.
 
@@ -223,138 +238,61 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = No
     df.write.jdbc(url=url, table=table, mode="overwrite", properties=props)
 
 
-# Bucketed tables: ``<root>/v=<n>/__rule=<rule>/__bucket=<b>/``. A version folder
-# holds only the buckets rewritten by that write. The newest committed version
-# names the table's bucket rule; a reader takes, per bucket, the newest version
-# under that rule that holds it. An upsert therefore rewrites only the buckets its
-# batch touches. A table that has outgrown its buckets is rewritten whole under a
-# larger count, which takes effect, like any write, once its version has committed.
-RULE = "__rule"
-BUCKET = "__bucket"
-
-# Rows per bucket aimed at where the caller names no bucket rule. The count is
-# raised once buckets hold twice as many, and then leaves room to double again.
-ROWS_PER_BUCKET = 2_000_000
-
-
-@dataclass(frozen=True)
-class BucketRule:
-    """How keys map to buckets: ``hash`` over any keys, or ``range`` of one integer key."""
-
-    kind: str
-    size: int
-
-    def __call__(self, keys: Sequence[str]) -> Column:
-        if self.kind == "hash":
-            return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(self.size))
-        (key,) = keys
-        return F.coalesce(F.floor(F.col(key) / F.lit(self.size)), F.lit(-1)).cast("long")
-
-    def text(self) -> str:
-        return f"{self.kind}-{self.size}"
-
-    @classmethod
-    def parse(cls, text: str) -> "BucketRule":
-        kind, size = text.split("-")
-        return cls(kind, int(size))
-
-
-def hash_buckets(count: int) -> BucketRule:
-    """Bucket rule ``pmod(xxhash64(keys), count)``; spreads any key type evenly."""
-    return BucketRule("hash", count)
-
+# Upserted tables are ordinary Parquet tables, partitioned by a hash of their key. The
+# partition column names the number of buckets, for example ``bucket_of_8``.
+BUCKET = "bucket_of_"
+LEAST_BUCKETS = 8
+ROWS_PER_BUCKET = 500_000  # in the first batch, which leaves each bucket room to grow
 
-def range_buckets(width: int) -> BucketRule:
-    """Bucket rule ``floor(key / width)`` for one integer key.
-
-    Records changed together usually have neighbouring ids (recent records),
-    so a batch of changes touches few ranges.
-    """
-    return BucketRule("range", width)
 
+def _stored(spark: SparkSession, root: str) -> DataFrame | None:
+    """The partitioned table at ``root``, bucket column included, if there is one."""
+    fs, path = _fs(spark, root)
+    return spark.read.parquet(root) if fs.exists(path) and fs.listStatus(path) else None
 
-def _parts(spark: SparkSession, path: str, name: str) -> dict[str, str]:
-    """Folders ``<name>=<value>`` under ``path``, by value."""
-    fs, jpath = _fs(spark, path)
-    found = [f.getPath().getName() for f in fs.listStatus(jpath) if f.isDirectory()]
-    return {f.split("=", 1)[1]: f"{path}/{f}" for f in found if f.startswith(f"{name}=")}
 
-
-def _layout(spark: SparkSession, root: str) -> tuple[BucketRule | None, dict[int, str]]:
-    """The table's bucket rule (none before the first write) and the current folder of every bucket."""
-    rule, latest = None, {}
-    for version in reversed(_versions(spark, root)):
-        path = _version_path(root, version)
-        if not _committed(spark, path):
-            continue
-        for text, folder in _parts(spark, path, RULE).items():
-            if rule is not None and rule != BucketRule.parse(text):
-                return rule, latest
-            rule = BucketRule.parse(text)
-            for bucket, files in _parts(spark, folder, BUCKET).items():
-                latest.setdefault(int(bucket), files)
-    return rule, latest
-
-
-def _next_rule(stored: BucketRule | None, wanted: BucketRule | None, table: DataFrame, batch: DataFrame) -> BucketRule:
-    """The rule to write a batch under: the caller's, else the table's own while its buckets are small enough."""
-    if wanted is not None:
-        if stored not in (None, wanted):
-            raise ValueError(f"table is bucketed as {stored.text()}, not {wanted.text()}")
-        return wanted
-    if stored is not None and stored.kind != "hash":
-        return stored
-    needed = max(1, -(-(table.count() + batch.count()) // ROWS_PER_BUCKET))
-    if stored is None:
-        return hash_buckets(needed)
-    return stored if needed <= 2 * stored.size else hash_buckets(2 * needed)
-
-
-def _read_buckets(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+def _bucket_column(table: DataFrame) -> str:
+    return next(c for c in table.columns if c.startswith(BUCKET))
 
 
 def read_bucketed(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The current rows of the bucketed table at ``root`` (empty when none)."""
-    return _read_buckets(spark, list(_layout(spark, root)[1].values()), schema)
+    """The current rows of the upserted table at ``root`` (empty when there is none)."""
+    if _stored(spark, root) is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(root).select(*[f.name for f in schema])
 
 
 def upsert_bucketed(
-    batch: DataFrame,
-    root: str,
-    keys: Sequence[str],
-    buckets: BucketRule | None = None,
-    order: Sequence[str] | None = None,
+    batch: DataFrame, root: str, keys: Sequence[str], buckets: int | None = None, order: Sequence[str] | None = None
 ) -> DataFrame:
-    """Upsert ``batch`` into the bucketed table at ``root``, rewriting only touched buckets.
-
-    The merge rules are those of :func:`merge_batch`. The touched bucket
-    numbers (at most one per bucket) are read back to choose the folders to
-    rewrite; the new bucket contents are written as one new version, which
-    readers use only once its write has committed. ``buckets`` fixes the bucket
-    rule and must be that of an existing table; without it, keys are hashed into
-    as many buckets as the table's size asks for, and a table that has outgrown
-    them is rewritten whole. Returns the current table.
+    """Upsert ``batch`` into the partitioned table at ``root``, rewriting only the buckets it touches.
+
+    The merge rules are those of :func:`merge_batch`. The batch and the merged buckets
+    are first written aside, so the batch is computed once and a failure before the last
+    step leaves the table as it was. The merged buckets then replace the table's own by Spark's
+    dynamic partition overwrite. ``buckets`` is the number of buckets of a new table, by default chosen by the size
+    of its first batch; an existing table keeps its number. Returns the current table.
     """
-    spark = batch.sparkSession
-    keys = list(keys)
-    stored, current = _layout(spark, root)
-    table = _read_buckets(spark, list(current.values()), batch.schema)
-    rule = _next_rule(stored, buckets, table, batch)
-    tagged = batch.withColumn(BUCKET, rule(keys))
-    touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
-    if not touched:
-        return table
-    if rule == stored:
-        table = _read_buckets(spark, [current[b] for b in touched if b in current], batch.schema)
-    merged = merge_batch(table.withColumn(BUCKET, rule(keys)), tagged, keys, order)
-    versions = _versions(spark, root)
-    path = _version_path(root, (versions[-1] + 1) if versions else 1)
-    # Rebalancing on the bucket groups each bucket's rows for its folder, and
-    # lets adaptive execution split a bucket that holds a large share of the
-    # rows over several writer tasks instead of one.
-    laid_out = merged.hint("rebalance", BUCKET).withColumn(RULE, F.lit(rule.text()))
-    laid_out.write.partitionBy(RULE, BUCKET).mode("errorifexists").parquet(path)
+    spark, keys = batch.sparkSession, list(keys)
+    stage = work_dir(spark, "upsert")
+    counted = Observation()
+    batch.observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(f"{stage}/batch")
+    rows = counted.get["rows"]
+    if not rows:
+        return read_bucketed(spark, root, batch.schema)
+    stored = _stored(spark, root)
+    bucket = _bucket_column(stored) if stored is not None else f"{BUCKET}{buckets or max(LEAST_BUCKETS, rows // ROWS_PER_BUCKET)}"
+    number = F.pmod(F.xxhash64(*keys), F.lit(int(bucket.removeprefix(BUCKET)))).cast("int")
+    merged = staged = spark.read.schema(batch.schema).parquet(f"{stage}/batch").withColumn(bucket, number)
+    if stored is not None:
+        touched = [r[0] for r in staged.select(bucket).distinct().collect()]  # at most one row per bucket
+        merged = merge_batch(stored.where(F.col(bucket).isin(touched)).select(*staged.columns), staged, keys, order)
+    elif order is not None:
+        merged = latest_per_key(staged, keys, order).select(*staged.columns)
+    # Rebalancing on the bucket groups the rows of each folder, and splits a large bucket over several tasks.
+    merged.hint("rebalance", bucket).write.parquet(f"{stage}/merged")
+    ready = spark.read.parquet(f"{stage}/merged")
+    ready.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(bucket).parquet(root)
     return read_bucketed(spark, root, batch.schema)
 
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -50,27 +49,20 @@ def stream_upsert(
     keys: Sequence[str],
     order: Sequence[str] | None = None,
     max_files_per_trigger: int | None = None,
-    buckets=None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Consume everything available at ``source_path`` and upsert it into ``target_root``.
 
     Each micro-batch is decoded and merged by ``keys``; with ``order`` the
     greatest order tuple wins per key, so the result does not depend on how
-    the input is split into micro-batches. The target is a bucketed table,
-    so a micro-batch rewrites only the key buckets it touches; ``buckets``
-    fixes the rule, else the first micro-batch's size chooses a hash bucket
-    count. Returns the target table.
+    the input is split into micro-batches. The target is partitioned by a hash of
+    the key, so a micro-batch rewrites only the buckets it touches (see
+    :func:`~tidewater.sinks.tables.upsert_bucketed` for ``buckets``). Returns the target table.
     """
     schema = _decoded_schema(spark, source_path, decode)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # The decoded micro-batch is read several times by the merge (bucket
-        # choice, touched buckets, the write); keep it for the merge only.
-        decoded = decode(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            upsert_bucketed(decoded, target_root, keys, buckets, order)
-        finally:
-            decoded.unpersist()
+        upsert_bucketed(decode(batch), target_root, keys, buckets, order)
 
     query = (
         _source(spark, source_path, max_files_per_trigger)
