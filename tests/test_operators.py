@@ -13,13 +13,15 @@ from tidewater.operators.lookups import attach_labels, left_lookup, scalar_looku
 from tidewater.operators.ordering import dense_row_number, latest_per_key, ordered_page, prefix_offsets
 
 
-def test_ordered_labels_keep_order_and_repeats(spark):
+@pytest.mark.parametrize("few", [None, True, False])
+def test_ordered_labels_keep_order_and_repeats(spark, few):
     rows = spark.createDataFrame(
-        [(1, [3, 99, 1, 3]), (2, []), (3, None), (4, [99])], "id int, codes array<int>"
+        [(1, [3, 99, 1, 3]), (2, []), (3, None), (4, [99]), (5, [None, 7, 1])], "id int, codes array<int>"
     )
-    dim = spark.createDataFrame([(1, "a"), (3, "c")], "code int, label string")
-    got = dict(attach_labels(rows, "id", "codes", dim, "code", "label", ";", "labels").select("id", "labels").collect())
-    assert got == {1: "c;a;c", 2: "", 3: "", 4: ""}
+    dim = spark.createDataFrame([(1, "a"), (3, "c"), (7, "y"), (7, "x"), (7, None), (None, "n")], "code int, label string")
+    got = dict(attach_labels(rows, "id", "codes", dim, "code", "label", ";", "labels", few).select("id", "labels").collect())
+    assert got == {1: "c;a;c", 2: "", 3: "", 4: "", 5: "x;y;a"}
+    assert {r["labels"] for r in attach_labels(rows, "id", "codes", dim.limit(0), "code", "label", ";", "labels", few).collect()} == {""}
 
 
 def test_left_lookup_multiplies_and_keeps_unmatched(spark):

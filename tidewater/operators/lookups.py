@@ -20,6 +20,9 @@ BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 # Largest row count of a broadcast dimension (lookups carry a key and a few labels).
 BROADCAST_MAX_ROWS = 1_000_000
 
+# Largest dimension held as one map value, which is searched entry by entry.
+MAP_MAX_ROWS = 1_000
+
 
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of ``df`` in bytes, if available."""
@@ -90,36 +93,10 @@ def multiply_by(
     return df.join(small_side(keys, small), key == F.col(f"{prefix}__key"), "left").drop(f"{prefix}__key")
 
 
-def labels_in_order(
-    df: DataFrame,
-    row_key: str,
-    codes: str,
-    dim: DataFrame,
-    dim_code: str,
-    dim_label: str,
-    sep: str,
-    out: str,
-    small: bool | None = None,
-) -> DataFrame:
-    """Labels of the integer array ``codes`` joined by ``sep``, in array order.
-
-    Unknown codes vanish and repeats stay; a code with several dimension rows
-    gives all their labels. NULL, empty or wholly unmatched arrays give
-    ``''``. Returns ``(row_key, out)`` with one row per ``row_key`` that had
-    at least one code; the caller left-joins it back and fills ``''``.
-    """
-    exploded = df.select(row_key, F.posexplode(codes).alias("__pos", "__code"))
-    labels = dim.select(F.col(dim_code).alias("__code"), F.col(dim_label).alias("__label"))
-    matched = exploded.join(small_side(labels, small), "__code")
-    return matched.groupBy(row_key).agg(
-        F.array_join(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("__pos", "__label"))),
-                lambda s: s["__label"],
-            ),
-            sep,
-        ).alias(out)
-    )
+def labels_by_code(dim: DataFrame, dim_code: str, dim_label: str) -> DataFrame:
+    """``code, labels``: the sorted labels of every code, so that a code listed twice keeps both."""
+    labels = F.array_sort(F.collect_list(dim_label)).alias("labels")
+    return dim.where(F.col(dim_code).isNotNull()).groupBy(F.col(dim_code).alias("code")).agg(labels)
 
 
 def attach_labels(
@@ -131,11 +108,27 @@ def attach_labels(
     dim_label: str,
     sep: str,
     out: str,
-    small: bool | None = None,
+    few: bool | None = None,
 ) -> DataFrame:
-    """``df`` plus column ``out`` from :func:`labels_in_order` (``''`` when none)."""
-    decoded = labels_in_order(df, row_key, codes, dim, dim_code, dim_label, sep, out, small)
-    return df.join(decoded, row_key, "left").withColumn(out, F.coalesce(F.col(out), F.lit("")))
+    """``df`` plus column ``out``: the labels of the integer array ``codes`` joined by ``sep``, in array order.
+
+    Unknown codes vanish and repeats stay; a code with several dimension rows
+    gives all their labels. NULL, empty or wholly unmatched arrays give ``''``.
+
+    A dimension of at most ``MAP_MAX_ROWS`` rows becomes a single map value, and the arrays are decoded in
+    place: no row of ``df`` is copied or joined. ``few`` passes an earlier proof of that. A larger
+    dimension is joined to the exploded codes, and the labels are joined back by ``row_key``.
+    """
+    labels = labels_by_code(dim, dim_code, dim_label)
+    if is_small(dim, max_rows=MAP_MAX_ROWS) if few is None else few:
+        known = labels.agg(F.map_from_entries(F.collect_list(F.struct("code", "labels")))).scalar()
+        mapped = df.withColumn("__known", known)
+        found = F.flatten(F.transform(codes, lambda c: F.coalesce(F.try_element_at("__known", c), F.array().cast("array<string>"))))
+        return mapped.withColumn(out, F.coalesce(F.array_join(found, sep), F.lit(""))).drop("__known")
+    exploded = df.select(row_key, F.posexplode(codes).alias("pos", "code"))
+    matched = exploded.join(labels, "code").groupBy(row_key).agg(F.array_sort(F.collect_list(F.struct("pos", "labels"))).alias("found"))
+    joined = matched.select(row_key, F.array_join(F.flatten("found.labels"), sep).alias(out))
+    return df.join(joined, row_key, "left").withColumn(out, F.coalesce(F.col(out), F.lit("")))
 
 
 def scalar_lookup(
