@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,7 +75,8 @@ def deleted_records_sync(spark: SparkSession, root: str) -> DataFrame:
         recorded = read_table(spark, root, table).join(active, "source", "left_semi")
         return follow_extracts(recorded, openings(recorded))
 
-    earlier, later = full("recorded_replies"), full("later_replies")
+    with ThreadPoolExecutor(2) as pool:
+        earlier, later = pool.map(full, ("recorded_replies", "later_replies"))
     warehouse = work_dir(spark, "deleted_records")
     landed = replace_table(earlier.envelopes(), f"{warehouse}/landed")
     deleted = replace_table(deleted_records(earlier, later), f"{warehouse}/deleted")

@@ -9,6 +9,7 @@ folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -165,15 +166,24 @@ def publish_landed_crm(spark: SparkSession, root: str, warehouse: str) -> None:
 
 
 def replicate_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Run the CRM, sales and workspace replications, publish the CRM models of
-    raw tables landed whole, and return the control rows with their sync times
-    folded from the runs' logs."""
+    """Run the CRM, sales and workspace replications side by side, publish the CRM
+    models of raw tables landed whole, and return the control rows with their sync
+    times folded from the runs' logs."""
+    configure(spark)
     warehouse = work_dir(spark, "replication")
-    _, crm_log = run_crm(spark, root, f"{warehouse}/crm")
-    publish_landed_crm(spark, root, f"{warehouse}/crm")
-    sales_log = run_sales(spark, root, f"{warehouse}/sales")
-    ws_log = run_workspace(spark, root, f"{warehouse}/workspace")
-    log = crm_log.unionByName(sales_log).unionByName(ws_log)
+
+    def crm_run() -> DataFrame:
+        _, log = run_crm(spark, root, f"{warehouse}/crm")
+        publish_landed_crm(spark, root, f"{warehouse}/crm")
+        return log
+
+    with ThreadPoolExecutor() as pool:
+        runs = [
+            pool.submit(crm_run),
+            pool.submit(run_sales, spark, root, f"{warehouse}/sales"),
+            pool.submit(run_workspace, spark, root, f"{warehouse}/workspace"),
+        ]
+    log = reduce(DataFrame.unionByName, [run.result() for run in runs])
     return replication.log_sync_state(read_table(spark, root, "sync_config"), log)
 
 

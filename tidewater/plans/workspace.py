@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.json import json_object, json_text
 from tidewater.functions.properties import PropertyIndex, decode
 from tidewater.operators.envelope import successful
-from tidewater.operators.hierarchy import resolve_roots
+from tidewater.operators.hierarchy import family_totals, resolve_roots
 from tidewater.operators.ordering import one_per_key
 from tidewater.operators.projection import DOC, STORED, parsed
 from tidewater.session import configure, read_table
@@ -199,6 +199,28 @@ def task_hierarchy_roots(spark: SparkSession, root: str) -> DataFrame:
     return task_roots(workspace_tasks(spark, root))
 
 
+
+def progress(tasks: DataFrame) -> DataFrame:
+    """Progress of every task including everything below it, by the first parent of each task."""
+    is_open = ~F.coalesce("done", F.lit(False))
+    effort = F.col("estimate").cast("long")
+    rows = tasks.select(
+        "page_id",
+        F.try_element_at("parent_ids", F.lit(1)).alias("parent_id"),
+        F.lit(1).cast("long").alias("tasks"),
+        F.when(is_open, 0).otherwise(1).cast("long").alias("done_tasks"),
+        effort.alias("estimate"),
+        F.when(is_open, effort).alias("open_estimate"),
+        F.when(is_open, F.col("due")).alias("next_due"),
+    )
+    return family_totals(rows, "page_id", "parent_id", ["tasks", "done_tasks", "estimate", "open_estimate"], ["next_due"])
+
+
+def task_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Progress of every workspace task under ``root``: tasks, finished ones, effort and the next due date."""
+    return progress(workspace_tasks(spark, root))
+
+
 __all__ = [
     "TASK_DATABASE", "WIKI_DATABASE", "tasks", "wiki", "people", "property_catalog", "task_roots",
 ]

@@ -199,11 +199,15 @@ def clustered_write(
     statistics let it skip the others. A hot value spans several files because the
     ranges also split on the later columns. The leading column gets a Parquet
     bloom filter too, so an equality lookup skips row groups whose range merely
-    spans the value. Without ``files``, their number follows the row count.
+    spans the value. Without ``files``, their number follows the row count. The rows are first written
+    aside, so they are computed once.
     """
     spark = df.sparkSession
     *leading, last = cluster_by
-    n = files or max(LEAST_FILES, -(-df.count() // ROWS_PER_FILE))
+    aside, written = work_dir(spark, "clustering"), Observation()
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(aside)
+    df = spark.read.schema(df.schema).parquet(aside)
+    n = files or max(LEAST_FILES, -(-written.get["rows"] // ROWS_PER_FILE))
     bands = max(1, round(n ** (1 / len(cluster_by))))
     order = [F.col(last).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in leading]]
     if leading and bands > 1:

@@ -130,23 +130,19 @@ def list_elements(responses: DataFrame) -> DataFrame:
     """Records of accepted list extracts as variants: ``(run_id, source, id, e)``.
 
     Pages of one ``(run_id, source)`` are ordered by ``page_no``; an element
-    without ``ID`` takes its 0-based row number across the run's pages. The
-    extract's outcome (every page valid) is computed in the same pass as the
-    page-size totals of the row numbering, so each page is parsed twice in
-    all: once for the totals and once for its records.
+    without ``ID`` takes its 0-based row number across the run's pages. Only one
+    small row per page, with its size and validity, is shuffled to number the rows and to judge the
+    extract; the result joins the pages by request, so their contents stay in place as
+    long as it can be broadcast.
     """
     pages = responses.where(F.col("strategy") == "list")
-    doc = _doc(F.col("body"))
-    sized = pages.select(
-        "run_id",
-        "source",
-        "page_no",
-        page_is_valid(F.col("status"), F.col("body"), F.col("strategy")).alias("valid"),
-        F.coalesce(_result_array(doc), F.array().cast("array<variant>")).alias("elements"),
-    ).withColumn("n", F.size("elements"))
+    elements = F.coalesce(_result_array(_doc(F.col("body"))), F.array().cast("array<variant>"))
+    valid = page_is_valid(F.col("status"), F.col("body"), F.col("strategy"))
+    sized = pages.select("request_id", "run_id", "source", "page_no", valid.alias("valid"), F.size(elements).alias("n"))
     placed = prefix_offsets(sized, ["run_id", "source"], "page_no", "n", out="start", all_of="valid")
-    accepted = placed.where(F.col("valid_all"))
-    rows = accepted.select("run_id", "source", "start", F.posexplode("elements").alias("pos", "e"))
+    accepted = placed.where(F.col("valid_all")).select("request_id", "start")
+    rows = pages.select("request_id", "run_id", "source", "body").join(accepted, "request_id")
+    rows = rows.select("run_id", "source", "start", F.posexplode(elements).alias("pos", "e"))
     row_no = (F.col("start") + F.col("pos")).cast("string")
     return rows.select("run_id", "source", F.coalesce(json_text(F.col("e"), "$.ID"), row_no).alias("id"), "e")
 
