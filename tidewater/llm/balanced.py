@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import WordCache, map_texts
+from tidewater.llm.words import WordCache, map_texts, word_tokenizer
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 PLACES = f"{PIECES}, sequence_id long, offset long"
@@ -42,12 +42,8 @@ def _word_ids(tokenizer_json: str) -> WordCache:
     New words are encoded in long runs. A byte-level token stands for as many bytes
     as its name has characters, so the bytes of the words tell where the ids of one end.
     """
-    from tokenizers import Tokenizer, models
-
-    tokenizer, spec = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)
+    tokenizer, spec = word_tokenizer(tokenizer_json), json.loads(tokenizer_json)
     vocab, added = spec["model"]["vocab"], spec["added_tokens"]
-    merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["model"]["merges"]]
-    tokenizer.model = models.BPE(vocab, merges, cache_capacity=0)  # words are cached here instead
     widths = np.zeros(max([*vocab.values(), *(t["id"] for t in added)]) + 1, np.int64)
     widths[list(vocab.values())] = [len(name) for name in vocab]
     widths[[t["id"] for t in added]] = [len(t["content"].encode()) for t in added]

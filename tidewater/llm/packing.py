@@ -19,13 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import WordCache, map_texts, split_words
+from tidewater.llm.words import WordCache, map_texts, split_words, word_tokenizer
 from tidewater.session import work_dir
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACES = f"{PIECES}, sequence_id long, offset long"
 GROUP_PIECES = 16_384
 SEARCH_NODES = 2_000
+RUN_WORDS = 500
+MARK = "\x01"
 
 
 @lru_cache(maxsize=2)
@@ -34,10 +36,10 @@ def _word_ids(tokenizer_json: str) -> WordCache:
 
     Where the tokenizer folds case and always parts punctuation from letters,
     "Word." is encoded as "word" followed by ".", so both forms share the work.
+    New words are encoded in long runs, parted by a mark with an id of its own.
     """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer = word_tokenizer(tokenizer_json)
+    mark = tokenizer.encode(MARK, add_special_tokens=False).ids
     parts = '"Lowercase"' in tokenizer_json and r"|[\\p{N}]|[^\\s\\p{L}\\p{N}]+" in tokenizer_json
 
     def stem_and_tail(word: bytes) -> tuple[bytes, bytes]:
@@ -51,10 +53,18 @@ def _word_ids(tokenizer_json: str) -> WordCache:
         split = [stem_and_tail(w) for w in words]
         known = {x: cache[x] for pair in split for x in pair if x in cache}
         new = list({x for pair in split for x in pair} - known.keys())
-        for start in range(0, len(new), 20_000):
-            part = new[start : start + 20_000]
-            encoded = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded, strict=True))
+        marked = [w for w in new if MARK.encode() in w] if len(mark) == 1 else new
+        plain = [w for w in new if MARK.encode() not in w] if marked is not new else []
+        runs = [[w] for w in marked] + [plain[a : a + RUN_WORDS] for a in range(0, len(plain), RUN_WORDS)]
+        for start in range(0, len(runs), 1_000):
+            part = runs[start : start + 1_000]
+            texts = [f" {MARK} ".encode().join(run).decode("utf-8", "replace") for run in part]
+            for run, found in zip(part, tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+                ids = np.array(found.ids, "<u4")
+                ends = [*(np.flatnonzero(ids == mark[0]) * 4).tolist(), 4 * len(ids)] if len(run) > 1 else [4 * len(ids)]
+                data, at = ids.tobytes(), 0
+                for word, end in zip(run, ends, strict=True):
+                    known[word], at = data[at:end], end + 4
         return (known[stem] + known[tail] for stem, tail in split)
 
     cache = WordCache(compute, 800_000)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Iterator
 from typing import ClassVar
 
@@ -51,6 +52,18 @@ class WordCache(dict):
         return self if len(short) == len(values) else {w: self[w] if w in self else values[w] for w in words}
 
 
+def word_tokenizer(tokenizer_json: str):
+    """A BPE tokenizer that keeps no cache of its own, for callers that cache words themselves."""
+    from tokenizers import Tokenizer, models
+
+    tokenizer, spec = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)["model"]
+    merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["merges"]]
+    options = ("unk_token", "continuing_subword_prefix", "end_of_word_suffix", "fuse_unk", "byte_fallback", "ignore_merges")
+    chosen = {name: spec[name] for name in options if spec.get(name) is not None}
+    tokenizer.model = models.BPE(spec["vocab"], merges, cache_capacity=0, **chosen)
+    return tokenizer
+
+
 def chunks(column: pa.Array, limit: int = 8 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges of a text column that hold about ``limit`` bytes each (one long text stands alone)."""
     start, size = 0, 0
