@@ -105,7 +105,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end
     return map_texts(docs, ["doc_id", "text"], start_task, PIECES)
 
 
-def best_filling(counts: np.ndarray, room: int, nodes: int = SEARCH_NODES) -> list[int]:
+def best_filling(counts: np.ndarray, room: int, nodes: float = SEARCH_NODES) -> list[int]:
     """Lengths to add to a sequence with ``room`` tokens left, wasting as little as the search finds.
 
     ``counts[n]`` is the number of pieces of length ``n`` still unpacked. Fillings
@@ -139,7 +139,7 @@ def best_filling(counts: np.ndarray, room: int, nodes: int = SEARCH_NODES) -> li
     return [size for size, times in best for _ in range(times)]
 
 
-def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def pack_lengths(lengths: np.ndarray, capacity: int, nodes: float = SEARCH_NODES) -> tuple[np.ndarray, np.ndarray]:
     """Sequence number and offset of each piece; every length is between 1 and ``capacity``."""
     order = np.argsort(lengths, kind="stable")
     counts = np.bincount(lengths, minlength=capacity + 1)
@@ -149,7 +149,7 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     for size in range(capacity, 0, -1):
         while counts[size]:
             counts[size] -= 1
-            filling = [size, *best_filling(counts, capacity - size)]
+            filling = [size, *best_filling(counts, capacity - size, nodes)]
             counts[size] += 1
             kinds, times = np.unique(filling, return_counts=True)
             repeat = int((counts[kinds] // times).min())
@@ -165,16 +165,19 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     return sequence, offset
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PIECES) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PIECES, nodes: float = SEARCH_NODES
+) -> DataFrame:
     """Give every piece a sequence and a place in it; sequences hold at most ``capacity`` tokens.
 
     Pieces are dealt by hash into groups of about ``group_pieces``, which are
-    packed on their own: a group leaves about one sequence partly filled.
+    packed on their own: a group leaves about one sequence partly filled. The search for the best
+    filling of a sequence ends after ``nodes`` steps; with ``float("inf")`` it is exhaustive.
     """
     groups = max(1, -(-pieces.count() // group_pieces))
 
     def pack(key: tuple, table: pa.Table) -> pa.Table:
-        sequence, offset = pack_lengths(table.column("length").to_numpy(), capacity)
+        sequence, offset = pack_lengths(table.column("length").to_numpy(), capacity, nodes)
         return (
             table.drop_columns(["pack"])
             .append_column("sequence_id", pa.array(sequence + (key[0].as_py() << 32)))
@@ -185,8 +188,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GRO
     return pieces.withColumn("pack", key).groupBy("pack").applyInArrow(pack, PLACES)
 
 
-def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
-    """Pack whole documents into sequences of at most ``capacity`` tokens.
+def pack_documents(
+    docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 0, nodes: float = SEARCH_NODES
+) -> DataFrame:
+    """Pack whole documents into sequences of at most ``capacity`` tokens (see :func:`pack_pieces` for ``nodes``).
 
     Returns one row per piece: ``doc_id, piece, start, length, ids_crc32,
     sequence_id, offset``. No document gives no row.
@@ -194,4 +199,4 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, e
     spark = docs.sparkSession
     path = f"{work_dir(spark, 'pieces')}"
     token_pieces(docs, tokenizer_json, capacity, end_id).write.parquet(path)
-    return pack_pieces(spark.read.parquet(path), capacity)
+    return pack_pieces(spark.read.parquet(path), capacity, nodes=nodes)
