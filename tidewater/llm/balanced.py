@@ -27,6 +27,7 @@ PLACES = f"{PIECES}, sequence_id long, offset long"
 GROUP_BYTES = 16 << 20  # text bytes packed together, on average
 GROUP_DOCS = 16_384
 RUN_WORDS = 500
+RUNS_AT_ONCE = 40
 
 # A token never spans a space that a visible character follows: it can only begin there.
 WORD_START = re.compile(r"(?= \S)")
@@ -52,8 +53,8 @@ def _word_ids(tokenizer_json: str) -> WordCache:
         # A word without a space before it would grow together with the one before, so it stands alone.
         later = [w for w in words if w[0] == " "]
         runs = [[w] for w in words if w[0] != " "] + [later[a : a + RUN_WORDS] for a in range(0, len(later), RUN_WORDS)]
-        for a in range(0, len(runs), 1_000):
-            part = runs[a : a + 1_000]
+        for a in range(0, len(runs), RUNS_AT_ONCE):
+            part = runs[a : a + RUNS_AT_ONCE]
             encoded = tokenizer.encode_batch_fast(["".join(run) for run in part], add_special_tokens=False)
             for run, found in zip(part, encoded, strict=True):
                 ids = np.array(found.ids, "<u4")

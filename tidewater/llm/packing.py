@@ -27,6 +27,7 @@ PLACES = f"{PIECES}, sequence_id long, offset long"
 GROUP_PIECES = 16_384
 SEARCH_NODES = 2_000
 RUN_WORDS = 500
+RUNS_AT_ONCE = 40
 MARK = "\x01"
 
 
@@ -56,8 +57,8 @@ def _word_ids(tokenizer_json: str) -> WordCache:
         marked = [w for w in new if MARK.encode() in w] if len(mark) == 1 else new
         plain = [w for w in new if MARK.encode() not in w] if marked is not new else []
         runs = [[w] for w in marked] + [plain[a : a + RUN_WORDS] for a in range(0, len(plain), RUN_WORDS)]
-        for start in range(0, len(runs), 1_000):
-            part = runs[start : start + 1_000]
+        for start in range(0, len(runs), RUNS_AT_ONCE):
+            part = runs[start : start + RUNS_AT_ONCE]
             texts = [f" {MARK} ".encode().join(run).decode("utf-8", "replace") for run in part]
             for run, found in zip(part, tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
                 ids = np.array(found.ids, "<u4")
