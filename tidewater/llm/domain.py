@@ -1,54 +1,101 @@
 """Choice of documents that read like a target set, by cross-entropy difference.
 
-Two word bigram models share one vocabulary: one of the target texts, one of the
-whole corpus, its counts scaled to the size of the target so that both are equally
-smooth. A document scores the mean difference of their losses per word: the lower,
-the more it is like the target and unlike the corpus at large.
+Two word bigram models share one vocabulary, all words of the corpus: one of the
+target texts, one of the whole corpus, its counts scaled to the size of the target
+so that both are equally smooth. A document scores the mean difference of their
+losses per word: the lower, the more it is like the target and unlike the corpus
+at large.
+
+Every pair of words that occurs twice has its true count in both models. Only
+common pairs, whose number is bounded, are sent to every task; all others stay in
+a table that grows with the corpus, and the documents' pairs are joined to it.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import flat_words, map_texts
+from tidewater.llm.words import WordCache, flat_words, map_texts
 from tidewater.session import work_dir
 
-WORD_SHARE = 5e-6  # of all words that one must make up to enter the vocabulary: at most 200,000 do
-PAIR_SHARE = 2e-6  # of all word pairs, likewise: at most 500,000 pairs are kept
+WORD_SHARE = 5e-6  # of a set's words: from here on a word has a frequency of its own, others share their mean
+PAIR_SHARE = 2e-6  # of a set's words: from here on a pair is sent to every task, others are joined
 PRIOR = 50.0  # weight of a word's overall frequency against what follows the word before it
-SCORES = "doc_id long, n_words long, target_loss double, corpus_loss double, difference double"
+MODELS = ("target", "corpus")
+MEASURED = "row long, doc_id long, n_words long, target_bits double, corpus_bits double, pairs array<long>"
 
 
 @dataclass
-class MatchedModels:
-    """Losses in bits of two bigram models, target and corpus, over one vocabulary (0: any other word)."""
+class CommonCounts:
+    """What every task knows of both models. Words and pairs go by 64-bit signatures, in ascending order.
+
+    The last column of ``single`` and ``totals`` stands for each rare word.
+    """
 
-    vocabulary: dict[bytes, int]
+    words: np.ndarray
     single: np.ndarray  # by model and word: probability
-    totals: np.ndarray  # by model and word: how often it has a follower
-    pairs: np.ndarray  # sorted codes (first word * size + second)
+    totals: np.ndarray  # by model and word: occurrences
+    pairs: np.ndarray
     counts: np.ndarray  # by model and pair
 
-    def losses(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Loss of every word under both models; ``starts`` are positions without a word before."""
-        if not len(ids):
-            return np.zeros((2, 0))
-        before = np.concatenate([[0], ids[:-1]])
-        code = before * self.single.shape[1] + ids
-        at = np.minimum(np.searchsorted(self.pairs, code), max(len(self.pairs) - 1, 0))
-        seen = self.counts[:, at] * (self.pairs[at] == code) if len(self.pairs) else 0.0
-        single = self.single[:, ids]
+    def places(self, words: np.ndarray) -> np.ndarray:
+        """Position of every word; that of rare words is the last."""
+        return _places(self.words, words)
+
+    def bits(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Loss of every word under both models, by common pairs only; all pairs; and which of them aren't common.
+
+        ``starts`` are positions without a word before.
+        """
+        place = self.places(words)
+        before = np.concatenate([place[:1], place[:-1]])
+        pairs = pair_signatures(np.concatenate([words[:1], words[:-1]]), words)
+        known = _places(self.pairs, pairs)
+        rare = known == len(self.pairs)
+        rare[starts] = False
+        seen = np.hstack([self.counts, np.zeros((2, 1))])[:, known]
+        single = self.single[:, place]
         p = (seen + PRIOR * single) / (self.totals[:, before] + PRIOR)
         p[:, starts] = single[:, starts]
-        return -np.log2(p)
+        return -np.log2(p), pairs, rare
+
+
+@dataclass
+class MatchedModels:
+    """Counts that every task knows, and a table of the bits that each other pair saves (``pair, target, corpus``)."""
+
+    common: CommonCounts
+    rare_pairs: DataFrame
+
+
+def _places(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Positions in a sorted array, or its length for what it lacks."""
+    at = np.searchsorted(known, wanted)
+    found = np.append(known, 0)[at] == wanted
+    return np.where(found & (at < len(known)), at, len(known))
+
+
+def _word_signatures() -> Callable[[list[bytes]], np.ndarray]:
+    cache = WordCache(lambda words: map(xxhash.xxh3_64_intdigest, words))
+
+    def signatures(words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(cache.table(set(words)).__getitem__, words), np.uint64, len(words)).view(np.int64)
+
+    return signatures
+
+
+def pair_signatures(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Signatures of word pairs; their order counts."""
+    turned = first.view(np.uint64)
+    return ((turned << np.uint64(1) | turned >> np.uint64(63)) ^ second.view(np.uint64)).view(np.int64)
 
 
 def _written(table: DataFrame, name: str) -> DataFrame:
@@ -57,94 +104,131 @@ def _written(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
-def _word_counts(docs: DataFrame) -> DataFrame:
-    def start_task():
-        def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            counts = Counter(flat_words(batch.column(0).to_pylist())[0])
-            yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+def _counted(sets: tuple[DataFrame, DataFrame], start_task: Callable, keys: str) -> DataFrame:
+    """Counts ``target`` and ``corpus`` by the key columns that ``start_task`` finds in texts."""
+    names = [k.split()[0] for k in keys.split(", ")]
+    parts = []
+    for own, docs in zip(MODELS, sets, strict=True):
+        found = map_texts(docs, ["text"], start_task, f"{keys}, n long")
+        parts.append(found.select(*names, *[(F.col("n") if m == own else F.lit(0).cast("long")).alias(m) for m in MODELS]))
+    return parts[0].union(parts[1]).groupBy(*names).agg(*[F.sum(m).alias(m) for m in MODELS])
 
-        return work
 
-    return map_texts(docs, ["text"], start_task, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def _count_words():
+    signatures = _word_signatures()
 
+    def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        word, n = np.unique(signatures(flat_words(batch.column(0).to_pylist())[0]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n.astype(np.int64))], ["word", "n"])
 
-def _ids(words: list[bytes], vocabulary: dict[bytes, int]) -> np.ndarray:
-    return np.fromiter(map(vocabulary.get, words, repeat(0)), np.int64, len(words))
+    return work
 
 
-def _pair_counts(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    size = len(vocabulary) + 1
+def _pair_counter(shared) -> Callable:
+    """Counts pairs, with the place of the second word and whether the first one is rare."""
 
     def start_task():
-        vocabulary = shared.value
+        common, signatures = shared.value, _word_signatures()
 
         def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             words, counts = flat_words(batch.column(0).to_pylist())
-            ids = _ids(words, vocabulary)
-            code = ids[:-1] * size + ids[1:]
+            ids = signatures(words)
             inside = np.ones(len(ids), bool)
-            inside[np.cumsum(counts)[counts > 0] - 1] = False
-            pair, n = np.unique(code[inside[:-1]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n.astype(np.int64))], ["pair", "n"])
+            inside[(np.cumsum(counts) - counts)[counts > 0]] = False
+            second = np.flatnonzero(inside)
+            pair, at, n = np.unique(pair_signatures(ids[second - 1], ids[second]), return_index=True, return_counts=True)
+            place = common.places(ids[second[at]]).astype(np.int32)
+            after_rare = common.places(ids[second[at] - 1]) == len(common.words)
+            columns = [pa.array(pair), pa.array(place), pa.array(after_rare), pa.array(n.astype(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["pair", "place", "after_rare", "n"])
 
         return work
 
-    return map_texts(docs, ["text"], start_task, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-
+    return start_task
 
-def fit(target: DataFrame, corpus: DataFrame) -> MatchedModels:
-    """Count words and pairs of all texts of both sets; rare ones are left to the rest class.
 
-    What is kept of the corpus is bounded by the two shares above, whatever its
-    size. Null and blank texts count for nothing.
-    """
-    words = _written(_word_counts(corpus), "words")
-    total = words.agg(F.sum("n")).first()[0] or 0
-    common = words.where(F.col("n") >= max(2.0, total * WORD_SHARE)).toArrow()
-    vocabulary = {w: i + 1 for i, w in enumerate(sorted(common["word"].to_pylist()))}
-    size = len(vocabulary) + 1
-    shared_pairs, sums = [], []
-    for docs in (target, corpus):
-        pairs = _written(_pair_counts(docs, vocabulary), "pairs")
-        first, second = F.floor(F.col("pair") / size), F.col("pair") % size
-        n = pairs.agg(F.sum("n")).first()[0] or 0
-        by_first, by_second = np.zeros(size), np.zeros(size)
-        for column, sums_of in ((first, by_first), (second, by_second)):
-            table = pairs.groupBy(column.cast("long").alias("w")).agg(F.sum("n").alias("n")).toArrow()
-            sums_of[table["w"].to_numpy()] = table["n"].to_numpy()
-        kept = pairs.where(F.col("n") >= max(2.0, n * PAIR_SHARE)).toArrow()
-        shared_pairs.append(dict(zip(kept["pair"].to_pylist(), kept["n"].to_pylist(), strict=True)))
-        sums.append((n, by_first, by_second))
-    scale = np.array([1.0, min(1.0, sums[0][0] / max(sums[1][0], 1))])
-    codes = np.array(sorted(shared_pairs[0].keys() | shared_pairs[1].keys()), np.int64)
-    counts = np.array([[p.get(c, 0) for c in codes.tolist()] for p in shared_pairs]).reshape(2, -1) * scale[:, None]
-    followed = np.stack([s[1] for s in sums]) * scale[:, None]
-    single = np.stack([s[2] for s in sums]) * scale[:, None] + 0.5
-    return MatchedModels(vocabulary, single / single.sum(axis=1, keepdims=True), followed, codes, counts)
+def _at_least(sizes: np.ndarray, share: float):
+    """Whether a count reaches a share of its set, and two."""
+    return F.greatest(*[(F.col(m) >= max(2.0, float(n) * share)).cast("int") for m, n in zip(MODELS, sizes, strict=True)]) == 1
 
 
-def score(docs: DataFrame, models: MatchedModels) -> DataFrame:
-    """``doc_id, n_words, target_loss, corpus_loss, difference`` (bits per word) of every document.
+def fit(target: DataFrame, corpus: DataFrame) -> MatchedModels:
+    """Count words and pairs of all texts of both sets.
 
-    The losses of a text without words are null.
+    Pairs that occur once in each set at most say nothing and are left out. Null and
+    blank texts count for nothing.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    spark = corpus.sparkSession
+    words = _written(_counted((target, corpus), _count_words, "word long"), "words")
+    sums = [F.coalesce(F.sum(m), F.lit(0)) for m in MODELS]
+    sizes = np.array(words.agg(*sums).first(), np.float64)
+    is_common = _at_least(sizes, WORD_SHARE)
+    known = words.where(is_common).orderBy("word").toArrow()
+    *rest, distinct = words.where(~is_common).agg(*sums, F.count("*")).first()
+    scale = np.array([1.0, min(1.0, max(sizes[0], 1) / max(sizes[1], 1))])
+    totals = np.stack([np.append(known[m].to_numpy(), n / max(distinct, 1)) for m, n in zip(MODELS, rest, strict=True)]) * scale[:, None]
+    single = totals + 0.5 * scale[1]
+    mass = single[:, :-1].sum(axis=1) + single[:, -1] * max(distinct, 1)
+    common = CommonCounts(known["word"].to_numpy(), single / mass[:, None], totals, np.zeros(0, np.int64), np.zeros((2, 0)))
+
+    counter = _pair_counter(spark.sparkContext.broadcast(common))
+    pairs = _counted((target, corpus), counter, "pair long, place int, after_rare boolean")
+    pairs = _written(pairs.where(F.greatest(*MODELS) >= 2), "pairs")
+    is_common = _at_least(sizes, PAIR_SHARE)
+    known = pairs.where(is_common).select("pair", *MODELS).orderBy("pair").toArrow()
+    common.pairs = known["pair"].to_numpy()
+    common.counts = np.stack([known[m].to_numpy() for m in MODELS]) * scale[:, None]
+
+    places = pa.table({"place": np.arange(len(common.words) + 1, dtype=np.int32), **{f"{m}_single": common.single[i] for i, m in enumerate(MODELS)}})
+    saved = []
+    for i, m in enumerate(MODELS):
+        count, rare_total = F.col(m) * float(scale[i]), float(totals[i, -1])
+        # How often a rare word occurs is known on average only, but never less often than the pair.
+        spread = F.when(F.col("after_rare"), F.log2((F.greatest(F.lit(rare_total), count) + PRIOR) / (rare_total + PRIOR))).otherwise(0.0)
+        saved.append((F.log2(1 + count / (PRIOR * F.col(f"{m}_single"))) - spread).alias(m))
+    rare = pairs.where(~is_common).join(F.broadcast(spark.createDataFrame(places)), "place")
+    return MatchedModels(common, rare.select("pair", *saved))
+
+
+def _measured(docs: DataFrame, common: CommonCounts) -> DataFrame:
+    """Losses of every document by what each task knows, and its other pairs. Rows are numbered once and written."""
+    shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def start_task():
-        models = shared.value
+        common, signatures = shared.value, _word_signatures()
+        row = TaskContext.get().partitionId() << 40
 
         def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            nonlocal row
             words, counts = flat_words(batch.column(1).to_pylist())
-            some = counts > 0
-            starts = (np.cumsum(counts) - counts)[some]
-            losses = models.losses(_ids(words, models.vocabulary), starts)
-            means = np.full((2, len(counts)), np.nan)
+            ends, some = np.cumsum(counts), counts > 0
+            starts = (ends - counts)[some]
+            bits = np.zeros((2, len(counts)))
+            pairs, offsets = np.zeros(0, np.int64), np.zeros(len(counts) + 1, np.int32)
             if len(starts):
-                means[:, some] = np.add.reduceat(losses, starts, axis=1) / counts[some]
-            columns = [pa.array(x, pa.float64(), mask=~some) for x in (*means, means[0] - means[1])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts), *columns], [x.split()[0] for x in SCORES.split(", ")])
+                losses, pairs, rare = common.bits(signatures(words), starts)
+                bits[:, some] = np.add.reduceat(losses, starts, axis=1)
+                offsets[1:] = np.cumsum(rare)[np.maximum(ends - 1, 0)] * (ends > 0)
+                pairs = pairs[rare]
+            columns = [pa.array(np.arange(row, row + len(counts))), batch.column(0), pa.array(counts), *map(pa.array, bits)]
+            row += len(counts)
+            columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(pairs)))
+            yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in MEASURED.split(", ")])
 
         return work
 
-    return map_texts(docs, ["doc_id", "text"], start_task, SCORES)
+    return _written(map_texts(docs, [F.col("doc_id").cast("long"), "text"], start_task, MEASURED), "measured")
+
+
+def score(docs: DataFrame, models: MatchedModels) -> DataFrame:
+    """``doc_id, n_words, target_loss, corpus_loss, difference`` (bits per word) of every document.
+
+    The losses of a text without words are null. Repeated and null ids keep a row each.
+    """
+    measured = _measured(docs, models.common)
+    pairs = measured.select("row", F.explode("pairs").alias("pair"))
+    saved = pairs.join(models.rare_pairs, "pair").groupBy("row").agg(*[F.sum(m).alias(m) for m in MODELS])
+    words = F.nullif("n_words", F.lit(0))
+    losses = [((F.col(f"{m}_bits") - F.coalesce(m, F.lit(0.0))) / words).alias(f"{m}_loss") for m in MODELS]
+    found = measured.drop("pairs").join(saved, "row", "left").select("doc_id", "n_words", *losses)
+    return found.withColumn("difference", F.col("target_loss") - F.col("corpus_loss"))
