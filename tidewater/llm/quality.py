@@ -22,7 +22,6 @@ from tidewater.llm.words import map_texts, split_words
 SYMBOLS = b"#*$%&|<>"
 CLASSES = ("lower", "upper", "digit", "punctuation", "symbol", "other")
 COMMON_WORDS = 40  # per language
-COMMON_SHARE = 0.02  # of a language's documents in one batch that a word must be in to be counted
 MIN_CLASS_CHARS, MIN_COMMON_WORDS = 100, 60  # a shorter text isn't judged by the measure
 MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 0.2, 0.45
 CHECKS = (
@@ -96,14 +95,13 @@ class References:
 def references(docs: DataFrame, common_words: int = COMMON_WORDS) -> References:
     """Average every document of each language; rows without language, text or word are left out.
 
-    A word that less than 2 % of a language's documents in a batch hold isn't
-    counted there; words common enough to be a reference are in far more.
+    Every word counts. Each task then keeps only its own top words of a language, so
+    that a common language is no hot group.
     """
 
     def start_task():
         def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             shares: dict[tuple[str, bytes], float] = {}
-            held: Counter = Counter()
             sizes: Counter = Counter()
             for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 words = split_words(text)
@@ -111,14 +109,12 @@ def references(docs: DataFrame, common_words: int = COMMON_WORDS) -> References:
                     continue
                 sizes[lang] += 1
                 for word, n in Counter(words).items():
-                    held[lang, word] += 1
                     shares[lang, word] = shares.get((lang, word), 0) + n / len(words)
                 classes = class_counts(text)
                 for name, n in zip(CLASSES, classes / classes.sum(), strict=True):
                     key = (lang, b" " + name.encode())
                     shares[key] = shares.get(key, 0) + float(n)
-                    held[key] += 1
-            rows = [(k, w, n) for (k, w), n in shares.items() if held[k, w] >= COMMON_SHARE * sizes[k]]
+            rows = [(k, w, n) for (k, w), n in shares.items()]
             rows += [(k, b"", float(n)) for k, n in sizes.items()]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["lang", "word", "share"])
@@ -127,12 +123,15 @@ def references(docs: DataFrame, common_words: int = COMMON_WORDS) -> References:
 
     sums = map_texts(docs, ["lang", "text"], start_task, "lang string, word binary, share double")
     sums = sums.groupBy("lang", "word").agg(F.sum("share").alias("share"))
-    total = F.expr("max(if(word = x'', share, null)) over (partition by lang)")
-    place = F.expr("row_number() over (partition by lang, substring(word, 1, 1) = x'20' order by share desc, word)")
-    top = sums.withColumn("docs", total).where("word != x''").withColumn("place", place).where(F.col("place") <= common_words)
+    # Words, character classes (they begin with a space) and the number of documents (the empty word) are ranked apart.
+    place = F.expr("row_number() over (partition by lang, word = x'', substring(word, 1, 1) = x'20' order by share desc, word)")
+    top = sums.withColumn("place", place).where(F.col("place") <= common_words)
     found: dict[str, dict[bytes, float]] = {}
     for row in top.collect():
-        found.setdefault(row["lang"], {})[bytes(row["word"])] = row["share"] / row["docs"]
+        found.setdefault(row["lang"], {})[bytes(row["word"])] = row["share"]
+    for shares_of in found.values():
+        docs_of = shares_of.pop(b"")
+        shares_of.update({w: share / docs_of for w, share in shares_of.items()})
     languages = sorted(found)
     words = {w: i for i, w in enumerate(sorted({w for k in languages for w in found[k] if w[:1] != b" "}))}
     classes = np.array([[found[k].get(b" " + c.encode(), 0) for c in CLASSES] for k in languages]).reshape(-1, len(CLASSES))
