@@ -8,7 +8,8 @@ at large.
 
 Every pair of words that occurs twice has its true count in both models. Only
 common pairs, whose number is bounded, are sent to every task; all others stay in
-a table that grows with the corpus, and the documents' pairs are joined to it.
+a table that grows with the corpus. Both its counts and the documents' pairs are
+dealt over buckets by signature, so that a bucket meets its own pairs only.
 """
 
 from __future__ import annotations
@@ -18,19 +19,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import WordCache, flat_words, map_texts
+from tidewater.llm.words import map_texts
 from tidewater.session import work_dir
 
 WORD_SHARE = 5e-6  # of a set's words: from here on a word has a frequency of its own, others share their mean
-PAIR_SHARE = 2e-6  # of a set's words: from here on a pair is sent to every task, others are joined
+PAIR_SHARE = 2e-6  # of a set's words: from here on a pair is sent to every task, others are looked up in their bucket
 PRIOR = 50.0  # weight of a word's overall frequency against what follows the word before it
+BUCKET_WORDS = 4_000_000  # words of the corpus for each bucket of pairs
+PLACE_BITS = 19  # enough for all common words of two sets
 MODELS = ("target", "corpus")
-MEASURED = "row long, doc_id long, n_words long, target_bits double, corpus_bits double, pairs array<long>"
+COUNTED = "bucket int, of_target boolean, pairs array<long>, counts array<int>"
+# A document's own row has its bits so far; a bucket's row has pairs, and which rows after ``row`` they are of.
+MEASURED = "bucket int, row long, doc_id long, n_words long, target_bits double, corpus_bits double, pairs array<long>, after array<int>"
+PARTS = "row long, doc_id long, n_words long, target_bits double, corpus_bits double"
 
 
 @dataclass
@@ -43,59 +50,84 @@ class CommonCounts:
     words: np.ndarray
     single: np.ndarray  # by model and word: probability
     totals: np.ndarray  # by model and word: occurrences
+    scale: np.ndarray  # by model: weight of a count
     pairs: np.ndarray
     counts: np.ndarray  # by model and pair
 
-    def places(self, words: np.ndarray) -> np.ndarray:
-        """Position of every word; that of rare words is the last."""
-        return _places(self.words, words)
+    def pair_signatures(self, words: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Every word with the one before it: bits of both, the word's place, and whether the one before is rare."""
+        own = words.view(np.uint64)
+        before = np.concatenate([own[:1], own[:-1]])
+        mixed = ((before << np.uint64(1) | before >> np.uint64(63)) ^ own) >> np.uint64(PLACE_BITS + 1) << np.uint64(PLACE_BITS + 1)
+        after_rare = np.concatenate([place[:1], place[:-1]]) == len(self.words)
+        return (mixed | (place.astype(np.uint64) << np.uint64(1)) | after_rare.astype(np.uint64)).view(np.int64)
 
     def bits(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Loss of every word under both models, by common pairs only; all pairs; and which of them aren't common.
 
         ``starts`` are positions without a word before.
         """
-        place = self.places(words)
-        before = np.concatenate([place[:1], place[:-1]])
-        pairs = pair_signatures(np.concatenate([words[:1], words[:-1]]), words)
-        known = _places(self.pairs, pairs)
+        place = places(self.words, words)
+        pairs = self.pair_signatures(words, place)
+        known = places(self.pairs, pairs)
         rare = known == len(self.pairs)
         rare[starts] = False
         seen = np.hstack([self.counts, np.zeros((2, 1))])[:, known]
         single = self.single[:, place]
-        p = (seen + PRIOR * single) / (self.totals[:, before] + PRIOR)
+        p = (seen + PRIOR * single) / (self.totals[:, np.concatenate([place[:1], place[:-1]])] + PRIOR)
         p[:, starts] = single[:, starts]
         return -np.log2(p), pairs, rare
 
+    def saved_bits(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """What the counts of pairs take off the loss without them, by model and pair."""
+        seen = counts * self.scale[:, None]
+        rare_total = self.totals[:, -1:]
+        # How often a rare word occurs is known on average only, but never less often than the pair.
+        spread = np.where(pairs & 1, np.log2((np.maximum(rare_total, seen) + PRIOR) / (rare_total + PRIOR)), 0)
+        return np.log2(1 + seen / (PRIOR * self.single[:, pairs >> 1 & (1 << PLACE_BITS) - 1])) - spread
+
 
 @dataclass
 class MatchedModels:
-    """Counts that every task knows, and a table of the bits that each other pair saves (``pair, target, corpus``)."""
+    """Counts that every task knows, and a table of all other pairs (``bucket, pair, target, corpus``)."""
 
     common: CommonCounts
     rare_pairs: DataFrame
+    buckets: int
 
 
-def _places(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+def places(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Positions in a sorted array, or its length for what it lacks."""
     at = np.searchsorted(known, wanted)
     found = np.append(known, 0)[at] == wanted
     return np.where(found & (at < len(known)), at, len(known))
 
 
-def _word_signatures() -> Callable[[list[bytes]], np.ndarray]:
-    cache = WordCache(lambda words: map(xxhash.xxh3_64_intdigest, words))
+def word_signatures(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of all words of several texts, split at ASCII white space, and the number of words of each text."""
+    split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    words, text = split.flatten(), pc.list_parent_indices(split).to_numpy()
+    coded = words.dictionary_encode()
+    known = [w.encode() for w in coded.dictionary.to_pylist()]
+    signatures = np.fromiter(map(xxhash.xxh3_64_intdigest, known), np.uint64, len(known)).view(np.int64)
+    some = pc.binary_length(words).to_numpy() > 0
+    return signatures[coded.indices.to_numpy()[some]], np.bincount(text[some], minlength=len(texts)).astype(np.int64)
+
+
+def _dealt(pairs: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order of pairs by bucket, the buckets that have any, and where each begins and the last one ends."""
+    bucket = ((pairs.view(np.uint64) >> np.uint64(33)) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    own, starts = np.unique(bucket[order], return_index=True)
+    return order, own, np.append(starts, len(pairs)).astype(np.int32)
 
-    def signatures(words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(cache.table(set(words)).__getitem__, words), np.uint64, len(words)).view(np.int64)
 
-    return signatures
+def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
-def pair_signatures(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Signatures of word pairs; their order counts."""
-    turned = first.view(np.uint64)
-    return ((turned << np.uint64(1) | turned >> np.uint64(63)) ^ second.view(np.uint64)).view(np.int64)
+def _flat(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
 
 def _written(table: DataFrame, name: str) -> DataFrame:
@@ -104,47 +136,53 @@ def _written(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
-def _counted(sets: tuple[DataFrame, DataFrame], start_task: Callable, keys: str) -> DataFrame:
-    """Counts ``target`` and ``corpus`` by the key columns that ``start_task`` finds in texts."""
-    names = [k.split()[0] for k in keys.split(", ")]
-    parts = []
-    for own, docs in zip(MODELS, sets, strict=True):
-        found = map_texts(docs, ["text"], start_task, f"{keys}, n long")
-        parts.append(found.select(*names, *[(F.col("n") if m == own else F.lit(0).cast("long")).alias(m) for m in MODELS]))
-    return parts[0].union(parts[1]).groupBy(*names).agg(*[F.sum(m).alias(m) for m in MODELS])
-
-
 def _count_words():
-    signatures = _word_signatures()
-
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        word, n = np.unique(signatures(flat_words(batch.column(0).to_pylist())[0]), return_counts=True)
+        word, n = np.unique(word_signatures(batch.column(0))[0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n.astype(np.int64))], ["word", "n"])
 
     return work
 
 
-def _pair_counter(shared) -> Callable:
-    """Counts pairs, with the place of the second word and whether the first one is rare."""
+def _word_counts(target: DataFrame, corpus: DataFrame) -> DataFrame:
+    parts = []
+    for own, docs in zip(MODELS, (target, corpus), strict=True):
+        found = map_texts(docs, ["text"], _count_words, "word long, n long")
+        parts.append(found.select("word", *[(F.col("n") if m == own else F.lit(0).cast("long")).alias(m) for m in MODELS]))
+    return parts[0].union(parts[1]).groupBy("word").agg(*[F.sum(m).alias(m) for m in MODELS])
 
-    def start_task():
-        common, signatures = shared.value, _word_signatures()
 
-        def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            words, counts = flat_words(batch.column(0).to_pylist())
-            ids = signatures(words)
-            inside = np.ones(len(ids), bool)
-            inside[(np.cumsum(counts) - counts)[counts > 0]] = False
-            second = np.flatnonzero(inside)
-            pair, at, n = np.unique(pair_signatures(ids[second - 1], ids[second]), return_index=True, return_counts=True)
-            place = common.places(ids[second[at]]).astype(np.int32)
-            after_rare = common.places(ids[second[at] - 1]) == len(common.words)
-            columns = [pa.array(pair), pa.array(place), pa.array(after_rare), pa.array(n.astype(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, ["pair", "place", "after_rare", "n"])
+def _pair_counts(target: DataFrame, corpus: DataFrame, common: CommonCounts, buckets: int) -> DataFrame:
+    """True counts of all pairs that occur twice in a set."""
+    shared = corpus.sparkSession.sparkContext.broadcast(common)
 
-        return work
+    def counter(of_target: bool) -> Callable:
+        def start_task():
+            common = shared.value
+
+            def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+                words, counts = word_signatures(batch.column(0))
+                inside = np.ones(len(words), bool)
+                inside[(np.cumsum(counts) - counts)[counts > 0]] = False
+                pairs, n = np.unique(common.pair_signatures(words, places(common.words, words))[inside], return_counts=True)
+                order, own, offsets = _dealt(pairs, buckets)
+                columns = [pa.array(own), pa.array([of_target] * len(own), pa.bool_()), _lists(offsets, pairs[order]), _lists(offsets, n[order].astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in COUNTED.split(", ")])
+
+            return work
 
-    return start_task
+        return start_task
+
+    def add_up(key: tuple, parts: pa.Table) -> pa.Table:
+        pairs, n = _flat(parts["pairs"]), _flat(parts["counts"])
+        of_target = np.repeat(parts["of_target"].to_numpy(), pc.list_value_length(parts["pairs"]).to_numpy())
+        pairs, at = np.unique(pairs, return_inverse=True)
+        sums = [np.bincount(at, n * chosen, len(pairs)).astype(np.int64) for chosen in (of_target, ~of_target)]
+        kept = np.maximum(*sums) > 1
+        return pa.table({"bucket": np.full(kept.sum(), key[0].as_py(), np.int32), "pair": pairs[kept], **{m: x[kept] for m, x in zip(MODELS, sums, strict=True)}})
+
+    found = map_texts(target, ["text"], counter(True), COUNTED).union(map_texts(corpus, ["text"], counter(False), COUNTED))
+    return found.groupBy("bucket").applyInArrow(add_up, "bucket int, pair long, target long, corpus long")
 
 
 def _at_least(sizes: np.ndarray, share: float):
@@ -158,8 +196,7 @@ def fit(target: DataFrame, corpus: DataFrame) -> MatchedModels:
     Pairs that occur once in each set at most say nothing and are left out. Null and
     blank texts count for nothing.
     """
-    spark = corpus.sparkSession
-    words = _written(_counted((target, corpus), _count_words, "word long"), "words")
+    words = _written(_word_counts(target, corpus), "words")
     sums = [F.coalesce(F.sum(m), F.lit(0)) for m in MODELS]
     sizes = np.array(words.agg(*sums).first(), np.float64)
     is_common = _at_least(sizes, WORD_SHARE)
@@ -169,66 +206,70 @@ def fit(target: DataFrame, corpus: DataFrame) -> MatchedModels:
     totals = np.stack([np.append(known[m].to_numpy(), n / max(distinct, 1)) for m, n in zip(MODELS, rest, strict=True)]) * scale[:, None]
     single = totals + 0.5 * scale[1]
     mass = single[:, :-1].sum(axis=1) + single[:, -1] * max(distinct, 1)
-    common = CommonCounts(known["word"].to_numpy(), single / mass[:, None], totals, np.zeros(0, np.int64), np.zeros((2, 0)))
+    common = CommonCounts(known["word"].to_numpy(), single / mass[:, None], totals, scale, np.zeros(0, np.int64), np.zeros((2, 0)))
 
-    counter = _pair_counter(spark.sparkContext.broadcast(common))
-    pairs = _counted((target, corpus), counter, "pair long, place int, after_rare boolean")
-    pairs = _written(pairs.where(F.greatest(*MODELS) >= 2), "pairs")
+    buckets = int(sizes.sum() // BUCKET_WORDS) + 1
+    pairs = _written(_pair_counts(target, corpus, common, buckets), "pairs")
     is_common = _at_least(sizes, PAIR_SHARE)
     known = pairs.where(is_common).select("pair", *MODELS).orderBy("pair").toArrow()
     common.pairs = known["pair"].to_numpy()
     common.counts = np.stack([known[m].to_numpy() for m in MODELS]) * scale[:, None]
+    return MatchedModels(common, pairs.where(~is_common), buckets)
 
-    places = pa.table({"place": np.arange(len(common.words) + 1, dtype=np.int32), **{f"{m}_single": common.single[i] for i, m in enumerate(MODELS)}})
-    saved = []
-    for i, m in enumerate(MODELS):
-        count, rare_total = F.col(m) * float(scale[i]), float(totals[i, -1])
-        # How often a rare word occurs is known on average only, but never less often than the pair.
-        spread = F.when(F.col("after_rare"), F.log2((F.greatest(F.lit(rare_total), count) + PRIOR) / (rare_total + PRIOR))).otherwise(0.0)
-        saved.append((F.log2(1 + count / (PRIOR * F.col(f"{m}_single"))) - spread).alias(m))
-    rare = pairs.where(~is_common).join(F.broadcast(spark.createDataFrame(places)), "place")
-    return MatchedModels(common, rare.select("pair", *saved))
 
+def score(docs: DataFrame, models: MatchedModels) -> DataFrame:
+    """``doc_id, n_words, target_loss, corpus_loss, difference`` (bits per word) of every document.
 
-def _measured(docs: DataFrame, common: CommonCounts) -> DataFrame:
-    """Losses of every document by what each task knows, and its other pairs. Rows are numbered once and written."""
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+    The losses of a text without words are null. Repeated and null ids keep a row each.
+    """
+    shared, buckets = docs.sparkSession.sparkContext.broadcast(models.common), models.buckets
 
     def start_task():
-        common, signatures = shared.value, _word_signatures()
+        common = shared.value
         row = TaskContext.get().partitionId() << 40
 
         def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             nonlocal row
-            words, counts = flat_words(batch.column(1).to_pylist())
-            ends, some = np.cumsum(counts), counts > 0
-            starts = (ends - counts)[some]
-            bits = np.zeros((2, len(counts)))
-            pairs, offsets = np.zeros(0, np.int64), np.zeros(len(counts) + 1, np.int32)
-            if len(starts):
-                losses, pairs, rare = common.bits(signatures(words), starts)
+            words, counts = word_signatures(batch.column(1))
+            some, n = counts > 0, len(counts)
+            bits, pairs, text = np.zeros((2, n)), np.zeros(0, np.int64), np.zeros(0, np.int32)
+            if len(words):
+                starts = (np.cumsum(counts) - counts)[some]
+                losses, pairs, rare = common.bits(words, starts)
                 bits[:, some] = np.add.reduceat(losses, starts, axis=1)
-                offsets[1:] = np.cumsum(rare)[np.maximum(ends - 1, 0)] * (ends > 0)
-                pairs = pairs[rare]
-            columns = [pa.array(np.arange(row, row + len(counts))), batch.column(0), pa.array(counts), *map(pa.array, bits)]
-            row += len(counts)
-            columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(pairs)))
-            yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in MEASURED.split(", ")])
+                pairs, text = pairs[rare], np.repeat(np.arange(n, dtype=np.int32), counts)[rare]
+            rows = np.arange(row, row + n)
+            names = [x.split()[0] for x in MEASURED.split(", ")]
+            none = [pa.nulls(n, pa.list_(k)) for k in (pa.int64(), pa.int32())]
+            yield pa.RecordBatch.from_arrays([pa.array((rows % buckets).astype(np.int32)), pa.array(rows), batch.column(0), pa.array(counts), *map(pa.array, bits), *none], names)
+            order, own, offsets = _dealt(pairs, buckets)
+            none = [pa.nulls(len(own), k) for k in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.full(len(own), row)), *none, _lists(offsets, pairs[order]), _lists(offsets, text[order])], names)
+            row += n
 
         return work
 
-    return _written(map_texts(docs, [F.col("doc_id").cast("long"), "text"], start_task, MEASURED), "measured")
-
-
-def score(docs: DataFrame, models: MatchedModels) -> DataFrame:
-    """``doc_id, n_words, target_loss, corpus_loss, difference`` (bits per word) of every document.
-
-    The losses of a text without words are null. Repeated and null ids keep a row each.
-    """
-    measured = _measured(docs, models.common)
-    pairs = measured.select("row", F.explode("pairs").alias("pair"))
-    saved = pairs.join(models.rare_pairs, "pair").groupBy("row").agg(*[F.sum(m).alias(m) for m in MODELS])
-    words = F.nullif("n_words", F.lit(0))
-    losses = [((F.col(f"{m}_bits") - F.coalesce(m, F.lit(0.0))) / words).alias(f"{m}_loss") for m in MODELS]
-    found = measured.drop("pairs").join(saved, "row", "left").select("doc_id", "n_words", *losses)
-    return found.withColumn("difference", F.col("target_loss") - F.col("corpus_loss"))
+    def look_up(found: pa.Table, known: pa.Table) -> pa.Table:
+        """The documents' own rows, and what the pairs of this bucket take off each document's bits."""
+        common = shared.value
+        names = [x.split()[0] for x in PARTS.split(", ")]
+        own = found.filter(pc.is_valid(found["n_words"])).select(names)
+        dealt = found.filter(pc.is_null(found["n_words"]))
+        if not len(dealt) or not len(known):
+            return own
+        pairs, order = _flat(dealt["pairs"]), np.argsort(known["pair"].to_numpy())
+        at = places(known["pair"].to_numpy()[order], pairs)
+        hit = at < len(order)
+        row = (np.repeat(dealt["row"].to_numpy(), pc.list_value_length(dealt["pairs"]).to_numpy()) + _flat(dealt["after"]))[hit]
+        counts = np.stack([known[m].to_numpy()[order][at[hit]] for m in MODELS])
+        saved = common.saved_bits(pairs[hit], counts)
+        row, nth = np.unique(row, return_inverse=True)
+        none = pa.nulls(len(row), pa.int64())
+        less = pa.table([pa.array(row), none, none, *[pa.array(-np.bincount(nth, x, len(row))) for x in saved]], names)
+        return pa.concat_tables([own, less.cast(own.schema)])
+
+    measured = map_texts(docs, [F.col("doc_id").cast("long"), "text"], start_task, MEASURED)
+    parts = measured.groupBy("bucket").cogroup(models.rare_pairs.groupBy("bucket")).applyInArrow(look_up, PARTS)
+    whole = parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), *[F.sum(f"{m}_bits").alias(m) for m in MODELS])
+    losses = [(F.col(m) / F.nullif("n_words", F.lit(0))).alias(f"{m}_loss") for m in MODELS]
+    return whole.select("doc_id", "n_words", *losses).withColumn("difference", F.col("target_loss") - F.col("corpus_loss"))
