@@ -18,11 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import work_dir
+
 SAMPLE_ROWS = 2_000
 CELLS = 48
 BLOCK_ROWS = 8_192
 LEAF_ROWS = 256
 FANOUT = 12
+NO_SCORE = np.iinfo(np.int64).min
 
 
 def centres(points: np.ndarray, most: int) -> np.ndarray:
@@ -64,10 +67,15 @@ def cover_tree(points: np.ndarray, rows: np.ndarray | None = None, centre: int =
 class BlockSearch:
     """Best ``k`` rows of one block for every query, found by walking both trees."""
 
-    def __init__(self, queries: np.ndarray, query_ids: np.ndarray, floor: np.ndarray, data: np.ndarray, ids: np.ndarray, k: int):
-        self.queries, self.query_ids, self.data, self.ids, self.k = queries, query_ids, data, ids, k
+    def __init__(self, queries: np.ndarray, query_rows: np.ndarray, floor: np.ndarray, data: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int):
+        self.query_rows, self.rows, self.ids, self.k = query_rows, rows, ids, k
         self.floor = floor.astype(np.float64)  # a k-th score already known to be reached
-        self.scores = np.full((len(queries), k), -np.inf)
+        self.scores = np.full((len(queries), k), NO_SCORE)
+        self.exact = (queries, data)
+        queries, data = queries.astype(np.float64), data.astype(np.float64)
+        # Products of floats are exact below this size, and faster than those of integers.
+        if np.linalg.norm(queries, axis=1).max() * np.linalg.norm(data, axis=1).max() < 2**52:
+            self.exact = (queries, data)
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
         self.walk(cover_tree(queries), cover_tree(data))
 
@@ -76,7 +84,7 @@ class BlockSearch:
         return float(q.centre @ d.centre + q.radius * np.linalg.norm(d.centre) + d.radius * np.linalg.norm(q.centre) + q.radius * d.radius)
 
     def walk(self, q: Node, d: Node) -> None:
-        worst = np.maximum(self.scores[q.rows, -1], self.floor[q.rows]).min()
+        worst = np.maximum(np.where(self.scores[q.rows, -1] == NO_SCORE, -np.inf, self.scores[q.rows, -1]), self.floor[q.rows]).min()
         if self.bound(q, d) < worst - 1e-6 * abs(worst):
             return
         if not q.children and not d.children:
@@ -90,20 +98,20 @@ class BlockSearch:
 
     def compare(self, q: np.ndarray, d: np.ndarray) -> None:
         """Scores of all pairs of two leaves; equal scores go to the smaller id."""
-        scores = self.queries[q] @ self.data[d].T
+        scores = (self.exact[0][q] @ self.exact[1][d].T).astype(np.int64)
         ids = np.broadcast_to(self.ids[d], scores.shape)
-        scores = np.where(ids == self.query_ids[q, None], -np.inf, scores)
+        scores[self.rows[d] == self.query_rows[q, None]] = NO_SCORE
         scores, ids = np.hstack([self.scores[q], scores]), np.hstack([self.found[q], ids])
-        order = np.lexsort((ids, -scores), axis=1)[:, : self.k]
+        order = np.lexsort((ids, ~scores), axis=1)[:, : self.k]
         self.scores[q], self.found[q] = np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
 
 
-def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Vectors as rows of floats, which hold these integers exactly; short ones end in zeros."""
+def _matrix(column: pa.Array | pa.ChunkedArray, width: int, kind: type = np.float64) -> np.ndarray:
+    """Vectors as rows of numbers; short ones end in zeros."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     sizes, values = np.diff(column.offsets.to_numpy()), column.flatten().to_numpy()
-    out = np.zeros((len(sizes), width))
+    out = np.zeros((len(sizes), width), kind)
     out[np.repeat(np.arange(len(sizes)), sizes), np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = values
     return out
 
@@ -112,17 +120,21 @@ def top_k(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     """The ``k`` rows with the highest inner product for every row that meets ``is_query``.
 
     ``vectors`` has ``vec_id`` and an integer array ``vec``. Returns ``query_id, rank,
-    vec_id, score``; equal scores go to the smaller id, a row is no match for its
-    own id, and with fewer than ``k`` others all are returned. Rows without id or
-    vector take no part, and missing trailing components count as zero.
+    vec_id, score``; equal scores go to the smaller id, a row is no match for
+    itself, and with fewer than ``k`` others all are returned. Rows without id or
+    vector take no part, and missing trailing components count as zero. Rows that
+    share an id are queries and matches of their own.
     """
     sc = vectors.sparkSession.sparkContext
-    rows = vectors.where("vec_id is not null and size(vec) > 0").select("vec_id", "vec")
+    folder = work_dir(vectors.sparkSession, "vectors")
+    rows = vectors.where("vec_id is not null and size(vec) > 0").select("vec_id", "vec", F.coalesce(is_query, F.lit(False)).alias("is_query"))
+    rows.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = vectors.sparkSession.read.parquet(folder)
     width = rows.agg(F.max(F.size("vec"))).first()[0]
     schema = "query_id long, rank int, vec_id long, score long"
     if width is None:
         return rows.sparkSession.createDataFrame([], schema)
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toArrow()
+    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("vec_id", "vec").toArrow()
     known, known_ids = _matrix(sample["vec"], width), sample["vec_id"].to_numpy()
     middle = known[centres(known, CELLS)]
     shared = sc.broadcast((known, known_ids, middle))
@@ -133,9 +145,9 @@ def top_k(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
             points = _matrix(batch.column(1), width)
             cell = nearest_centre(points, middle)
             away = np.linalg.norm(points - middle[cell], axis=1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell.astype(np.int32)), pa.array(away)], ["vec_id", "vec", "cell", "away"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell.astype(np.int32)), pa.array(away)], ["vec_id", "vec", "row", "cell", "away"])
 
-    placed = rows.mapInArrow(place, "vec_id long, vec array<long>, cell int, away double")
+    placed = rows.select("vec_id", "vec", "row").mapInArrow(place, "vec_id long, vec array<long>, row long, cell int, away double")
     cells = placed.groupBy("cell").agg(F.max("away").alias("radius"), F.count("*").alias("n")).collect()
     radius = np.full(len(middle), -1.0)
     parts = np.ones(len(middle), np.int64)
@@ -153,25 +165,27 @@ def top_k(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
             reach = (radius >= 0) & (bounds >= (floor - 1e-6 * np.abs(np.where(np.isfinite(floor), floor, 0)))[:, None])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(floor), pa.array([np.flatnonzero(r).astype(np.int32) for r in reach], pa.list_(pa.int32()))],
-                ["vec_id", "vec", "floor", "cells"],
+                ["vec_id", "vec", "row", "floor", "cells"],
             )
 
     blocks_of = F.element_at(F.array(*[F.lit(int(p)) for p in parts]), F.col("cell") + 1)
-    data = placed.select("vec_id", "vec", "cell", F.pmod(F.xxhash64("vec_id"), blocks_of).cast("int").alias("part"))
-    aimed = rows.where(is_query).mapInArrow(aim, "vec_id long, vec array<long>, floor double, cells array<int>")
-    aimed = aimed.select("vec_id", "vec", "floor", F.explode("cells").alias("cell"))
+    data = placed.select("vec_id", "vec", "row", "cell", F.pmod(F.xxhash64("row"), blocks_of).cast("int").alias("part"))
+    aimed = rows.where("is_query").select("vec_id", "vec", "row").mapInArrow(aim, "vec_id long, vec array<long>, row long, floor double, cells array<int>")
+    aimed = aimed.select("vec_id", "vec", "row", "floor", F.explode("cells").alias("cell"))
     aimed = aimed.select("*", F.explode(F.sequence(F.lit(0), blocks_of.cast("int") - 1)).alias("part"))
 
     def search(queries: pa.Table, block: pa.Table) -> pa.Table:
-        out = {"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0, np.int64)}
+        out = {name: np.zeros(0, np.int64) for name in ("row", "query_id", "vec_id", "score")}
         if len(queries) and len(block):
-            ids = queries["vec_id"].to_numpy()
-            found = BlockSearch(_matrix(queries["vec"], width), ids, queries["floor"].to_numpy(), _matrix(block["vec"], width), block["vec_id"].to_numpy(), k)
-            some = np.isfinite(found.scores)
-            out = {"query_id": np.repeat(ids, some.sum(axis=1)), "vec_id": found.found[some], "score": found.scores[some].astype(np.int64)}
+            own, ids = queries["row"].to_numpy(), queries["vec_id"].to_numpy()
+            points, others = _matrix(queries["vec"], width, np.int64), _matrix(block["vec"], width, np.int64)
+            found = BlockSearch(points, own, queries["floor"].to_numpy(), others, block["row"].to_numpy(), block["vec_id"].to_numpy(), k)
+            some = found.scores != NO_SCORE
+            n = some.sum(axis=1)
+            out = {"row": np.repeat(own, n), "query_id": np.repeat(ids, n), "vec_id": found.found[some], "score": found.scores[some]}
         return pa.table(out)
 
     by = ("cell", "part")
-    matches = aimed.groupBy(*by).cogroup(data.groupBy(*by)).applyInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    matches = aimed.groupBy(*by).cogroup(data.groupBy(*by)).applyInArrow(search, "row long, query_id long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
     return matches.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
