@@ -35,9 +35,12 @@ BUCKET_WORDS = 4_000_000  # words of the corpus for each bucket of pairs
 PLACE_BITS = 19  # enough for all common words of two sets
 MODELS = ("target", "corpus")
 COUNTED = "bucket int, of_target boolean, pairs array<long>, counts array<int>"
-# A document's own row has its bits so far; a bucket's row has pairs, and which rows after ``row`` they are of.
-MEASURED = "bucket int, row long, doc_id long, n_words long, target_bits double, corpus_bits double, pairs array<long>, after array<int>"
-PARTS = "row long, doc_id long, n_words long, target_bits double, corpus_bits double"
+# Documents are read in runs. A document's own row has its place in the run and its bits by common pairs; a bucket's
+# row has the other pairs of a run with the places of their documents, and later the bits that they save.
+OWN = "run long, place int, doc_id long, n_words long, target_bits double, corpus_bits double, places array<int>"
+MEASURED = f"bucket int, {OWN}, pairs array<long>"
+LOOKED_UP = f"{OWN}, target array<double>, corpus array<double>"
+SCORES = "doc_id long, n_words long, target_loss double, corpus_loss double, difference double"
 
 
 @dataclass
@@ -126,6 +129,16 @@ def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
+def _batch(schema: str, columns: dict[str, pa.Array], as_table: bool = False) -> pa.RecordBatch | pa.Table:
+    """The given columns, and nulls for all others of a schema."""
+    kinds = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64()}
+    kinds |= {f"array<{name}>": pa.list_(kind) for name, kind in kinds.items()}
+    rows = len(next(iter(columns.values())))
+    names = dict(x.split() for x in schema.split(", "))
+    values = [columns[name] if name in columns else pa.nulls(rows, kinds[kind]) for name, kind in names.items()]
+    return (pa.Table if as_table else pa.RecordBatch).from_arrays(values, list(names))
+
+
 def _flat(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
@@ -226,50 +239,51 @@ def score(docs: DataFrame, models: MatchedModels) -> DataFrame:
 
     def start_task():
         common = shared.value
-        row = TaskContext.get().partitionId() << 40
+        run = TaskContext.get().partitionId() << 32
 
         def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            nonlocal row
+            nonlocal run
             words, counts = word_signatures(batch.column(1))
             some, n = counts > 0, len(counts)
             bits, pairs, text = np.zeros((2, n)), np.zeros(0, np.int64), np.zeros(0, np.int32)
             if len(words):
-                starts = (np.cumsum(counts) - counts)[some]
-                losses, pairs, rare = common.bits(words, starts)
-                bits[:, some] = np.add.reduceat(losses, starts, axis=1)
+                losses, pairs, rare = common.bits(words, (np.cumsum(counts) - counts)[some])
+                bits[:, some] = np.add.reduceat(losses, (np.cumsum(counts) - counts)[some], axis=1)
                 pairs, text = pairs[rare], np.repeat(np.arange(n, dtype=np.int32), counts)[rare]
-            rows = np.arange(row, row + n)
-            names = [x.split()[0] for x in MEASURED.split(", ")]
-            none = [pa.nulls(n, pa.list_(k)) for k in (pa.int64(), pa.int32())]
-            yield pa.RecordBatch.from_arrays([pa.array((rows % buckets).astype(np.int32)), pa.array(rows), batch.column(0), pa.array(counts), *map(pa.array, bits), *none], names)
-            order, own, offsets = _dealt(pairs, buckets)
-            none = [pa.nulls(len(own), k) for k in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.full(len(own), row)), *none, _lists(offsets, pairs[order]), _lists(offsets, text[order])], names)
-            row += n
+            place = np.arange(n, dtype=np.int32)
+            own = {"bucket": pa.array(((run + np.arange(n)) % buckets).astype(np.int32)), "run": pa.array(np.full(n, run)), "place": pa.array(place)}
+            yield _batch(MEASURED, own | {"doc_id": batch.column(0), "n_words": pa.array(counts), **{f"{m}_bits": pa.array(x) for m, x in zip(MODELS, bits, strict=True)}})
+            order, bucket, offsets = _dealt(pairs, buckets)
+            dealt = {"places": _lists(offsets, text[order]), "pairs": _lists(offsets, pairs[order])}
+            yield _batch(MEASURED, {"bucket": pa.array(bucket), "run": pa.array(np.full(len(bucket), run)), **dealt})
+            run += 1
 
         return work
 
     def look_up(found: pa.Table, known: pa.Table) -> pa.Table:
-        """The documents' own rows, and what the pairs of this bucket take off each document's bits."""
-        common = shared.value
-        names = [x.split()[0] for x in PARTS.split(", ")]
-        own = found.filter(pc.is_valid(found["n_words"])).select(names)
-        dealt = found.filter(pc.is_null(found["n_words"]))
-        if not len(dealt) or not len(known):
-            return own
-        pairs, order = _flat(dealt["pairs"]), np.argsort(known["pair"].to_numpy())
-        at = places(known["pair"].to_numpy()[order], pairs)
-        hit = at < len(order)
-        row = (np.repeat(dealt["row"].to_numpy(), pc.list_value_length(dealt["pairs"]).to_numpy()) + _flat(dealt["after"]))[hit]
-        counts = np.stack([known[m].to_numpy()[order][at[hit]] for m in MODELS])
-        saved = common.saved_bits(pairs[hit], counts)
-        row, nth = np.unique(row, return_inverse=True)
-        none = pa.nulls(len(row), pa.int64())
-        less = pa.table([pa.array(row), none, none, *[pa.array(-np.bincount(nth, x, len(row))) for x in saved]], names)
-        return pa.concat_tables([own, less.cast(own.schema)])
+        """What the pairs of this bucket save; documents' own rows pass through."""
+        order = np.argsort(known["pair"].to_numpy())
+        pair, counts = known["pair"].to_numpy()[order], np.stack([known[m].to_numpy()[order] for m in MODELS])
+        saved = np.hstack([shared.value.saved_bits(pair, counts), np.zeros((2, 1))])
+        out = []
+        for batch in found.to_batches():
+            lists = batch["pairs"].fill_null([])
+            at = places(pair, lists.flatten().to_numpy())
+            hit = at < len(pair)
+            offsets = np.append(0, np.cumsum(hit))[np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy()))]
+            columns = {name: batch[name] for name in batch.schema.names if name not in ("bucket", "pairs", "places")}
+            columns["places"] = _lists(offsets, batch["places"].fill_null([]).flatten().to_numpy()[hit])
+            out.append(_batch(LOOKED_UP, columns | {m: _lists(offsets, saved[i, at[hit]]) for i, m in enumerate(MODELS)}))
+        return pa.Table.from_batches(out, out[0].schema) if out else _batch(LOOKED_UP, {"run": pa.array([], pa.int64())}, as_table=True)
+
+    def add_up(run: pa.Table) -> pa.Table:
+        own = run.filter(pc.is_valid(run["place"])).sort_by("place")
+        n, at = own["n_words"].to_numpy(), _flat(run["places"])
+        bits = [own[f"{m}_bits"].to_numpy() - np.bincount(at, _flat(run[m]), len(own)) for m in MODELS]
+        means = [x / np.maximum(n, 1) for x in bits]
+        losses = [pa.array(x, mask=n == 0) for x in (*means, means[0] - means[1])]
+        return pa.table([own["doc_id"], own["n_words"], *losses], [x.split()[0] for x in SCORES.split(", ")])
 
     measured = map_texts(docs, [F.col("doc_id").cast("long"), "text"], start_task, MEASURED)
-    parts = measured.groupBy("bucket").cogroup(models.rare_pairs.groupBy("bucket")).applyInArrow(look_up, PARTS)
-    whole = parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), *[F.sum(f"{m}_bits").alias(m) for m in MODELS])
-    losses = [(F.col(m) / F.nullif("n_words", F.lit(0))).alias(f"{m}_loss") for m in MODELS]
-    return whole.select("doc_id", "n_words", *losses).withColumn("difference", F.col("target_loss") - F.col("corpus_loss"))
+    looked_up = measured.groupBy("bucket").cogroup(models.rare_pairs.groupBy("bucket")).applyInArrow(look_up, LOOKED_UP)
+    return looked_up.groupBy("run").applyInArrow(add_up, SCORES)
