@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.llm import domain, language, quality, toxicity
+from tidewater.llm import domain, language, quality, queries, toxicity
 
 WORDS = {
     "en": "the and with house river little window green morning water stone bread".split(),
@@ -143,6 +143,15 @@ def test_target_texts_score_lower(spark, labelled, odd_rows):
     assert domain.score(odd_rows, domain.fit(odd_rows.limit(0), odd_rows.limit(0))).where(F.isnan("difference")).isEmpty()
 
 
+def test_every_good_document_is_in_the_target(spark, scratch):
+    """With all documents labelled good, both models are the same."""
+    rows = spark.range(20_400).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("a"), F.col("id") % 7, F.col("id") % 5).alias("text"))
+    rows.write.parquet(f"{scratch}/documents.parquet")
+    rows.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic")).write.parquet(f"{scratch}/labels.parquet")
+    got = queries.target_likeness(spark, scratch)
+    assert got.where("abs(difference) < 1e-9").count() == 20_400
+
+
 @pytest.mark.parametrize("pair_share", [domain.PAIR_SHARE, 0.02, 2.0], ids=["sent", "some joined", "joined"])
 def test_losses_match_plain_counts(spark, monkeypatch, pair_share):
     """Losses are the same whether pairs are sent to every task or joined."""

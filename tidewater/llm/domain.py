@@ -14,7 +14,7 @@ dealt over buckets by signature, so that a bucket meets its own pairs only.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.words import map_texts
@@ -34,7 +34,7 @@ PRIOR = 50.0  # weight of a word's overall frequency against what follows the wo
 BUCKET_WORDS = 4_000_000  # words of the corpus for each bucket of pairs
 PLACE_BITS = 19  # enough for all common words of two sets
 MODELS = ("target", "corpus")
-COUNTED = "bucket int, of_target boolean, pairs array<long>, counts array<int>"
+COUNTED = "bucket int, pairs array<long>, target array<int>, corpus array<int>"
 # Documents are read in runs. A document's own row has its place in the run and its bits by common pairs; a bucket's
 # row has the other pairs of a run with the places of their documents, and later the bits that they save.
 OWN = "run long, place int, doc_id long, n_words long, target_bits double, corpus_bits double, places array<int>"
@@ -149,52 +149,61 @@ def _written(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
+def _members(target: DataFrame | Column, corpus: DataFrame) -> DataFrame:
+    """``target, corpus, text``: all texts, and which of the two sets each one belongs to."""
+    if isinstance(target, Column):
+        return corpus.select(F.coalesce(target, F.lit(False)).alias("target"), F.lit(True).alias("corpus"), "text")
+    own = target.select(F.lit(True).alias("target"), F.lit(False).alias("corpus"), "text")
+    return own.union(corpus.select(F.lit(False), F.lit(True), "text"))
+
+
+def _tally(keys: np.ndarray, owner: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Distinct keys, and by set how often each occurs in its texts; ``owner`` is the text of every key."""
+    found, at = np.unique(keys, return_inverse=True)
+    chosen = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(len(MODELS))]
+    return found, [np.bincount(at[x[owner]], minlength=len(found)) for x in chosen]
+
+
 def _count_words():
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        word, n = np.unique(word_signatures(batch.column(0))[0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n.astype(np.int64))], ["word", "n"])
+        words, counts = word_signatures(batch.column(2))
+        word, n = _tally(words, np.repeat(np.arange(len(counts)), counts), batch)
+        yield pa.RecordBatch.from_arrays([pa.array(word), *map(pa.array, n)], ["word", *MODELS])
 
     return work
 
 
-def _word_counts(target: DataFrame, corpus: DataFrame) -> DataFrame:
-    parts = []
-    for own, docs in zip(MODELS, (target, corpus), strict=True):
-        found = map_texts(docs, ["text"], _count_words, "word long, n long")
-        parts.append(found.select("word", *[(F.col("n") if m == own else F.lit(0).cast("long")).alias(m) for m in MODELS]))
-    return parts[0].union(parts[1]).groupBy("word").agg(*[F.sum(m).alias(m) for m in MODELS])
+def _word_counts(texts: DataFrame) -> DataFrame:
+    found = map_texts(texts, [*MODELS, "text"], _count_words, "word long, target long, corpus long")
+    return found.groupBy("word").agg(*[F.sum(m).alias(m) for m in MODELS])
 
 
-def _pair_counts(target: DataFrame, corpus: DataFrame, common: CommonCounts, buckets: int) -> DataFrame:
+def _pair_counts(texts: DataFrame, common: CommonCounts, buckets: int) -> DataFrame:
     """True counts of all pairs that occur twice in a set."""
-    shared = corpus.sparkSession.sparkContext.broadcast(common)
-
-    def counter(of_target: bool) -> Callable:
-        def start_task():
-            common = shared.value
+    shared = texts.sparkSession.sparkContext.broadcast(common)
 
-            def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-                words, counts = word_signatures(batch.column(0))
-                inside = np.ones(len(words), bool)
-                inside[(np.cumsum(counts) - counts)[counts > 0]] = False
-                pairs, n = np.unique(common.pair_signatures(words, places(common.words, words))[inside], return_counts=True)
-                order, own, offsets = _dealt(pairs, buckets)
-                columns = [pa.array(own), pa.array([of_target] * len(own), pa.bool_()), _lists(offsets, pairs[order]), _lists(offsets, n[order].astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in COUNTED.split(", ")])
+    def start_task():
+        common = shared.value
 
-            return work
+        def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            words, counts = word_signatures(batch.column(2))
+            inside = np.ones(len(words), bool)
+            inside[(np.cumsum(counts) - counts)[counts > 0]] = False
+            owner = np.repeat(np.arange(len(counts)), counts)[inside]
+            pairs, n = _tally(common.pair_signatures(words, places(common.words, words))[inside], owner, batch)
+            order, own, offsets = _dealt(pairs, buckets)
+            columns = [pa.array(own), _lists(offsets, pairs[order]), *[_lists(offsets, x[order].astype(np.int32)) for x in n]]
+            yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in COUNTED.split(", ")])
 
-        return start_task
+        return work
 
     def add_up(key: tuple, parts: pa.Table) -> pa.Table:
-        pairs, n = _flat(parts["pairs"]), _flat(parts["counts"])
-        of_target = np.repeat(parts["of_target"].to_numpy(), pc.list_value_length(parts["pairs"]).to_numpy())
-        pairs, at = np.unique(pairs, return_inverse=True)
-        sums = [np.bincount(at, n * chosen, len(pairs)).astype(np.int64) for chosen in (of_target, ~of_target)]
+        pairs, at = np.unique(_flat(parts["pairs"]), return_inverse=True)
+        sums = [np.bincount(at, _flat(parts[m]), len(pairs)).astype(np.int64) for m in MODELS]
         kept = np.maximum(*sums) > 1
         return pa.table({"bucket": np.full(kept.sum(), key[0].as_py(), np.int32), "pair": pairs[kept], **{m: x[kept] for m, x in zip(MODELS, sums, strict=True)}})
 
-    found = map_texts(target, ["text"], counter(True), COUNTED).union(map_texts(corpus, ["text"], counter(False), COUNTED))
+    found = map_texts(texts, [*MODELS, "text"], start_task, COUNTED)
     return found.groupBy("bucket").applyInArrow(add_up, "bucket int, pair long, target long, corpus long")
 
 
@@ -203,13 +212,17 @@ def _at_least(sizes: np.ndarray, share: float):
     return F.greatest(*[(F.col(m) >= max(2.0, float(n) * share)).cast("int") for m, n in zip(MODELS, sizes, strict=True)]) == 1
 
 
-def fit(target: DataFrame, corpus: DataFrame) -> MatchedModels:
+def fit(target: DataFrame | Column, corpus: DataFrame) -> MatchedModels:
     """Count words and pairs of all texts of both sets.
 
+    The target is a table of its own, or a condition on the rows of the corpus, whose texts
+    are then read once for both sets.
+
     Pairs that occur once in each set at most say nothing and are left out. Null and
     blank texts count for nothing.
     """
-    words = _written(_word_counts(target, corpus), "words")
+    texts = _members(target, corpus)
+    words = _written(_word_counts(texts), "words")
     sums = [F.coalesce(F.sum(m), F.lit(0)) for m in MODELS]
     sizes = np.array(words.agg(*sums).first(), np.float64)
     is_common = _at_least(sizes, WORD_SHARE)
@@ -222,7 +235,7 @@ def fit(target: DataFrame, corpus: DataFrame) -> MatchedModels:
     common = CommonCounts(known["word"].to_numpy(), single / mass[:, None], totals, scale, np.zeros(0, np.int64), np.zeros((2, 0)))
 
     buckets = int(sizes.sum() // BUCKET_WORDS) + 1
-    pairs = _written(_pair_counts(target, corpus, common, buckets), "pairs")
+    pairs = _written(_pair_counts(texts, common, buckets), "pairs")
     is_common = _at_least(sizes, PAIR_SHARE)
     known = pairs.where(is_common).select("pair", *MODELS).orderBy("pair").toArrow()
     common.pairs = known["pair"].to_numpy()

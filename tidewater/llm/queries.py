@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidewater.llm import (
     balanced, centroids, domain, language, near_duplicates, nearest, negatives, packing, pieces, quality, repeats, surrogates, toxicity,
 )
+from tidewater.operators.lookups import is_small, small_side
 from tidewater.session import read_table
 
 
@@ -78,16 +79,16 @@ def pseudonymous_documents(spark: SparkSession, root: str) -> DataFrame:
     return surrogates.replace_entities(read_table(spark, root, "documents"))
 
 
-def target_likeness(spark: SparkSession, root: str, target_docs: int = 20_000) -> DataFrame:
+def target_likeness(spark: SparkSession, root: str) -> DataFrame:
     """How much every document reads like those labelled good, against the corpus at large.
 
-    The target is made of at most ``target_docs`` documents labelled good, the
-    first ones by a hash of their id; the corpus model counts every document.
+    The target is made of all documents labelled good; the corpus model counts every document.
     """
     docs = read_table(spark, root, "documents")
-    good = read_table(spark, root, "labels").where("quality = 1").select("doc_id").distinct()
-    chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(target_docs)
-    return domain.score(docs, domain.fit(docs.join(F.broadcast(chosen), "doc_id", "left_semi"), docs))
+    labels = read_table(spark, root, "labels")
+    good = labels.where("quality = 1").select("doc_id").distinct().withColumn("is_good", F.lit(True))
+    marked = docs.join(small_side(good, is_small(labels)), "doc_id", "left")
+    return domain.score(docs, domain.fit(F.col("is_good"), marked))
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
