@@ -70,6 +70,15 @@ def test_long_chains_keep_roots_and_totals(spark):
     assert {r["n"]: r["v"] for r in family_totals(edges, "n", "p", ["v"]).collect()} == {i: 1000 - i for i in range(1000)}
 
 
+def test_chains_send_no_table_through_the_driver(spark):
+    edges = spark.createDataFrame([(i, i - 1 if i % 40 else i + 20 if i % 80 else None, 1) for i in range(200)], "n long, p long, v long")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any broadcast fails
+    try:
+        assert resolve_roots(edges, "n", "p").where("root_id IS NULL").count() == 80
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_retention_follows_customers_by_first_month(spark, sf001):
     orders = [r for r in sales.sales_invoices(spark, sf001).collect() if r["id_customer"] is not None and r["time_creation"]]
     months, first = defaultdict(list), {}

@@ -6,6 +6,10 @@ a pointer skips twice as far as in the round before: a chain of length d is
 resolved in about log2(d) rounds of distributed joins. Resolved nodes leave
 the working set. Nodes still unresolved after the bound are on, or lead
 into, a cycle.
+
+Both sides of every join grow with the number of nodes. They are merged from
+shuffled parts on purpose: a side that is just small enough to be broadcast would
+pass through the driver again in every round.
 """
 
 from __future__ import annotations
@@ -35,7 +39,7 @@ def resolve_roots(edges: DataFrame, node: str, parent: str) -> DataFrame:
     folder = work_dir(spark, "roots")
     nodes = edges.select(F.col(node).alias("__n"), F.col(parent).alias("__p"))
     known = nodes.select(F.col("__n").alias("__k"))
-    linked = nodes.join(known, nodes["__p"] == known["__k"], "left")
+    linked = nodes.join(known.hint("merge"), nodes["__p"] == known["__k"], "left")
     is_root = F.col("__k").isNull()
     first = linked.select(
         F.col("__n").alias("n"),
@@ -54,7 +58,7 @@ def resolve_roots(edges: DataFrame, node: str, parent: str) -> DataFrame:
         target = resolved.unionByName(pending).select(
             F.col("n").alias("anc"), F.col("anc").alias("t_anc"), F.col("dist").alias("t_dist"), F.col("done").alias("t_done")
         )
-        jumped = pending.drop("done").join(target, "anc").select(
+        jumped = pending.drop("done").join(target.hint("merge"), "anc").select(
             "n", F.col("t_anc").alias("anc"), (F.col("dist") + F.col("t_dist")).alias("dist"), F.col("t_done").alias("done")
         )
         jumped.write.parquet(f"{folder}/round={step}")
