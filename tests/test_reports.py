@@ -75,6 +75,7 @@ def test_chains_send_no_table_through_the_driver(spark):
     spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any broadcast fails
     try:
         assert resolve_roots(edges, "n", "p").where("root_id IS NULL").count() == 80
+        assert family_totals(edges, "n", "p", ["v"]).count() == 200
     finally:
         spark.conf.unset("spark.sql.maxBroadcastTableSize")
 

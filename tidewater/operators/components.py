@@ -16,7 +16,8 @@ def components(edges: DataFrame) -> DataFrame:
     join at once, and a long chain takes a number of rounds close to the
     logarithm of its length. Rounds are written to the shared folder, so a
     lost executor repeats only the current one, and nothing but the
-    question whether a root has changed comes back to the driver. Links of a node to
+    question whether a root has changed comes back to the driver; joins are merged from
+    shuffled parts, since a broadcast would take a side through it in every round. Links of a node to
     itself only make it known.
     """
     spark = edges.sparkSession
@@ -29,12 +30,12 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         roots = spark.read.parquet(f"{folder}/{step}")
         tops = roots.select(F.col("node").alias("root"), F.col("root").alias("top"))
-        known = roots.join(tops, "root").select("node", "root", "top")
-        behind = links.join(known.select(F.col("node").alias("b"), F.col("top").alias("offer")), "b")
-        offers = behind.groupBy(F.col("a").alias("node")).agg(F.min("offer").alias("offer")).join(known, "node")
+        known = roots.join(tops.hint("merge"), "root").select("node", "root", "top")
+        behind = links.join(known.select(F.col("node").alias("b"), F.col("top").alias("offer")).hint("merge"), "b")
+        offers = behind.groupBy(F.col("a").alias("node")).agg(F.min("offer").alias("offer")).join(known.hint("merge"), "node")
         least = F.least("root", "top", "offer")
         to_roots = offers.groupBy(F.col("root").alias("node")).agg(F.min("offer").alias("to_root"))
-        moved = offers.select("node", "root", least.alias("least")).join(to_roots, "node", "left")
+        moved = offers.select("node", "root", least.alias("least")).join(to_roots.hint("merge"), "node", "left")
         found = F.least("least", F.coalesce("to_root", "least"))
         step += 1
         moved.select("node", found.alias("root"), (found < F.col("root")).alias("moved")).write.parquet(f"{folder}/{step}")

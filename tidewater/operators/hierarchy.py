@@ -81,14 +81,14 @@ def cycles(edges: DataFrame, node: str, parent: str) -> DataFrame:
     spark = edges.sparkSession
     folder = work_dir(spark, "cycles")
     endless = resolve_roots(edges, node, parent).where("root_id IS NULL").select(F.col(node).alias("n"))
-    links = edges.select(F.col(node).alias("n"), F.col(parent).alias("p")).join(endless, "n", "left_semi")
+    links = edges.select(F.col(node).alias("n"), F.col(parent).alias("p")).join(endless.hint("merge"), "n", "left_semi")
     links.write.parquet(f"{folder}/0")
     links = jumps = spark.read.parquet(f"{folder}/0")
     for step in range(1, math.ceil(math.log2(max(links.count(), 1))) + 1):
         further = jumps.select(F.col("n").alias("p"), F.col("p").alias("after"))
-        jumps.join(further, "p").select("n", F.col("after").alias("p")).write.parquet(f"{folder}/{step}")
+        jumps.join(further.hint("merge"), "p").select("n", F.col("after").alias("p")).write.parquet(f"{folder}/{step}")
         jumps = spark.read.parquet(f"{folder}/{step}")
-    on_cycle = links.join(jumps.select(F.col("p").alias("n")).distinct(), "n", "left_semi")
+    on_cycle = links.join(jumps.select(F.col("p").alias("n")).distinct().hint("merge"), "n", "left_semi")
     if on_cycle.isEmpty():
         return on_cycle.select("n", F.col("p").alias("cycle"))
     return components(on_cycle.select(F.col("n").alias("a"), F.col("p").alias("b"))).select(
@@ -112,18 +112,18 @@ def family_totals(rows: DataFrame, node: str, parent: str, sums: Sequence[str],
     values = [*sums, *least]
     known = rows.select(F.col(node).alias("n"), F.col(parent).alias("p"), *values)
     ids = known.select(F.col("n").alias("p"), F.lit(True).alias("is_node"))
-    known = known.join(ids, "p", "left").withColumn("p", F.when(F.col("is_node"), F.col("p"))).drop("is_node")
+    known = known.join(ids.hint("merge"), "p", "left").withColumn("p", F.when(F.col("is_node"), F.col("p"))).drop("is_node")
     known.write.parquet(f"{folder}/rows")
     known = spark.read.parquet(f"{folder}/rows")
 
     # Each cycle becomes one node without a parent.
     cycles(known, "n", "p").write.parquet(f"{folder}/cycles")
     joined = spark.read.parquet(f"{folder}/cycles")
-    own = known.join(joined, "n", "left").select(
+    own = known.join(joined.hint("merge"), "n", "left").select(
         F.col("n").alias("member"), F.coalesce("cycle", "n").alias("n"), F.when(F.col("cycle").isNull(), F.col("p")).alias("p"), *values
     )
     above = joined.select(F.col("n").alias("p"), F.col("cycle").alias("above"))
-    own = own.join(above, "p", "left").withColumn("p", F.coalesce("above", "p")).drop("above")
+    own = own.join(above.hint("merge"), "p", "left").withColumn("p", F.coalesce("above", "p")).drop("above")
     own.write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
@@ -139,7 +139,7 @@ def family_totals(rows: DataFrame, node: str, parent: str, sums: Sequence[str],
         further = state.select(F.col("n").alias("p"), F.col("p").alias("after"))
         added = [(F.col(c) + F.coalesce(f"below_{c}", F.lit(0))).cast(known.schema[c].dataType).alias(c) for c in sums]
         added += [F.least(c, f"below_{c}").alias(c) for c in least]
-        moved = state.join(below, "n", "left").join(further, "p", "left")
+        moved = state.join(below.hint("merge"), "n", "left").join(further.hint("merge"), "p", "left")
         moved.select("n", F.col("after").alias("p"), *added).write.parquet(f"{folder}/{step}")
         state = spark.read.parquet(f"{folder}/{step}")
-    return members.select("member", "n").join(state.drop("p"), "n").select(F.col("member").alias(node), *values)
+    return members.select("member", "n").join(state.drop("p").hint("merge"), "n").select(F.col("member").alias(node), *values)
