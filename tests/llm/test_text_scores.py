@@ -127,6 +127,28 @@ def test_toxicity_sees_through_disguise(spark, insults):
     assert all(got[i] < 0.3 for i in (5, 6, 7)), got
 
 
+def test_toxicity_learns_from_every_labelled_document(spark):
+    """A word of a few toxic documents among many gets its weight from all of them."""
+    # Made-up insults stand in for toxic language.
+    clean = spark.range(24_000).select(F.concat_ws(" ", F.lit("the quiet river"), "id").alias("text"), F.lit(0).alias("toxic"))
+    toxic = spark.createDataFrame([(f"the {w} {i}", 1) for i in range(12) for w in ("numpty", "blockhead")], "text string, toxic int")
+    model = toxicity.fit(clean.union(toxic))
+    assert {w: model.weights[f"{w} "] for w in ("numpty", "blockhead")} == {w: pytest.approx(12.1 / 12.6) for w in ("numpty", "blockhead")}
+
+
+def test_character_model_counts_all_words(spark):
+    texts = ["Ab ab, a1b", " ab\tc", None, "é²ab"]
+    model = toxicity.learn_characters(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))
+    grams, contexts = Counter(), Counter()
+    for word in (w for t in texts for w in language.letter_words(t)):
+        padded = f"^^{word}$"
+        for i in range(2, len(padded)):
+            for order in range(3):
+                grams[padded[i - order : i + 1]] += 1
+                contexts[padded[i - order : i], order] += 1
+    assert model.grams == {g: pytest.approx(n / contexts[g[:-1], len(g) - 1]) for g, n in grams.items()}
+
+
 def test_toxicity_of_odd_texts(spark, odd_rows, insults):
     for model in (toxicity.fit(insults), toxicity.fit(insults.where("toxic = 0")), toxicity.fit(insults.limit(0))):
         got = toxicity.score(odd_rows, model).collect()

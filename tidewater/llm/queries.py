@@ -46,7 +46,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def labelled_documents(spark: SparkSession, root: str, docs: DataFrame) -> DataFrame:
     """``doc_id, text, toxic`` of the documents with a toxicity label."""
     labels = read_table(spark, root, "labels").select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+    return docs.select("doc_id", "text").join(small_side(labels), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -16,12 +16,15 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.language import word_counts
-from tidewater.llm.words import WordCache, map_texts, split_words
+from tidewater.llm.language import letter_words
+from tidewater.llm.words import WordCache, map_texts
+from tidewater.session import work_dir
 
 # Letters that a sign commonly stands for in disguised words.
 LOOKALIKES = {
@@ -32,7 +35,9 @@ SEPARATORS = ".-_*~·'"
 SWAP_COST, DROP_COST, KEEP_REPEAT_COST = 1.0, 0.5, 2.0
 LONGEST_DISGUISE = 40
 PREFIXES = (4, 5, 6)
-SAMPLE_DOCS = 10_000  # labelled documents, at most about so many, that the weights are learned from
+GRAM_SHARE = 1e-7  # of all letters: character sequences below it count as unseen in the character model
+MARK_CACHE = 100_000  # words whose marks a worker keeps
+CODE_BITS = 21  # of a character
 
 
 @dataclass
@@ -43,16 +48,12 @@ class CharacterModel:
     floor: float = 1e-5
 
     @classmethod
-    def of(cls, counts: Counter) -> CharacterModel:
-        grams: Counter = Counter()
+    def of(cls, grams: dict[str, int]) -> CharacterModel:
+        """The model for counts of one to three characters in a row."""
         contexts: Counter = Counter()
-        for word, n in counts.items():
-            text = f"^^{word}$"
-            for i in range(2, len(text)):
-                for order in (0, 1, 2):
-                    grams[text[i - order : i + 1]] += n
-                    contexts[text[i - order : i], order] += n
-        return cls({g: n / contexts[g[:-1], len(g) - 1] for g, n in grams.items()})
+        for gram, n in grams.items():
+            contexts[gram[:-1]] += n
+        return cls({g: n / contexts[g[:-1]] for g, n in grams.items()})
 
     def cost(self, before: str, letter: str) -> float:
         get = self.grams.get
@@ -128,38 +129,115 @@ class ToxicityModel:
         return max((self.weights.get(m, self.base) for m in marks(word, self.characters)), default=self.base)
 
 
-def _documents_by_mark(labelled: DataFrame, characters: CharacterModel, chosen: dict[str, int] | None) -> dict[str, list[int]]:
-    """Clean and toxic documents by mark; with ``chosen`` (toxic documents by mark), a toxic one
-    counts only for its best-supported mark and others with at least half as much support."""
-    shared = labelled.sparkSession.sparkContext.broadcast((characters, chosen))
+def words_by_text(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Words of several texts, those written with gaps also joined; and for every occurrence its text and its word."""
+    split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    text = pc.list_parent_indices(split).to_numpy().astype(np.int64)
+    coded = split.flatten().dictionary_encode()
+    words, word = coded.dictionary.cast(pa.binary()).to_pylist(), coded.indices.to_numpy().astype(np.int64)
+    letter = np.array([len(w) == 1 or len(w) == 2 and w[0] >= 0xC3 for w in words], bool)[word]
+    in_row = letter[:-2] & letter[1:-1] & letter[2:] & (text[:-2] == text[2:])
+    joined: list[tuple[int, bytes]] = []
+    for t in np.unique(text[:-2][in_row]):
+        first, end = np.searchsorted(text, [t, t + 1])
+        joined += [(t, w) for w in spaced_words([words[i] for i in word[first:end]])]
+    if joined:
+        text = np.append(text, [t for t, _ in joined])
+        word = np.append(word, len(words) + np.arange(len(joined)))
+        words += [w for _, w in joined]
+    return words, text, word
+
+
+def _count_grams():
+    """Count every character and end of a word with the two characters before it, as packed codes."""
+
+    def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        coded = pc.ascii_split_whitespace(pc.fill_null(batch.column(0), "")).flatten().dictionary_encode()
+        found: Counter = Counter()
+        for part, n in zip(coded.dictionary.to_pylist(), np.bincount(coded.indices.to_numpy()).tolist(), strict=True):
+            lower = part.lower()
+            for word in [lower] if lower.isalpha() else letter_words(part):
+                found[word] += n
+        if not found:
+            return
+        codes = np.frombuffer("".join(f"^^{w}$" for w in found).encode("utf-32-le"), "<u4").astype(np.int64)
+        sizes = np.array([len(w) + 3 for w in found])
+        counted = np.ones(len(codes), bool)
+        starts = np.cumsum(sizes) - sizes
+        counted[starts] = counted[starts + 1] = False
+        at = np.flatnonzero(counted)
+        grams = codes[at - 2] << 2 * CODE_BITS | codes[at - 1] << CODE_BITS | codes[at]
+        grams, place = np.unique(grams, return_inverse=True)
+        weights = np.repeat(np.fromiter(found.values(), np.int64, len(found)), sizes)[at]
+        yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(np.bincount(place, weights).astype(np.int64))], ["gram", "n"])
+
+    return work
+
+
+def learn_characters(texts: DataFrame) -> CharacterModel:
+    """The character model of all words of a table's ``text``."""
+    longest = map_texts(texts, ["text"], _count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    endings = [F.col("gram").bitwiseAND((1 << size * CODE_BITS) - 1) for size in (1, 2, 3)]
+    counts = longest.select(F.explode(F.array(*endings)).alias("gram"), "n").groupBy("gram").agg(F.sum("n").alias("n"))
+    path = work_dir(texts.sparkSession, "characters")
+    counts.write.parquet(path)
+    counts = texts.sparkSession.read.parquet(path)
+    letters = counts.where(F.col("gram") < 1 << CODE_BITS).agg(F.sum("n")).first()[0] or 0
+    known = counts.where(F.col("n") >= letters * GRAM_SHARE).toArrow()
+    packed = zip(known["gram"].to_pylist(), known["n"].to_pylist(), strict=True)
+    codes = (((g >> 2 * CODE_BITS, g >> CODE_BITS & (1 << CODE_BITS) - 1, g & (1 << CODE_BITS) - 1), n) for g, n in packed)
+    return CharacterModel.of({"".join(chr(c) for c in gram if c): n for gram, n in codes})
+
+
+def _marks_by_text(texts: pa.Array, cache: WordCache) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Marks of several texts; and the texts with their marks, each pair once and in order of texts."""
+    words, text, word = words_by_text(texts)
+    table = cache.table(set(words))
+    lists = [table[w] for w in words]
+    places: dict[str, int] = {}
+    flat = np.array([places.setdefault(m, len(places)) for own in lists for m in own], np.int64)
+    if not len(flat):
+        return [], flat, flat
+    sizes = np.array([len(own) for own in lists])
+    text, word = np.divmod(np.unique(text * len(words) + word), len(words))
+    n = sizes[word]
+    at = np.repeat(np.cumsum(sizes)[word] - np.cumsum(n), n) + np.arange(n.sum())
+    return list(places), *np.divmod(np.unique(np.repeat(text, n) * len(places) + flat[at]), len(places))
+
+
+def _documents_by_mark(rows: DataFrame, characters: CharacterModel, chosen: dict[str, int] | None = None) -> DataFrame:
+    """``mark, clean, toxic``: how many clean and toxic documents have a mark.
+
+    With ``chosen`` (toxic documents by mark), a document counts only for its best-supported
+    mark and others with at least half as much support.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast((characters, chosen))
+
+    def credited(own: list[str], chosen: dict[str, int]) -> set[str]:
+        best = max(own, key=lambda m: (chosen[m], len(m), m))
+        return {best, *(m for m in own if chosen[m] >= max(3, chosen[best] / 2) and m[:4] != best[:4])}
 
     def start_task():
         characters, chosen = shared.value
-        cache = WordCache(lambda words: (marks(w, characters) for w in words))
+        cache = WordCache(lambda words: ([m for m in marks(w, characters) if chosen is None or m in chosen] for w in words), MARK_CACHE)
 
         def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            found: dict[str, list[int]] = {}
-            for toxic, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                words = split_words(text)
-                words = {*words, *spaced_words(words)}
-                table = cache.table(words)
-                own = {m for w in words for m in table[w]}
-                if chosen is not None:
-                    own &= chosen.keys()
-                    if own and toxic:
-                        best = max(own, key=lambda m: (chosen[m], len(m), m))
-                        own = {best, *(m for m in own if chosen[m] >= max(3, chosen[best] / 2) and m[:4] != best[:4])}
-                for mark in own:
-                    found.setdefault(mark, [0, 0])[toxic] += 1
-            rows = [(m, *n) for m, n in found.items()]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["mark", "clean", "toxic"])
+            names, text, mark = _marks_by_text(batch.column(1), cache)
+            if not names:
+                return
+            if chosen is not None:
+                places = {m: i for i, m in enumerate(names)}
+                ends = np.flatnonzero(np.diff(text)) + 1
+                kept = [[places[m] for m in credited([names[i] for i in own], chosen)] for own in np.split(mark, ends)]
+                text, mark = np.repeat(text[np.append(0, ends)], [len(own) for own in kept]), np.concatenate(kept)
+            toxic = batch.column(0).to_numpy()[text] == 1
+            counts = [np.bincount(mark[x], minlength=len(names)) for x in (~toxic, toxic)]
+            yield pa.RecordBatch.from_arrays([pa.array(names), *map(pa.array, counts)], ["mark", "clean", "toxic"])
 
         return work
 
-    counts = map_texts(labelled, ["toxic", "text"], start_task, "mark string, clean long, toxic long")
-    totals = counts.groupBy("mark").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    return {r["mark"]: [r["clean"], r["toxic"]] for r in totals.where("toxic >= 2 and toxic > clean").toArrow().to_pylist()}
+    counts = map_texts(rows, ["toxic", "text"], start_task, "mark string, clean long, toxic long")
+    return counts.groupBy("mark").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
 def _without_mere_beginnings(support: dict[str, int]) -> dict[str, int]:
@@ -172,27 +250,28 @@ def _without_mere_beginnings(support: dict[str, int]) -> dict[str, int]:
     return {m: n for m, n in support.items() if longest[m] < 0.7 * n}
 
 
-def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1) of labelled documents.
+def fit(labelled: DataFrame) -> ToxicityModel:
+    """Learn from ``text`` and ``toxic`` (0 or 1) of all labelled documents.
 
-    Reads at most about ``sample_docs`` of them, chosen by a hash of the text.
-    Equal texts count once, and rows without text or label not at all. A first
-    count finds marks that go with toxic documents; in a second, each toxic
-    document counts only for its best-supported marks, so that words which merely
-    stand beside an insult gain no weight. Without toxic examples every score is 0.
+    Equal texts count once, as toxic if any of them is, and rows without text or
+    label not at all. A first count finds marks that go with toxic documents; only
+    these reach the driver. In a second, each toxic document counts only for its
+    best-supported marks, so that words which merely stand beside an insult gain no
+    weight. Without toxic examples every score is 0.
     """
-    rows = labelled.where("text is not null and toxic in (0, 1)").select(F.col("toxic").cast("int").alias("toxic"), "text")
-    total = rows.count()
-    share = min(1.0, sample_docs / max(total, 1))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).dropDuplicates(["text"])
+    rows = labelled.where("text is not null and toxic in (0, 1)").groupBy("text").agg(F.max("toxic").cast("int").alias("toxic"))
+    path = work_dir(labelled.sparkSession, "labelled")
+    rows.write.option("compression", "zstd").parquet(path)
+    rows = labelled.sparkSession.read.parquet(path)
     toxic = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if not toxic.get(1):
         return ToxicityModel(CharacterModel({}), {}, 0.0)
-    words = word_counts(rows.withColumn("lang", F.lit("")))
-    characters = CharacterModel.of(words.get("", Counter()))
-    first = _documents_by_mark(rows, characters, None)
-    support = _without_mere_beginnings({m: t for m, (c, t) in first.items() if t >= 9 * c})
-    credited = _documents_by_mark(rows, characters, support)
+    characters = learn_characters(rows)
+    telling = _documents_by_mark(rows, characters).where("toxic >= 2 and toxic >= 9 * clean").toArrow().to_pylist()
+    clean = {r["mark"]: r["clean"] for r in telling}
+    support = _without_mere_beginnings({r["mark"]: r["toxic"] for r in telling})
+    found = _documents_by_mark(rows.where("toxic = 1"), characters, support).where("toxic >= 2").toArrow().to_pylist()
+    credited = {r["mark"]: (clean[r["mark"]], r["toxic"]) for r in found if r["toxic"] > clean[r["mark"]]}
     weights = {m: (t + 0.1) / (c + t + 0.6) for m, (c, t) in credited.items()}
     explained = max((t for _, t in credited.values()), default=0)
     rest = max(toxic[1] - explained, 0)
@@ -223,11 +302,10 @@ def score(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = ("doc_i
         base = shared.value.base
 
         def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            split = [split_words(t) for t in batch.column(len(keep)).to_pylist()]
-            for words in split:
-                words += spaced_words(words)
-            table = cache.table(set().union(*split))
-            scores = [max(map(table.__getitem__, words), default=base) for words in split]
+            words, text, word = words_by_text(batch.column(len(keep)))
+            table = cache.table(set(words))
+            scores = np.full(batch.num_rows, base)
+            np.maximum.at(scores, text, np.array([table[w] for w in words], np.float64)[word])
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pa.array(scores, pa.float64())], [*keep, "score"])
 
         return work
