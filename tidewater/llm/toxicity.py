@@ -153,22 +153,22 @@ def _count_grams():
 
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         coded = pc.ascii_split_whitespace(pc.fill_null(batch.column(0), "")).flatten().dictionary_encode()
-        found: Counter = Counter()
+        words, counts = [], []
         for part, n in zip(coded.dictionary.to_pylist(), np.bincount(coded.indices.to_numpy()).tolist(), strict=True):
             lower = part.lower()
-            for word in [lower] if lower.isalpha() else letter_words(part):
-                found[word] += n
-        if not found:
+            own = [lower] if lower.isalpha() else letter_words(part)
+            words += own
+            counts += [n] * len(own)
+        if not words:
             return
-        codes = np.frombuffer("".join(f"^^{w}$" for w in found).encode("utf-32-le"), "<u4").astype(np.int64)
-        sizes = np.array([len(w) + 3 for w in found])
+        codes = np.frombuffer(f"^^{'$^^'.join(words)}$".encode("utf-32-le"), "<u4").astype(np.int64)
+        sizes = np.array([len(w) + 3 for w in words])
         counted = np.ones(len(codes), bool)
         starts = np.cumsum(sizes) - sizes
         counted[starts] = counted[starts + 1] = False
-        at = np.flatnonzero(counted)
-        grams = codes[at - 2] << 2 * CODE_BITS | codes[at - 1] << CODE_BITS | codes[at]
+        grams = (codes[:-2] << 2 * CODE_BITS | codes[1:-1] << CODE_BITS | codes[2:])[counted[2:]]
         grams, place = np.unique(grams, return_inverse=True)
-        weights = np.repeat(np.fromiter(found.values(), np.int64, len(found)), sizes)[at]
+        weights = np.repeat(np.array(counts), sizes)[counted]
         yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(np.bincount(place, weights).astype(np.int64))], ["gram", "n"])
 
     return work
