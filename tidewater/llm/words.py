@@ -29,18 +29,23 @@ class WordCache(dict):
     worker don't add up their memory.
     """
 
-    in_use: ClassVar[WordCache | None] = None
+    in_use: ClassVar = None
 
     def __init__(self, compute: Callable[[list], Iterable], limit: int = WORD_CACHE):
         super().__init__()
         self.compute, self.limit = compute, limit
 
-    def table(self, words: set) -> dict:
-        """A mapping that holds every given word."""
-        if WordCache.in_use is not self:
+    @staticmethod
+    def use(cache) -> None:
+        """Clear the cache used last, if it is another one."""
+        if WordCache.in_use is not cache:
             if WordCache.in_use is not None:
                 WordCache.in_use.clear()
-            WordCache.in_use = self
+            WordCache.in_use = cache
+
+    def table(self, words: set) -> dict:
+        """A mapping that holds every given word."""
+        self.use(self)
         if len(self) > self.limit:
             self.clear()
         new = [w for w in words if w not in self]
